@@ -1,0 +1,40 @@
+"""Each job against its DuckDB reference SQL, on the small and the odd landing tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, duck
+from ledgerline.jobs import bronze, gold, silver
+
+CASES = [
+    ("bronze_orders", bronze.bronze_orders, bronze.BRONZE_ORDERS_TABLE_SQL),
+    ("bronze_customers", bronze.bronze_customers, bronze.BRONZE_CUSTOMERS_TABLE_SQL),
+    ("bronze_products", bronze.bronze_products, bronze.BRONZE_PRODUCTS_TABLE_SQL),
+    ("bronze_feedback", bronze.bronze_feedback, bronze.BRONZE_FEEDBACK_TABLE_SQL),
+    ("orders_enriched", silver.orders_enriched, silver.ORDERS_ENRICHED_SQL),
+    ("customers_clean", silver.customers_clean, silver.CUSTOMERS_CLEAN_SQL),
+    ("products_clean", silver.products_clean, silver.PRODUCTS_CLEAN_SQL),
+    ("feedback_enriched", silver.feedback_enriched, silver.FEEDBACK_ENRICHED_SQL),
+    ("category_performance", gold.category_performance, gold.CATEGORY_PERFORMANCE_SQL),
+    ("monthly_revenue_trend", gold.monthly_revenue_trend, gold.MONTHLY_REVENUE_TREND_SQL),
+    ("product_performance", gold.product_performance, gold.PRODUCT_PERFORMANCE_SQL),
+    ("customer_segment_summary", gold.customer_segment_summary, gold.CUSTOMER_SEGMENT_SUMMARY_SQL),
+    ("regional_performance", gold.regional_performance, gold.REGIONAL_PERFORMANCE_SQL),
+    ("payment_method_summary", gold.payment_method_summary, gold.PAYMENT_METHOD_SUMMARY_SQL),
+    ("feedback_score_distribution", gold.feedback_score_distribution, gold.FEEDBACK_SCORE_DISTRIBUTION_SQL),
+    ("feedback_category_csat", gold.feedback_category_csat, gold.FEEDBACK_CATEGORY_CSAT_SQL),
+    ("order_status_distribution", gold.order_status_distribution, gold.ORDER_STATUS_DISTRIBUTION_SQL),
+    ("revenue_summary", gold.revenue_summary, gold.REVENUE_SUMMARY_SQL),
+    ("segment_revenue_split", gold.segment_revenue_split, gold.SEGMENT_REVENUE_SPLIT_SQL),
+    ("top_products", gold.top_products, gold.TOP_PRODUCTS_SQL),
+    ("recent_months", gold.recent_months, gold.RECENT_MONTHS_SQL),
+    ("gold_revenue_reconcile", gold.gold_revenue_reconcile, gold.GOLD_REVENUE_RECONCILE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), duck(folder), sql)
