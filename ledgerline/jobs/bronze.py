@@ -104,7 +104,7 @@ def schema_drift_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 # DuckDB text of the strict date parse: ISO day, optionally with a valid time of day.
-_ISO_DATE_SQL = (
+ISO_DATE_SQL = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
     "THEN try_strptime({c}, '%Y-%m-%d')::DATE "
     "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
@@ -114,9 +114,9 @@ _NO_NAN_SQL = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 # Bronze orders in DuckDB, as a CTE body over the landing view orders_data.
 BRONZE_ORDERS_SQL = f"""
-SELECT order_id, product_id, customer_id, {_ISO_DATE_SQL.format(c="order_date")} AS order_date,
+SELECT order_id, product_id, customer_id, {ISO_DATE_SQL.format(c="order_date")} AS order_date,
   customer_location, customer_region, product_name, product_category,
-  {_ISO_DATE_SQL.format(c="delivery_date")} AS delivery_date, order_status,
+  {ISO_DATE_SQL.format(c="delivery_date")} AS delivery_date, order_status,
   order_qty::BIGINT AS order_qty,
   {_NO_NAN_SQL.format(c="unit_price")} AS unit_price,
   {_NO_NAN_SQL.format(c="unit_price_tax")} AS unit_price_tax,
@@ -128,6 +128,12 @@ SELECT order_id, product_id, customer_id, {_ISO_DATE_SQL.format(c="order_date")}
 FROM orders_data
 """
 
+# Bronze orders with their landing arrival time kept.
+BRONZE_ORDERS_WITH_ARRIVAL_SQL = BRONZE_ORDERS_SQL.replace(
+    "payment_method, payment_status\nFROM orders_data",
+    "payment_method, payment_status, ingested_at\nFROM orders_data",
+)
+
 # Bronze customers in DuckDB: typed and masked.
 BRONZE_CUSTOMERS_SQL = f"""
 SELECT customer_id,
@@ -151,8 +157,8 @@ SELECT customer_id,
   customer_gender,
   CASE WHEN lower(trim(is_prime_customer)) IN ('true', '1') THEN true
        WHEN lower(trim(is_prime_customer)) IN ('false', '0') THEN false END AS is_prime_customer,
-  {_ISO_DATE_SQL.format(c="prime_start_date")} AS prime_start_date,
-  {_ISO_DATE_SQL.format(c="prime_end_date")} AS prime_end_date
+  {ISO_DATE_SQL.format(c="prime_start_date")} AS prime_start_date,
+  {ISO_DATE_SQL.format(c="prime_end_date")} AS prime_end_date
 FROM customers_data
 """
 
@@ -166,7 +172,7 @@ FROM products_data
 
 # Bronze feedback in DuckDB.
 BRONZE_FEEDBACK_SQL = f"""
-SELECT feedback_id, order_id, {_ISO_DATE_SQL.format(c="review_date")} AS review_date,
+SELECT feedback_id, order_id, {ISO_DATE_SQL.format(c="review_date")} AS review_date,
   product_review, review_score::BIGINT AS review_score
 FROM feedback_data
 """

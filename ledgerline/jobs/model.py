@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,17 @@ AS_OF_CONF = "ledgerline.as_of"
 CONTRACT_TABLE = "column_contracts"
 
 
+def landing_slug(landing_dir: str) -> str:
+    """A stable folder name for the lake built from one landing folder.
+
+    Lakes of different landing folders never share tables, so a keyed table merged from
+    one source is never mixed with another's rows.
+    """
+    base = landing_dir.rstrip("/").rsplit("/", 1)[-1] or "landing"
+    digest = hashlib.sha1(landing_dir.rstrip("/").encode("utf-8")).hexdigest()[:8]
+    return f"{base}-{digest}"
+
+
 class RetailTables:
     """Bronze and silver frames of the landing tables in one folder.
 
@@ -44,7 +56,7 @@ class RetailTables:
         self.fmt = fmt
         conf_as_of = spark.conf.get(AS_OF_CONF, None)
         self.as_of = as_of or (dt.date.fromisoformat(conf_as_of) if conf_as_of else DEFAULT_AS_OF)
-        self.lake = lake or Lake(lake_root(spark))
+        self.lake = lake or Lake(f"{lake_root(spark)}/{landing_slug(self.landing_dir)}")
 
     @cached_property
     def contracts(self) -> dict[str, TableContract]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from ledgerline.jobs import bronze, gold, silver
+from ledgerline.jobs import bronze, gold, orders, quality, silver
 
 CASES = [
     ("bronze_orders", bronze.bronze_orders, bronze.BRONZE_ORDERS_TABLE_SQL),
@@ -30,6 +30,33 @@ CASES = [
     ("top_products", gold.top_products, gold.TOP_PRODUCTS_SQL),
     ("recent_months", gold.recent_months, gold.RECENT_MONTHS_SQL),
     ("gold_revenue_reconcile", gold.gold_revenue_reconcile, gold.GOLD_REVENUE_RECONCILE_SQL),
+    ("orders_quality_checks", quality.orders_quality_checks, quality.ORDERS_QUALITY_CHECKS_SQL),
+    ("customers_quality_checks", quality.customers_quality_checks, quality.CUSTOMERS_QUALITY_CHECKS_SQL),
+    ("products_quality_checks", quality.products_quality_checks, quality.PRODUCTS_QUALITY_CHECKS_SQL),
+    ("feedback_quality_checks", quality.feedback_quality_checks, quality.FEEDBACK_QUALITY_CHECKS_SQL),
+    ("quality_check_report", quality.quality_check_report, quality.QUALITY_CHECK_REPORT_SQL),
+    ("dq_overall_score", quality.dq_overall_score, quality.DQ_OVERALL_SCORE_SQL),
+    ("failed_check_digest", quality.failed_check_digest, quality.FAILED_CHECK_DIGEST_SQL),
+    ("quarantine_orders", quality.quarantine_orders, quality.QUARANTINE_ORDERS_SQL),
+    ("clean_orders", quality.clean_orders, quality.CLEAN_ORDERS_SQL),
+    ("quarantine_customers", quality.quarantine_customers, quality.QUARANTINE_CUSTOMERS_SQL),
+    ("quarantine_products", quality.quarantine_products, quality.QUARANTINE_PRODUCTS_SQL),
+    ("quarantine_feedback", quality.quarantine_feedback, quality.QUARANTINE_FEEDBACK_SQL),
+    ("orphan_orders", quality.orphan_orders, quality.ORPHAN_ORDERS_SQL),
+    ("price_orders", orders.price_orders, orders.PRICE_ORDERS_SQL),
+    ("membership_interval_join", orders.membership_interval_join, orders.MEMBERSHIP_INTERVAL_JOIN_SQL),
+    ("assign_discount", orders.assign_discount, orders.ASSIGN_DISCOUNT_SQL),
+    ("route_payment", orders.route_payment, orders.ROUTE_PAYMENT_SQL),
+    ("derive_term_dates", orders.derive_term_dates, orders.DERIVE_TERM_DATES_SQL),
+    ("sample_delivered", orders.sample_delivered, orders.SAMPLE_DELIVERED_SQL),
+    ("score_reviews", orders.score_reviews, orders.SCORE_REVIEWS_SQL),
+    ("assign_business_keys", orders.assign_business_keys, orders.ASSIGN_BUSINESS_KEYS_SQL),
+    ("denormalize_orders", orders.denormalize_orders, orders.DENORMALIZE_ORDERS_SQL),
+    ("orders_row_identities", orders.orders_row_identities, orders.ORDERS_ROW_IDENTITIES_SQL),
+    ("identifier_pattern_checks", orders.identifier_pattern_checks, orders.IDENTIFIER_PATTERN_CHECKS_SQL),
+    ("feedback_cross_table_checks", orders.feedback_cross_table_checks, orders.FEEDBACK_CROSS_TABLE_CHECKS_SQL),
+    ("discount_band_check", orders.discount_band_check, orders.DISCOUNT_BAND_CHECK_SQL),
+    ("orders_latest_upsert", orders.orders_latest_upsert, orders.ORDERS_LATEST_UPSERT_SQL),
 ]
 
 
