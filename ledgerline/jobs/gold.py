@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators import gold
 from ledgerline.jobs.common import publish
+from ledgerline.sources.zones import write_json_report
 from ledgerline.jobs.silver import R2_SQL, SILVER_CTES_SQL
 
 
@@ -175,15 +176,13 @@ def snapshot_from(t: RetailTables, tables: dict[str, DataFrame]) -> DataFrame:
 def metrics_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One record of headline KPIs, status counts, segment revenues and per-group maps.
 
-    The record is also written as a JSON report.
+    The record is stored as a one-row gold table and also written as a JSON report.
     """
-    from ledgerline.sources.zones import write_json_report
-
     t = RetailTables(spark, landing_dir)
     tables = {name: builder(t) for name, (builder, _) in GOLD_TABLES.items()}
-    snap = snapshot_from(t, tables)
-    path = write_json_report(snap, t.lake.path("reports", "metrics_snapshot"))
-    return t.spark.read.schema(snap.schema).json(path)
+    snap = publish(t, "gold", "metrics_snapshot", snapshot_from(t, tables))
+    write_json_report(snap, t.lake.path("reports", "metrics_snapshot"))
+    return snap
 
 
 def gold_revenue_reconcile(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerline.sources.zones import Lake
 # day after the last order date of the landing snapshot.
 DEFAULT_AS_OF = dt.date(2026, 5, 31)
 # Session setting that overrides the business date.
-AS_OF_CONF = "ledgerline.as_of"
+AS_OF_CONF = "spark.ledgerline.as_of"
 # Name of the column-contract table in a landing folder.
 CONTRACT_TABLE = "column_contracts"
 

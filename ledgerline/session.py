@@ -14,11 +14,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 # Session setting naming the root folder of the lake zones.
-LAKE_ROOT_CONF = "ledgerline.lake.root"
+LAKE_ROOT_CONF = "spark.ledgerline.lake.root"
 
 
 def builder_with_defaults(builder: SparkSession.Builder) -> SparkSession.Builder:

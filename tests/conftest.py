@@ -53,7 +53,7 @@ def spark(scratch: str) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("ledgerline.lake.root", os.path.join(scratch, "lake"))
+        .config("spark.ledgerline.lake.root", os.path.join(scratch, "lake"))
     )
     session = builder_with_defaults(builder).getOrCreate()
     if not session.sparkContext.getCheckpointDir() and not session.conf.get(
