@@ -15,3 +15,16 @@ def publish(
     path = write_table(df, t.lake.path(zone, name))
     out = read_table(t.spark, path)
     return out.orderBy(*order_by) if order_by else out
+
+
+def small_result(df: DataFrame, max_rows: int) -> DataFrame:
+    """Compute a small result once and keep it as a local frame.
+
+    For reports of a bounded number of rows (one per check or per table) that are both
+    written and returned, so the work behind them runs once. More than ``max_rows`` rows
+    is an error rather than a silent driver load.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows, got more")
+    return df.sparkSession.createDataFrame(rows, df.schema)

@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.jobs.model import RetailTables
+from ledgerline.jobs.model import PersistedSilver, RetailTables
 from ledgerline.operators import gold
-from ledgerline.jobs.common import publish
+from ledgerline.jobs.common import publish, small_result
 from ledgerline.sources.zones import write_json_report
 from ledgerline.jobs.silver import R2_SQL, SILVER_CTES_SQL
 
@@ -178,23 +178,32 @@ def metrics_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     The record is stored as a one-row gold table and also written as a JSON report.
     """
-    t = RetailTables(spark, landing_dir)
-    tables = {name: builder(t) for name, (builder, _) in GOLD_TABLES.items()}
-    snap = publish(t, "gold", "metrics_snapshot", snapshot_from(t, tables))
-    write_json_report(snap, t.lake.path("reports", "metrics_snapshot"))
+    t = PersistedSilver(RetailTables(spark, landing_dir))
+    try:
+        tables = {name: builder(t) for name, (builder, _) in GOLD_TABLES.items()}
+        snap = publish(t, "gold", "metrics_snapshot", snapshot_from(t, tables))
+        write_json_report(snap, t.lake.path("reports", "metrics_snapshot"))
+    finally:
+        t.release()
     return snap
 
 
 def gold_revenue_reconcile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check that group revenues add up to delivered revenue and payment counts to orders."""
-    t = RetailTables(spark, landing_dir)
-    return gold.gold_revenue_reconcile(
-        build_revenue_summary(t),
-        build_category_performance(t),
-        build_regional_performance(t),
-        build_customer_segment_summary(t),
-        build_payment_method_summary(t),
-    )
+    t = PersistedSilver(RetailTables(spark, landing_dir))
+    try:
+        result = gold.gold_revenue_reconcile(
+            build_revenue_summary(t),
+            build_category_performance(t),
+            build_regional_performance(t),
+            build_customer_segment_summary(t),
+            build_payment_method_summary(t),
+        )
+        # four rows, kept so that the silver frames can be released
+        result = small_result(result, 4)
+    finally:
+        t.release()
+    return result
 
 
 def approx_regional_unique_customers(spark: SparkSession, landing_dir: str) -> DataFrame:

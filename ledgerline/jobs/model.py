@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import rules
@@ -25,6 +26,10 @@ AS_OF_CONF = "spark.ledgerline.as_of"
 CONTRACT_TABLE = "column_contracts"
 
 
+# Contracts already read, per landing folder and format: a few dozen configuration rows.
+_CONTRACT_CACHE: dict[tuple[str, str], dict[str, TableContract]] = {}
+
+
 def landing_slug(landing_dir: str) -> str:
     """A stable folder name for the lake built from one landing folder.
 
@@ -60,7 +65,10 @@ class RetailTables:
 
     @cached_property
     def contracts(self) -> dict[str, TableContract]:
-        return load_contracts(self.raw(CONTRACT_TABLE))
+        key = (self.landing_dir, self.fmt)
+        if key not in _CONTRACT_CACHE:
+            _CONTRACT_CACHE[key] = load_contracts(self.raw(CONTRACT_TABLE))
+        return _CONTRACT_CACHE[key]
 
     def raw(self, table: str) -> DataFrame:
         """A landing or reference table as it arrived."""
@@ -99,3 +107,27 @@ class RetailTables:
 
     def feedback_enriched(self) -> DataFrame:
         return silver.feedback_enriched(self.feedback, self.orders)
+
+
+class PersistedSilver(RetailTables):
+    """Retail tables whose enriched orders and feedback are computed once and kept.
+
+    For jobs that aggregate the same silver frames many times. The frames are persisted
+    in memory and on local disk; a lost block is recomputed from its lineage, so a lost
+    executor costs time, not correctness. Call :meth:`release` when done.
+    """
+
+    def __init__(self, base: RetailTables) -> None:
+        super().__init__(base.spark, base.landing_dir, base.fmt, base.as_of, base.lake)
+        self._oe = super().orders_enriched().persist(StorageLevel.MEMORY_AND_DISK)
+        self._fe = super().feedback_enriched().persist(StorageLevel.MEMORY_AND_DISK)
+
+    def orders_enriched(self) -> DataFrame:
+        return self._oe
+
+    def feedback_enriched(self) -> DataFrame:
+        return self._fe
+
+    def release(self) -> None:
+        self._oe.unpersist()
+        self._fe.unpersist()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline import rules
 from ledgerline.jobs.bronze import BRONZE_CTES_SQL
 from ledgerline.jobs.gold import REVENUE_SUMMARY_SQL, build_revenue_summary
+from ledgerline.jobs.common import small_result
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators import quality
 from ledgerline.functions.numeric import r2
@@ -75,8 +76,16 @@ def feedback_quality_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _checks(spark, landing_dir, rules.FEEDBACK)
 
 
+# Upper bound on the rows of a check report: one per check of each table.
+MAX_REPORT_ROWS = 1000
+
+
 def check_report(t: RetailTables) -> DataFrame:
-    """All default check results of the four tables, with table name and position."""
+    """All default check results of the four tables, with table name and position.
+
+    The report has one row per check, so it is computed once and kept as a small local
+    frame for the scores, digests and reports built from it.
+    """
     out = None
     for pos, table in enumerate(rules.RETAIL_TABLES, start=1):
         part = flag_table(t, table).results().select(
@@ -85,7 +94,7 @@ def check_report(t: RetailTables) -> DataFrame:
             *quality.RESULT_COLUMNS,
         )
         out = part if out is None else out.unionByName(part)
-    return out
+    return small_result(out, MAX_REPORT_ROWS)
 
 
 def quality_check_report(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -42,17 +42,17 @@ def merge_latest(
 ) -> str:
     """Merge ``batch`` into the keyed table at ``table_path``; idempotent and order-free.
 
-    The table is partitioned by a hash bucket of the key. Only the buckets the batch
-    touches are read, merged and rewritten (dynamic partition overwrite), so a small
-    batch does not rewrite a large table. The merged buckets are checkpointed to the
-    session's shared checkpoint folder before the overwrite, because the plan would
-    otherwise read the very files it replaces. Merging a batch twice, or in any split,
-    gives the same table, because the result per key is the latest version.
+    The table is partitioned by a hash bucket of the key, and the bucket count is fixed
+    for the life of a table. Only the buckets the batch touches are read, merged and
+    rewritten, with a dynamic partition overwrite: new files are staged and swapped in
+    when the write job commits, so tasks retried after a lost executor still read the old
+    files. Versions are reduced per key before the shuffle (a hot key never gathers all
+    its rows in one task); the merged rows are then grouped by bucket so that each bucket
+    is written by one task. Merging a batch twice, or in any split, gives the same table,
+    because the result per key is its latest version.
     """
-    from ledgerline.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     incoming = batch.where(F.col(key).isNotNull()).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
+    # at most ``buckets`` small integers
     touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         return table_path
@@ -61,7 +61,7 @@ def merge_latest(
         combined = existing.unionByName(incoming.select(*existing.columns))
     except AnalysisException:
         combined = incoming
-    merged = latest_by_key(combined, key, order_col).checkpoint(eager=True)
+    merged = latest_by_key(combined, key, order_col).repartition(BUCKET_COLUMN)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

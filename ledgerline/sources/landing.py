@@ -16,12 +16,27 @@ def read_landing(spark: SparkSession, folder: str, table: str, fmt: str = "parqu
     """Read landing table ``table`` from ``folder`` as ``<table>.<fmt>``."""
     path = os.path.join(folder, f"{table}.{fmt}")
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return spread_small_input(spark.read.parquet(path))
     if fmt == "csv":
-        return read_landing_csv(spark, path)
+        return spread_small_input(read_landing_csv(spark, path))
     raise ValueError(f"unsupported landing format {fmt!r}")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A landing file with a single row group is read by one task, and every narrow step
+    after the scan (parsing, masking, join probes, partial aggregation) would run in that
+    task too. Such an input is repartitioned round-robin across the cores. A large input
+    already has more splits than cores and is left as it is, so this never adds a shuffle
+    of a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing_csv(
     spark: SparkSession, path: str, null_tokens: Sequence[str] = ("",)
 ) -> DataFrame:
