@@ -190,3 +190,70 @@ BRONZE_ORDERS_TABLE_SQL = f"WITH {BRONZE_CTES_SQL} SELECT * FROM bronze_orders"
 BRONZE_CUSTOMERS_TABLE_SQL = f"WITH {BRONZE_CTES_SQL} SELECT * FROM bronze_customers"
 BRONZE_PRODUCTS_TABLE_SQL = f"WITH {BRONZE_CTES_SQL} SELECT * FROM bronze_products"
 BRONZE_FEEDBACK_TABLE_SQL = f"WITH {BRONZE_CTES_SQL} SELECT * FROM bronze_feedback"
+
+# Schema drift in DuckDB: per contract or landing column, its kind, non-NULL landing values
+# and values lost to coercion. Only the columns that coercion can empty are listed with
+# their loss rule; for the others nothing is lost.
+_LOST_RULES_SQL = {
+    "orders_data": {
+        "order_date": f"order_date IS NOT NULL AND ({ISO_DATE_SQL.format(c='order_date')}) IS NULL",
+        "delivery_date": f"delivery_date IS NOT NULL AND ({ISO_DATE_SQL.format(c='delivery_date')}) IS NULL",
+        **{c: f"isnan({c})" for c in ["unit_price", "unit_price_tax", "total_amount", "discount_pct",
+                                       "total_discount", "final_amount"]},
+    },
+    "customers_data": {
+        "customer_age": "customer_age IS NOT NULL AND (isnan(customer_age) OR customer_age <> floor(customer_age))",
+        "is_prime_customer": "is_prime_customer IS NOT NULL AND lower(trim(is_prime_customer)) NOT IN ('true', '1', 'false', '0')",
+        "prime_start_date": f"prime_start_date IS NOT NULL AND ({ISO_DATE_SQL.format(c='prime_start_date')}) IS NULL",
+        "prime_end_date": f"prime_end_date IS NOT NULL AND ({ISO_DATE_SQL.format(c='prime_end_date')}) IS NULL",
+    },
+    "products_data": {c: f"isnan({c})" for c in ["cost_price_per_unit", "retail_price_per_unit"]},
+    "feedback_data": {
+        "review_date": f"review_date IS NOT NULL AND ({ISO_DATE_SQL.format(c='review_date')}) IS NULL",
+    },
+}
+
+
+def _drift_part_sql(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, coalesce(c.column_name, l.column_name) AS column_name,
+      CASE WHEN l.column_name IS NULL THEN 'missing' WHEN c.column_name IS NULL THEN 'extra' ELSE 'present' END AS kind
+    FROM (SELECT column_name FROM column_contracts WHERE table_name = '{table}') c
+    FULL JOIN (SELECT column_name FROM (DESCRIBE {table})) l ON c.column_name = l.column_name
+    """
+
+
+def _counts_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        lost = _LOST_RULES_SQL.get(table, {}).get(c, "false")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count({c}) AS non_null_in, "
+            f"count(*) FILTER (WHERE {lost}) AS lost FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+# Columns of the four landing tables as the test folders hold them.
+_LANDING_COLUMNS = {
+    "orders_data": ["order_id", "product_id", "customer_id", "order_date", "customer_location",
+                    "customer_region", "product_name", "product_category", "delivery_date",
+                    "order_status", "order_qty", "unit_price", "unit_price_tax", "total_amount",
+                    "discount_pct", "total_discount", "final_amount", "currency", "payment_method",
+                    "payment_status"],
+    "customers_data": ["customer_id", "customer_name", "customer_email", "customer_contact_no",
+                       "customer_location", "customer_region", "customer_age", "customer_gender",
+                       "is_prime_customer", "prime_start_date", "prime_end_date"],
+    "products_data": ["product_id", "product_name", "product_category", "cost_price_per_unit",
+                      "retail_price_per_unit"],
+    "feedback_data": ["feedback_id", "order_id", "review_date", "product_review", "review_score"],
+}
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH kinds AS ({" UNION ALL ".join(_drift_part_sql(t) for t in _LANDING_COLUMNS)}),
+counts AS ({" UNION ALL ".join(_counts_sql(t, cols) for t, cols in _LANDING_COLUMNS.items())})
+SELECT k.table_name, k.column_name, k.kind,
+  CASE WHEN k.kind = 'present' THEN coalesce(c.non_null_in, 0) ELSE 0 END::BIGINT AS non_null_in,
+  CASE WHEN k.kind = 'present' THEN coalesce(c.lost, 0) ELSE 0 END::BIGINT AS lost
+FROM kinds k LEFT JOIN counts c USING (table_name, column_name)
+"""

@@ -12,6 +12,7 @@ CASES = [
     ("bronze_customers", bronze.bronze_customers, bronze.BRONZE_CUSTOMERS_TABLE_SQL),
     ("bronze_products", bronze.bronze_products, bronze.BRONZE_PRODUCTS_TABLE_SQL),
     ("bronze_feedback", bronze.bronze_feedback, bronze.BRONZE_FEEDBACK_TABLE_SQL),
+    ("schema_drift_report", bronze.schema_drift_report, bronze.SCHEMA_DRIFT_REPORT_SQL),
     ("orders_enriched", silver.orders_enriched, silver.ORDERS_ENRICHED_SQL),
     ("customers_clean", silver.customers_clean, silver.CUSTOMERS_CLEAN_SQL),
     ("products_clean", silver.products_clean, silver.PRODUCTS_CLEAN_SQL),
