@@ -79,19 +79,12 @@ def coerce(col: Column, source: T.DataType, target: ColumnContract) -> Column:
     raise ValueError(f"unsupported contract type {dtype!r}")
 
 
-def conform_columns(
-    landing: DataFrame, contract: TableContract, mask: bool = True
-) -> tuple[DataFrame, ConformReport]:
-    """Project a landing table onto its contract; returns the bronze frame and a report.
-
-    Columns are matched by name, so a reordered landing header binds correctly. Each
-    personal-data column is masked by the masker its ``pii_type`` names; an unknown type
-    raises before any work starts.
-    """
+def _contract_exprs(
+    landing: DataFrame, contract: TableContract, mask: bool
+) -> tuple[list[Column], list[str], list[str]]:
+    """Projection onto the contract, plus the masked and the missing column names."""
     source_types = {f.name: f.dataType for f in landing.schema.fields}
-    exprs = []
-    masked = []
-    missing = []
+    exprs, masked, missing = [], [], []
     for c in contract.columns:
         if c.name in source_types:
             value = coerce(F.col(f"`{c.name}`"), source_types[c.name], c)
@@ -102,7 +95,20 @@ def conform_columns(
             value = masker_for(c.pii_type)(value)
             masked.append(f"{c.name}({c.pii_type})")
         exprs.append(value.cast(c.spark_type).alias(c.name))
-    extra = sorted(n for n in source_types if n not in contract.column_names)
+    return exprs, masked, missing
+
+
+def conform_columns(
+    landing: DataFrame, contract: TableContract, mask: bool = True
+) -> tuple[DataFrame, ConformReport]:
+    """Project a landing table onto its contract; returns the bronze frame and a report.
+
+    Columns are matched by name, so a reordered landing header binds correctly. Each
+    personal-data column is masked by the masker its ``pii_type`` names; an unknown type
+    raises before any work starts.
+    """
+    exprs, masked, missing = _contract_exprs(landing, contract, mask)
+    extra = sorted(n for n in landing.columns if n not in contract.column_names)
     report = ConformReport(contract.name, tuple(sorted(missing)), tuple(extra), tuple(masked))
     return landing.select(*exprs), report
 
@@ -111,22 +117,8 @@ def conform_with_passthrough(
     landing: DataFrame, contract: TableContract, keep: list[str], mask: bool = True
 ) -> DataFrame:
     """Conform like :func:`conform_columns` and keep the named landing columns after them."""
-    bronze_cols = [coerce_expr for coerce_expr in _contract_exprs(landing, contract, mask)]
-    return landing.select(*bronze_cols, *[F.col(f"`{k}`") for k in keep])
-
-
-def _contract_exprs(landing: DataFrame, contract: TableContract, mask: bool) -> list[Column]:
-    source_types = {f.name: f.dataType for f in landing.schema.fields}
-    out = []
-    for c in contract.columns:
-        if c.name in source_types:
-            value = coerce(F.col(f"`{c.name}`"), source_types[c.name], c)
-        else:
-            value = F.lit(None).cast(c.spark_type)
-        if mask and c.pii:
-            value = masker_for(c.pii_type)(value)
-        out.append(value.cast(c.spark_type).alias(c.name))
-    return out
+    exprs = _contract_exprs(landing, contract, mask)[0]
+    return landing.select(*exprs, *[F.col(f"`{k}`") for k in keep])
 
 
 def schema_drift(landing: DataFrame, contract: TableContract) -> DataFrame:
