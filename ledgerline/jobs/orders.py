@@ -97,6 +97,11 @@ def discount_band_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     return integrity.discount_band_violations(RetailTables(spark, landing_dir).orders_enriched())
 
 
+def membership_term_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Memberships whose recorded end is checked against one calendar year after the start."""
+    return integrity.membership_term_check(RetailTables(spark, landing_dir).customers)
+
+
 def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge landed orders into a table holding one current row per order id.
 
@@ -286,3 +291,11 @@ WITH landed AS ({BRONZE_ORDERS_WITH_ARRIVAL_SQL})
 SELECT * FROM landed WHERE order_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
 """
+
+MEMBERSHIP_TERM_CHECK_SQL = f"""
+WITH {BRONZE_CTES_SQL}
+SELECT customer_id, is_prime_customer, prime_start_date, prime_end_date,
+  (prime_start_date + INTERVAL 1 YEAR)::DATE AS derived_end_date,
+  prime_end_date = (prime_start_date + INTERVAL 1 YEAR)::DATE AS matches
+FROM bronze_customers WHERE prime_start_date IS NOT NULL
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.commerce import CENT, FLOAT_SLACK, TAX_RATE
+from ledgerline.operators.commerce import CENT, FLOAT_SLACK, TAX_RATE, membership_end
 
 # Declared identifier formats: the whole value must match.
 ID_PATTERNS = {
@@ -144,3 +144,22 @@ def discount_band_violations(orders_enriched: DataFrame) -> DataFrame:
     return orders_enriched.where(pct.isNotNull() & outside).select(
         "order_id", "customer_id", "order_date", "is_prime_active", "discount_pct"
     )
+
+
+def membership_term_check(customers: DataFrame, years: int = 1) -> DataFrame:
+    """Each customer row with a membership start: the derived end and whether it matches.
+
+    A membership runs for whole calendar years, so its end is the same calendar day
+    ``years`` later (29 February ends on 28 February). ``matches`` is NULL when the
+    recorded end is missing.
+    """
+    start, end = F.col("prime_start_date"), F.col("prime_end_date")
+    derived = membership_end(start, years)
+    return customers.where(start.isNotNull()).select(
+        "customer_id",
+        "is_prime_customer",
+        "prime_start_date",
+        "prime_end_date",
+        derived.alias("derived_end_date"),
+        (end == derived).alias("matches"),
+    )

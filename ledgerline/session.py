@@ -14,6 +14,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Joins whose measured side is small become broadcast joins at run time.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Remove checkpoint files of frames that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Session setting naming the root folder of the lake zones.

@@ -50,6 +50,8 @@ def read_landing_csv(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -45,6 +45,8 @@ def write_quarantine_csv(df: DataFrame, path: str) -> str:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

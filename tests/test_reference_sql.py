@@ -58,6 +58,7 @@ CASES = [
     ("feedback_cross_table_checks", orders.feedback_cross_table_checks, orders.FEEDBACK_CROSS_TABLE_CHECKS_SQL),
     ("discount_band_check", orders.discount_band_check, orders.DISCOUNT_BAND_CHECK_SQL),
     ("orders_latest_upsert", orders.orders_latest_upsert, orders.ORDERS_LATEST_UPSERT_SQL),
+    ("membership_term_check", orders.membership_term_check, orders.MEMBERSHIP_TERM_CHECK_SQL),
 ]
 
 
