@@ -118,3 +118,15 @@ def run_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each expected landing entry as present or missing, with its size in bytes."""
     return audit_files(spark, landing_dir, EXPECTED_LANDING)
+
+
+# DuckDB reference SQL of the run summary over the step_records view.
+RUN_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM step_records)
+SELECT run_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS step_count,
+  coalesce(list_sort(list_distinct(list(step) FILTER (WHERE status = 'failed'))), []) AS failed_steps,
+  sum(elapsed_s::DECIMAL(26,6))::DOUBLE AS total_elapsed_s,
+  coalesce(bool_or(agent = 'insight_agent' AND step = 'write_report' AND status = 'success'), false)
+    AS completed
+FROM s GROUP BY run_id
+"""

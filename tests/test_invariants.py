@@ -95,3 +95,20 @@ def test_r2_matches_python_rint_on_random_values(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for v, got in df.select("v", r2(F.col("v"))).collect():
         assert got == round(v * 100) / 100, v
+
+
+def test_approximate_distinct_customers_within_tolerance(spark, small_dir):
+    t = RetailTables(spark, small_dir)
+    approx = {r["customer_region"]: r for r in gold_jobs.approx_regional_unique_customers(spark, small_dir).collect()}
+    exact = {
+        r["customer_region"]: r
+        for r in t.orders.where(F.col("order_status") == "Delivered")
+        .where(F.col("customer_region").isNotNull())
+        .groupBy("customer_region")
+        .agg(F.count_distinct("customer_id").alias("n"), F.count(F.lit(1)).alias("rows"))
+        .collect()
+    }
+    assert approx.keys() == exact.keys()
+    for region, row in exact.items():
+        assert abs(approx[region]["approx_unique_customers"] - row["n"]) <= max(0.05 * row["n"], 2)
+        assert approx[region]["delivered_rows"] == row["rows"]

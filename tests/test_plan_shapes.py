@@ -35,3 +35,55 @@ def test_quality_counts_need_one_aggregation_per_table(spark, small_dir):
     text = plan_text(quality_jobs.flag_table(t, "orders_data").results())
     # no window over the whole table for the key check: key counts are aggregated
     assert "Window" not in text
+
+
+def test_hot_customer_join_is_split_by_adaptive_execution(spark):
+    """One customer holds a third of all orders; the enrichment join splits that partition."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import silver
+
+    orders = spark.range(0, 300_000).select(
+        F.format_string("o%07d", "id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.format_string("c%05d", F.col("id") % 5000)).alias("customer_id"),
+        F.lit("p1").alias("product_id"),
+    )
+    customers = spark.range(0, 5000).select(
+        F.format_string("c%05d", "id").alias("customer_id"),
+        F.lit(30).cast("long").alias("customer_age"),
+        F.lit("Other").alias("customer_gender"),
+        F.lit(False).alias("is_prime_customer"),
+        F.lit(None).cast("date").alias("prime_start_date"),
+        F.lit(None).cast("date").alias("prime_end_date"),
+    ).union(
+        spark.createDataFrame([("hot", 40, "Male", True, None, None)], customers_schema())
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = silver.join_customer_dim(orders, customers).select("order_id", "customer_age")
+        assert len(joined.collect()) == 300_000
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in final
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def customers_schema() -> str:
+    return (
+        "customer_id string, customer_age long, customer_gender string, is_prime_customer boolean, "
+        "prime_start_date date, prime_end_date date"
+    )

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from ledgerline.jobs import bronze, gold, orders, quality, silver
+from ledgerline.plans import runs
 
 CASES = [
     ("bronze_orders", bronze.bronze_orders, bronze.BRONZE_ORDERS_TABLE_SQL),
@@ -59,6 +60,7 @@ CASES = [
     ("discount_band_check", orders.discount_band_check, orders.DISCOUNT_BAND_CHECK_SQL),
     ("orders_latest_upsert", orders.orders_latest_upsert, orders.ORDERS_LATEST_UPSERT_SQL),
     ("membership_term_check", orders.membership_term_check, orders.MEMBERSHIP_TERM_CHECK_SQL),
+    ("run_summary", runs.run_summary, runs.RUN_SUMMARY_SQL),
 ]
 
 
