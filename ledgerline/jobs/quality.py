@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import rules
 from ledgerline.jobs.bronze import BRONZE_CTES_SQL
-from ledgerline.jobs.gold import REVENUE_SUMMARY_SQL, build_revenue_summary
+from ledgerline.jobs.gold import build_revenue_summary
 from ledgerline.jobs.common import small_result
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators import quality
@@ -321,7 +321,8 @@ scores AS (
 
 DQ_OVERALL_SCORE_SQL = f"""
 WITH {_SCORES_SQL}
-SELECT coalesce(round_even(avg(dq_score) * 100.0, 0) / 100.0, 0.0) AS overall_score,
+SELECT coalesce(round_even(sum(dq_score::DECIMAL(22,2))::DOUBLE / count(dq_score) * 100.0, 0) / 100.0, 0.0)
+    AS overall_score,
   count(dq_score)::INTEGER AS tables_scored, min(dq_score) AS min_table_score FROM scores
 """
 

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.hashing import DRAW_RANGE, draw_int, uniform_draw, whole_percent_in
+from ledgerline.functions.hashing import draw_int, uniform_draw, whole_percent_in
 from ledgerline.functions.numeric import r2
 from ledgerline.operators.ranking import sequence_by
 

@@ -16,7 +16,6 @@ from ledgerline.functions.dates import year_month
 from ledgerline.functions.numeric import (
     RATE_SCALE,
     exact_mean,
-    exact_sum,
     exact_sum_or_zero,
     pct_of,
     r2,
@@ -431,24 +430,3 @@ def approx_regional_unique_customers(
         .orderBy("customer_region")
     )
 
-
-__all__ = [
-    "approx_regional_unique_customers",
-    "category_performance",
-    "customer_segment_summary",
-    "exact_sum",
-    "feedback_category_csat",
-    "feedback_score_distribution",
-    "gold_revenue_reconcile",
-    "metrics_snapshot",
-    "monthly_revenue_trend",
-    "order_status_distribution",
-    "payment_method_summary",
-    "product_performance",
-    "recent_months",
-    "regional_performance",
-    "revenue_summary",
-    "segment_revenue_split",
-    "status_filter",
-    "top_products",
-]

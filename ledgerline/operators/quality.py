@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.contracts import TableContract
-from ledgerline.functions.numeric import r2, r4
+from ledgerline.functions.numeric import exact_mean, r2, r4
 from ledgerline.rules import RangeRule, TableRules
 
 RESULT_COLUMNS = ["position", "check", "passed", "rows_failed", "total_rows", "fail_rate"]
@@ -239,8 +239,6 @@ def orphan_rows(
 
 def failed_check_digest(report: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` failed checks in table order, then check order."""
-    from pyspark.sql import Window
-
     first = (
         report.where(~F.col("passed"))
         .orderBy("table_position", "position")
@@ -255,7 +253,7 @@ def failed_check_digest(report: DataFrame, k: int = 10) -> DataFrame:
 def overall_score(scores: DataFrame) -> DataFrame:
     """Plain mean of the table scores that could be computed (0 if none), with their count."""
     return scores.agg(
-        F.coalesce(r2(F.avg("dq_score")), F.lit(0.0)).alias("overall_score"),
+        F.coalesce(r2(exact_mean(F.col("dq_score"))), F.lit(0.0)).alias("overall_score"),
         F.count("dq_score").cast("int").alias("tables_scored"),
         F.min("dq_score").alias("min_table_score"),
     )

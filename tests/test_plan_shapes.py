@@ -87,3 +87,27 @@ def customers_schema() -> str:
         "customer_id string, customer_age long, customer_gender string, is_prime_customer boolean, "
         "prime_start_date date, prime_end_date date"
     )
+
+
+def _single_partition_children(text: str) -> list[str]:
+    lines = text.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line and i + 1 < len(lines):
+            out.append(lines[i + 1])
+    return out
+
+
+def test_single_partition_exchanges_only_carry_aggregated_rows(spark, small_dir):
+    """Whole-table exchanges into one task only move partial aggregates of a few rows."""
+    from ledgerline.jobs import orders as order_jobs
+    from ledgerline.operators import commerce
+
+    t = RetailTables(spark, small_dir)
+    frames = [gold_jobs.build_revenue_summary(t), gold_jobs.build_category_performance(t),
+              gold_jobs.build_product_performance(t), quality_jobs.flag_table(t, "orders_data").results(),
+              commerce.sample_delivered(t.orders), commerce.assign_business_keys(t.orders),
+              order_jobs.current_orders(t)]
+    for df in frames:
+        for child in _single_partition_children(plan_text(df)):
+            assert "HashAggregate" in child or "TakeOrdered" in child or "Limit" in child, child
