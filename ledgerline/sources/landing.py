@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Most partitions a small input is spread over; larger inputs are never spread.
+MAX_SPREAD = 64
 # Text tokens a CSV landing file uses for a missing value.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "None", "null", "NULL", "NaN", "nan"]
 
@@ -27,13 +29,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A landing file with a single row group is read by one task, and every narrow step
     after the scan (parsing, masking, join probes, partial aggregation) would run in that
-    task too. Such an input is repartitioned round-robin across the cores. A large input
-    already has more splits than cores and is left as it is, so this never adds a shuffle
-    of a big table.
+    task too. Such an input is repartitioned round-robin over up to :data:`MAX_SPREAD`
+    cores. An input with that many splits or more is left as it is, so on a cluster this
+    never adds a shuffle of a big table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
