@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs.model import PersistedSilver, RetailTables
 from ledgerline.operators import gold
@@ -57,32 +56,23 @@ def build_feedback_category_csat(t: RetailTables) -> DataFrame:
     return gold.feedback_category_csat(t.feedback_enriched())
 
 
-# Each gold table's builder and its sort order; a leading "-" sorts descending.
-GOLD_TABLES: dict[str, tuple[Callable[[RetailTables], DataFrame], list[str]]] = {
-    "revenue_summary": (build_revenue_summary, []),
-    "monthly_revenue_trend": (build_monthly_revenue_trend, ["month"]),
-    "category_performance": (build_category_performance, ["-total_revenue_inr", "product_category"]),
-    "product_performance": (
-        build_product_performance,
-        ["-total_revenue_inr", "product_id", "product_name"],
-    ),
-    "customer_segment_summary": (build_customer_segment_summary, ["-total_revenue_inr", "segment"]),
-    "regional_performance": (build_regional_performance, ["-total_revenue_inr", "customer_region"]),
-    "payment_method_summary": (build_payment_method_summary, ["-total_orders", "payment_method"]),
-    "feedback_score_distribution": (build_feedback_score_distribution, ["review_score"]),
-    "feedback_category_csat": (build_feedback_category_csat, ["-avg_score", "product_category"]),
+# Builder of each gold table from one set of retail tables.
+GOLD_TABLES: dict[str, Callable[[RetailTables], DataFrame]] = {
+    "revenue_summary": build_revenue_summary,
+    "monthly_revenue_trend": build_monthly_revenue_trend,
+    "category_performance": build_category_performance,
+    "product_performance": build_product_performance,
+    "customer_segment_summary": build_customer_segment_summary,
+    "regional_performance": build_regional_performance,
+    "payment_method_summary": build_payment_method_summary,
+    "feedback_score_distribution": build_feedback_score_distribution,
+    "feedback_category_csat": build_feedback_category_csat,
 }
 
 
-def sort_columns(order: list[str]) -> list[Column]:
-    """Sort expressions for names with an optional leading ``-`` (descending, NULLs last)."""
-    return [F.col(o[1:]).desc_nulls_last() if o.startswith("-") else F.col(o) for o in order]
-
-
 def _gold_job(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     t = RetailTables(spark, landing_dir)
-    builder, order = GOLD_TABLES[name]
-    return publish(t, "gold", name, builder(t), sort_columns(order))
+    return gold.ordered_kpis(publish(t, "gold", name, GOLD_TABLES[name](t)), name)
 
 
 def revenue_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -133,7 +123,7 @@ def feedback_category_csat(spark: SparkSession, landing_dir: str) -> DataFrame:
 def order_status_distribution(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rows per exact order-status text, most frequent first."""
     t = RetailTables(spark, landing_dir)
-    return gold.order_status_distribution(t.orders_enriched())
+    return gold.ordered_kpis(gold.order_status_distribution(t.orders_enriched()), "order_status_distribution")
 
 
 def segment_revenue_split(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -180,7 +170,7 @@ def metrics_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     t = PersistedSilver(RetailTables(spark, landing_dir))
     try:
-        tables = {name: builder(t) for name, (builder, _) in GOLD_TABLES.items()}
+        tables = {name: builder(t) for name, builder in GOLD_TABLES.items()}
         snap = publish(t, "gold", "metrics_snapshot", snapshot_from(t, tables))
         write_json_report(snap, t.lake.path("reports", "metrics_snapshot"))
     finally:

@@ -23,6 +23,20 @@ from ledgerline.functions.numeric import (
 )
 from ledgerline.operators.ranking import dense_rank_desc, share_of_total
 
+# Report order of each KPI table: columns, a leading "-" meaning descending (NULLs last).
+KPI_ORDER: dict[str, list[str]] = {
+    "revenue_summary": [],
+    "monthly_revenue_trend": ["month"],
+    "category_performance": ["-total_revenue_inr", "product_category"],
+    "product_performance": ["-total_revenue_inr", "product_id", "product_name"],
+    "customer_segment_summary": ["-total_revenue_inr", "segment"],
+    "regional_performance": ["-total_revenue_inr", "customer_region"],
+    "payment_method_summary": ["-total_orders", "payment_method"],
+    "feedback_score_distribution": ["review_score"],
+    "feedback_category_csat": ["-avg_score", "product_category"],
+    "order_status_distribution": ["position"],
+}
+
 DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
 RETURNED = "Returned"
@@ -30,6 +44,18 @@ PRIME = "Prime"
 NON_PRIME = "Non-Prime"
 
 
+def ordered_kpis(df: DataFrame, table: str) -> DataFrame:
+    """Sort a KPI table into its report order, ties broken by the group key.
+
+    The KPI operators leave their rows unordered, so tables that are only written or fed
+    into other reports are never sorted; a report is sorted once, when it is read.
+    """
+    order = [
+        F.col(o[1:]).desc_nulls_last() if o.startswith("-") else F.col(o) for o in KPI_ORDER[table]
+    ]
+    return df.orderBy(*order) if order else df
+
+
 def status_filter(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Rows whose ``order_status`` equals ``status`` exactly (case and spaces count)."""
     return orders.where(F.col("order_status") == F.lit(status))
@@ -57,9 +83,7 @@ def category_performance(orders_enriched: DataFrame) -> DataFrame:
             _mean("discount_pct", RATE_SCALE).alias("avg_discount_pct"),
         )
     )
-    return share_of_total(grouped, "total_revenue_inr", "revenue_share_pct").orderBy(
-        F.col("total_revenue_inr").desc(), "product_category"
-    )
+    return share_of_total(grouped, "total_revenue_inr", "revenue_share_pct")
 
 
 def monthly_revenue_trend(orders_enriched: DataFrame) -> DataFrame:
@@ -69,7 +93,6 @@ def monthly_revenue_trend(orders_enriched: DataFrame) -> DataFrame:
         .where(F.col("order_date").isNotNull())
         .groupBy(year_month(F.col("order_date")).alias("month"))
         .agg(_revenue().alias("revenue"), F.count("final_amount").alias("orders"))
-        .orderBy("month")
     )
 
 
@@ -116,7 +139,7 @@ def product_performance(orders_enriched: DataFrame, feedback_enriched: DataFrame
         "avg_review_score",
         "review_count",
         "revenue_rank",
-    ).orderBy(F.col("total_revenue_inr").desc(), *keys)
+    )
 
 
 def segment_label(is_prime_active: Column) -> Column:
@@ -139,9 +162,7 @@ def customer_segment_summary(orders_enriched: DataFrame) -> DataFrame:
             _mean("discount_pct", RATE_SCALE).alias("avg_discount_pct"),
         )
     )
-    return share_of_total(grouped, "total_revenue_inr", "revenue_share_pct").orderBy(
-        F.col("total_revenue_inr").desc(), "segment"
-    )
+    return share_of_total(grouped, "total_revenue_inr", "revenue_share_pct")
 
 
 def regional_performance(orders_enriched: DataFrame) -> DataFrame:
@@ -157,9 +178,7 @@ def regional_performance(orders_enriched: DataFrame) -> DataFrame:
             _mean("final_amount").alias("avg_order_value"),
         )
     )
-    return share_of_total(grouped, "total_revenue_inr", "revenue_share_pct").orderBy(
-        F.col("total_revenue_inr").desc(), "customer_region"
-    )
+    return share_of_total(grouped, "total_revenue_inr", "revenue_share_pct")
 
 
 def payment_method_summary(orders_enriched: DataFrame) -> DataFrame:
@@ -176,9 +195,7 @@ def payment_method_summary(orders_enriched: DataFrame) -> DataFrame:
             _mean("final_amount").alias("avg_order_value"),
         )
     )
-    return share_of_total(grouped, "total_orders", "order_share_pct", total_scale=0).orderBy(
-        F.col("total_orders").desc(), "payment_method"
-    )
+    return share_of_total(grouped, "total_orders", "order_share_pct", total_scale=0)
 
 
 def feedback_score_distribution(feedback_enriched: DataFrame) -> DataFrame:
@@ -188,7 +205,7 @@ def feedback_score_distribution(feedback_enriched: DataFrame) -> DataFrame:
         .groupBy("review_score")
         .agg(F.count("feedback_id").alias("count"))
     )
-    return share_of_total(grouped, "count", "share_pct", total_scale=0).orderBy("review_score")
+    return share_of_total(grouped, "count", "share_pct", total_scale=0)
 
 
 def feedback_category_csat(feedback_enriched: DataFrame) -> DataFrame:
@@ -200,7 +217,6 @@ def feedback_category_csat(feedback_enriched: DataFrame) -> DataFrame:
             _mean("review_score", 0).alias("avg_score"),
             F.count("review_score").alias("review_count"),
         )
-        .orderBy(F.col("avg_score").desc_nulls_last(), "product_category")
     )
 
 
@@ -215,7 +231,7 @@ def order_status_distribution(orders_enriched: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
     w = Window.orderBy(F.col("order_count").desc(), F.col("order_status"))
-    return counts.withColumn("position", F.row_number().over(w)).orderBy("position")
+    return counts.withColumn("position", F.row_number().over(w))
 
 
 def revenue_summary(

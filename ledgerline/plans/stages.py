@@ -17,19 +17,19 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline import rules
 from ledgerline.jobs.bronze import write_bronze
 from ledgerline.jobs.gold import GOLD_TABLES, snapshot_from
 from ledgerline.jobs.model import RetailTables
-from ledgerline.jobs.quality import PARENTS, table_scores
+from ledgerline.jobs.common import small_result
+from ledgerline.jobs.quality import MAX_REPORT_ROWS, PARENTS, table_scores
 from ledgerline.operators import quality, silver
 from ledgerline.operators.audit import LineageEntry, append_lineage
 from ledgerline.sources import catalog
-from ledgerline.sources.zones import Lake, read_table, write_json_report, write_quarantine_csv, write_table
+from ledgerline.sources.zones import read_table, write_json_report, write_quarantine_csv, write_table
 
 SILVER_TABLES = ["orders_enriched", "customers_clean", "products_clean", "feedback_enriched"]
 
@@ -143,7 +143,7 @@ def validate(t: RetailTables, run_id: str) -> StageResult:
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             results = quality.check_results(flagged, specs)
-            results = spark.createDataFrame(results.collect(), results.schema)  # at most a few dozen rows
+            results = small_result(results, MAX_REPORT_ROWS)
             obs = Observation(f"quarantine_{table}")
             bad = quality.quarantine_rows(flagged, specs, bronze.columns).observe(
                 obs, F.count(F.lit(1)).alias("rows")
@@ -175,7 +175,7 @@ def validate(t: RetailTables, run_id: str) -> StageResult:
         .orderBy("table_position")
         .drop("table_position")
     )
-    summary = spark.createDataFrame(summary.collect(), summary.schema)
+    summary = small_result(summary, len(rules.RETAIL_TABLES))
     entry = LineageEntry(
         "quality", run_id,
         [t.lake.path("bronze", n) for n in rules.RETAIL_TABLES],
@@ -237,7 +237,7 @@ def build_gold(t: RetailTables, run_id: str) -> StageResult:
     z = ZoneTables(spark, t.landing_dir, t.fmt, t.as_of, t.lake)
     rows = []
     written = {}
-    for name, (builder, _) in GOLD_TABLES.items():
+    for name, builder in GOLD_TABLES.items():
         obs = Observation(f"gold_{name}")
         path = write_table(builder(z).observe(obs, F.count(F.lit(1)).alias("rows")), t.lake.path("gold", name))
         rows.append((name, int(obs.get["rows"])))
@@ -258,11 +258,3 @@ def build_gold(t: RetailTables, run_id: str) -> StageResult:
 
 def record(t: RetailTables, entries: list[LineageEntry]) -> None:
     append_lineage(t.spark, t.lake.path("audit", "lineage"), entries)
-
-
-def has_table(spark: SparkSession, lake: Lake, zone: str, table: str) -> bool:
-    try:
-        spark.read.parquet(lake.path(zone, table)).schema
-        return True
-    except AnalysisException:
-        return False
