@@ -202,7 +202,7 @@ def approx_regional_unique_customers(spark: SparkSession, landing_dir: str) -> D
     return gold.approx_regional_unique_customers(t.orders)
 
 
-# DuckDB reference SQL of the gold tables, over the landing views. Money sums add the
+# DuckDB SQL stating the expected gold tables, over the landing views. Money sums add the
 # values as cents (DECIMAL) and convert once; every double is rounded half to even.
 
 _SUM_SQL = "coalesce(sum(({x})::DECIMAL(22,2))::DOUBLE, 0.0)"

@@ -206,7 +206,7 @@ def orphan_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     return quality.orphan_rows(t.orders, t.products, t.customers)
 
 
-# DuckDB reference SQL of the default checks. Each check is (name, failing-row predicate,
+# DuckDB SQL stating the expected results of the default checks. Each check is (name, failing-row predicate,
 # whether it quarantines), listed in report order and written against the bronze CTEs.
 _ORDER_NOT_NULL = [
     "order_id", "product_id", "customer_id", "order_date", "product_name", "product_category",

@@ -120,7 +120,7 @@ def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audit_files(spark, landing_dir, EXPECTED_LANDING)
 
 
-# DuckDB reference SQL of the run summary over the step_records view.
+# DuckDB SQL stating the expected run summary, over the step_records view.
 RUN_SUMMARY_SQL = """
 WITH s AS (SELECT DISTINCT * FROM step_records)
 SELECT run_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS step_count,

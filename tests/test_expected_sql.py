@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, on the small and the odd landing tables."""
+"""Each job against the DuckDB SQL that states its expected result, on the small and odd tables."""
 
 from __future__ import annotations
 
@@ -66,6 +66,6 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, request, which, name, job, sql):
+def test_job_matches_expected_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duck(folder), sql)
