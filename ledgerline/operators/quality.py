@@ -103,28 +103,48 @@ def flag_checks(
         if fk.column not in present or parent is None:
             continue
         found = f"__fk{len(specs)}"
-        flagged = _with_parent_match(flagged, fk.column, parent, fk.parent_column, found)
+        flagged = _with_parent_match(flagged, fk.column, parent, fk.parent_column, found, keys_from=df)
         add(f"fk_check::{fk.label}", F.col(fk.column).isNotNull() & F.col(found).isNull())
 
     out = flagged.select(*[F.col(f"`{c}`") for c in df.columns], *flags)
     return out, specs
 
 
+# Largest set of flagged keys (repeated or orphan ids) joined back to the rows as a
+# broadcast; a larger set is joined with a shuffle instead.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def _attach_key_flags(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Left-join a set of flagged keys (one row per key) to the rows of ``df``.
+
+    The set is usually tiny (a few repeated or orphan ids), so it is broadcast after a
+    bounded count proves its size; the rows then never leave their partitions. Should
+    the set exceed :data:`MAX_BROADCAST_KEYS`, the join falls back to a shuffle join,
+    where adaptive execution splits skewed keys.
+    """
+    n = keys.limit(MAX_BROADCAST_KEYS + 1).count()
+    right = F.broadcast(keys) if n <= MAX_BROADCAST_KEYS else keys
+    return df.join(right, key, "left")
+
+
 def _with_duplicate_key_flag(df: DataFrame, key: str, out: str) -> DataFrame:
     """Flag every row whose key occurs more than once; NULL keys count as equal.
 
-    Key counts are aggregated map-side first, so a hot key is reduced before any shuffle.
-    Repeated non-NULL keys are joined back (adaptive execution splits a skewed join
-    partition); the NULL key is handled through a one-row count instead of a join, since
-    NULL never matches in an equi-join and a mass of NULL keys would form one hot group.
+    Key counts are aggregated map-side first, so a hot key is reduced before any shuffle,
+    and only the keys that repeat are joined back to the rows. The NULL key is handled
+    through a one-row count instead of a join, since NULL never matches in an equi-join
+    and a mass of NULL keys would form one hot group.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     repeated = counts.where(F.col(key).isNotNull() & (F.col("__n") > 1)).select(
         F.col(key), F.lit(True).alias("__rep")
     )
-    null_rows = counts.agg(F.coalesce(F.max(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).alias("__nulls"))
+    null_rows = counts.agg(
+        F.coalesce(F.max(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).alias("__nulls")
+    )
     return (
-        df.join(repeated, key, "left")
+        _attach_key_flags(df, repeated, key)
         .crossJoin(F.broadcast(null_rows))
         .withColumn(
             out,
@@ -135,16 +155,27 @@ def _with_duplicate_key_flag(df: DataFrame, key: str, out: str) -> DataFrame:
 
 
 def _with_parent_match(
-    df: DataFrame, column: str, parent: DataFrame, parent_column: str, out: str
+    df: DataFrame,
+    column: str,
+    parent: DataFrame,
+    parent_column: str,
+    out: str,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join the parent's distinct keys; ``out`` is NULL where no parent key matched."""
-    keys = (
-        parent.select(F.col(parent_column).alias(column))
-        .where(F.col(column).isNotNull())
-        .distinct()
-        .withColumn(out, F.lit(True))
-    )
-    return df.join(keys, column, "left")
+    """Add ``out``: NULL where the row's key exists among the parent's keys, true if not.
+
+    Only keys move: the child's distinct keys (reduced map-side) are anti-joined with the
+    parent's distinct keys, and the orphan keys found are joined back to the rows. A NULL
+    key is never an orphan. ``keys_from`` names the frame to read child keys from when
+    ``df`` carries extra joined columns that the key set does not need.
+    """
+    source = df if keys_from is None else keys_from
+    child_keys = source.select(F.col(column)).where(F.col(column).isNotNull()).distinct()
+    parent_keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    orphans = child_keys.join(parent_keys, column, "left_anti").withColumn("__orphan", F.lit(True))
+    return _attach_key_flags(df, orphans, column).withColumn(
+        out, F.when(~F.coalesce(F.col("__orphan"), F.lit(False)), F.lit(True))
+    ).drop("__orphan")
 
 
 def check_results(flagged: DataFrame, specs: list[CheckSpec]) -> DataFrame:
