@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerline import rules
 from ledgerline.jobs.bronze import BRONZE_CTES_SQL
@@ -16,6 +19,8 @@ from ledgerline.operators import quality
 from ledgerline.functions.numeric import r2
 from ledgerline.sources.zones import write_quarantine_csv
 
+log = logging.getLogger(__name__)
+
 # Parents each table's foreign-key checks read.
 PARENTS: dict[str, list[str]] = {
     rules.PRODUCTS: [],
@@ -42,10 +47,23 @@ class FlaggedTable:
         return quality.clean_rows(self.flagged, self.specs, self.columns)
 
 
+def loadable_parents(t: RetailTables, table: str) -> dict[str, DataFrame]:
+    """The table's parents that can be read; a foreign key to a missing parent is skipped."""
+    parents = {}
+    for p in PARENTS[table]:
+        try:
+            frame = t.bronze(p)
+            frame.schema
+            parents[p] = frame
+        except AnalysisException as exc:
+            log.warning("%s: parent %s cannot be read, its foreign-key check is skipped: %s", table, p, exc)
+    return parents
+
+
 def flag_table(t: RetailTables, table: str) -> FlaggedTable:
     """The bronze table with one failure flag per default check."""
     bronze = t.bronze(table)
-    parents = {p: t.bronze(p) for p in PARENTS[table]}
+    parents = loadable_parents(t, table)
     flagged, specs = quality.flag_checks(
         bronze, t.contracts[table], rules.RETAIL_RULES[table], parents
     )
@@ -86,15 +104,38 @@ def check_report(t: RetailTables) -> DataFrame:
     The report has one row per check, so it is computed once and kept as a small local
     frame for the scores, digests and reports built from it.
     """
-    out = None
+    parts = []
     for pos, table in enumerate(rules.RETAIL_TABLES, start=1):
-        part = flag_table(t, table).results().select(
-            F.lit(table).alias("table_name"),
-            F.lit(pos).alias("table_position"),
-            *quality.RESULT_COLUMNS,
-        )
-        out = part if out is None else out.unionByName(part)
-    return small_result(out, MAX_REPORT_ROWS)
+        try:
+            part = flag_table(t, table).results().select(
+                F.lit(table).alias("table_name"),
+                F.lit(pos).alias("table_position"),
+                *quality.RESULT_COLUMNS,
+            )
+            parts.append(small_result(part, MAX_REPORT_ROWS))
+        except Exception as exc:
+            log.warning("%s could not be validated: %s", table, exc)
+            parts.append(error_row(t.spark, table, pos, exc))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# Schema of a check report row.
+REPORT_SCHEMA = (
+    "table_name string, table_position int, position int, check string, passed boolean, "
+    "rows_failed long, total_rows long, fail_rate double"
+)
+# Prefix of the check name of a table that could not be validated.
+ERROR_CHECK = "error::"
+
+
+def error_row(spark: SparkSession, table: str, pos: int, exc: Exception) -> DataFrame:
+    """The report row of a table that could not be validated: failed, without counts."""
+    return spark.createDataFrame(
+        [(table, pos, 0, f"{ERROR_CHECK}{type(exc).__name__}", False, None, None, None)], REPORT_SCHEMA
+    )
 
 
 def quality_check_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -120,10 +161,10 @@ def _write_nested_report(t: RetailTables, report: DataFrame) -> str:
 
 
 def table_scores(report: DataFrame) -> DataFrame:
-    """Score per table from a check report."""
+    """Score per table from a check report; tables that could not be validated get none."""
     s = F.sum(F.col("fail_rate").try_cast("decimal(24,4)")).cast("double")
     n = F.count(F.lit(1)).cast("double")
-    return report.groupBy("table_name", "table_position").agg(
+    return report.where(~F.col("check").startswith(ERROR_CHECK)).groupBy("table_name", "table_position").agg(
         F.when(n > 0, r2(F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(100.0) * s / n)))
         .otherwise(F.lit(100.0))
         .alias("dq_score"),

@@ -25,7 +25,7 @@ from ledgerline.jobs.bronze import write_bronze
 from ledgerline.jobs.gold import GOLD_TABLES, snapshot_from
 from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.common import small_result
-from ledgerline.jobs.quality import MAX_REPORT_ROWS, PARENTS, table_scores
+from ledgerline.jobs.quality import MAX_REPORT_ROWS, error_row, loadable_parents, table_scores
 from ledgerline.operators import quality, silver
 from ledgerline.operators.audit import LineageEntry, append_lineage
 from ledgerline.sources import catalog
@@ -137,24 +137,14 @@ def validate(t: RetailTables, run_id: str) -> StageResult:
     reports = []
     per_table = []
     for pos, table in enumerate(rules.RETAIL_TABLES, start=1):
-        bronze = z.bronze(table)
-        parents = {p: z.bronze(p) for p in PARENTS[table]}
-        flagged, specs = quality.flag_checks(bronze, z.contracts[table], rules.RETAIL_RULES[table], parents)
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            results = quality.check_results(flagged, specs)
-            results = small_result(results, MAX_REPORT_ROWS)
-            obs = Observation(f"quarantine_{table}")
-            bad = quality.quarantine_rows(flagged, specs, bronze.columns).observe(
-                obs, F.count(F.lit(1)).alias("rows")
+            results, bad_rows = _validate_table(z, table)
+            reports.append(
+                results.select(F.lit(table).alias("table_name"), F.lit(pos).alias("table_position"), "*")
             )
-            write_quarantine_csv(bad, t.lake.path("quarantine", table))
-            bad_rows = int(obs.get["rows"])
-        finally:
-            flagged.unpersist()
-        reports.append(
-            results.select(F.lit(table).alias("table_name"), F.lit(pos).alias("table_position"), "*")
-        )
+        except Exception as exc:  # a table that cannot be validated is reported, not fatal
+            reports.append(error_row(spark, table, pos, exc))
+            bad_rows = None
         per_table.append((table, pos, bad_rows))
     report = reports[0]
     for r in reports[1:]:
@@ -168,7 +158,7 @@ def validate(t: RetailTables, run_id: str) -> StageResult:
     counts = report.groupBy("table_name").agg(F.max("total_rows").alias("rows_validated"))
     bad = spark.createDataFrame(per_table, "table_name string, table_position int, bad_rows long")
     summary = (
-        bad.join(counts, "table_name").join(scores.drop("table_position"), "table_name")
+        bad.join(counts, "table_name", "left").join(scores.drop("table_position"), "table_name", "left")
         .crossJoin(overall)
         .select("table_name", "rows_validated", "total_checks", "failed_checks", "bad_rows",
                 "dq_score", "overall_score", "table_position")
@@ -180,12 +170,35 @@ def validate(t: RetailTables, run_id: str) -> StageResult:
         "quality", run_id,
         [t.lake.path("bronze", n) for n in rules.RETAIL_TABLES],
         [t.lake.path("quarantine", n) for n in rules.RETAIL_TABLES] + [t.lake.path("reports", "quality_report")],
-        rows_in=0, rows_out=sum(r[2] for r in per_table), status="success",
+        rows_in=0, rows_out=sum(r[2] or 0 for r in per_table),
+        status="success" if all(r[2] is not None for r in per_table) else "partial",
         elapsed_s=time.perf_counter() - started,
     )
     return StageResult(summary, entry)
 
 
+def _validate_table(z: RetailTables, table: str) -> tuple[DataFrame, int]:
+    """Check results and quarantined row count of one bronze table.
+
+    The flagged frame is persisted while its counts are aggregated and its quarantine is
+    written, so the key and foreign-key work runs once.
+    """
+    bronze = z.bronze(table)
+    parents = loadable_parents(z, table)
+    flagged, specs = quality.flag_checks(bronze, z.contracts[table], rules.RETAIL_RULES[table], parents)
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = small_result(quality.check_results(flagged, specs), MAX_REPORT_ROWS)
+        obs = Observation(f"quarantine_{table}")
+        bad = quality.quarantine_rows(flagged, specs, bronze.columns).observe(
+            obs, F.count(F.lit(1)).alias("rows")
+        )
+        write_quarantine_csv(bad, z.lake.path("quarantine", table))
+        return results, int(obs.get["rows"])
+    finally:
+        flagged.unpersist()
+
+
 def catalog_namespace(t: RetailTables) -> str:
     return catalog.safe_identifier("retail_" + t.lake.root.rsplit("/", 1)[-1])
 

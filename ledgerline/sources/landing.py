@@ -88,7 +88,8 @@ def landing_file_audit(
         .select("path", "length")
     )
     root = folder.rstrip("/")
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
+    # everything up to and including the folder itself, whatever URI scheme the listing uses
+    rel = F.regexp_replace(F.col("path"), r"^.*?\Q" + root.split("://")[-1] + r"\E/", "")
     top = F.split(rel, "/").getItem(0)
     entry = F.regexp_replace(top, r"\.[A-Za-z0-9]+$", "")
     found = (
@@ -109,10 +110,3 @@ def landing_file_audit(
         )
         .orderBy("file_name")
     )
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch)
-    return "".join(out)

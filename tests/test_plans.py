@@ -93,3 +93,24 @@ def test_governance_reports_masks_and_extras(spark, small_dir):
     assert rows["orders_data"]["extra_columns"] == ["ingested_at", "landing_file"]
     assert all(r["rows_in"] == r["rows_out"] for r in rows.values())
     assert all(r["compliant"] for r in rows.values())
+
+
+def test_a_missing_table_is_reported_not_fatal(spark, small_dir, scratch):
+    from ledgerline.jobs import quality as quality_jobs
+
+    # a landing folder without its products file
+    partial = os.path.join(scratch, "no-products-" + uuid.uuid4().hex[:8])
+    for name in TABLES:
+        if name != "products_data":
+            spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(
+                os.path.join(partial, f"{name}.parquet")
+            )
+    t = RetailTables(spark, partial)
+    report = quality_jobs.check_report(t)
+    rows = report.collect()
+    products = [r for r in rows if r["table_name"] == "products_data"]
+    assert len(products) == 1 and products[0]["check"].startswith("error::") and not products[0]["passed"]
+    orders_checks = [r["check"] for r in rows if r["table_name"] == "orders_data"]
+    assert "fk_check::orders→products" not in orders_checks and len(orders_checks) == 30
+    overall = quality_jobs.dq_overall_score(spark, partial).first()
+    assert overall["tables_scored"] == 3
