@@ -137,6 +137,22 @@ def weighted_choice(u: Column, weights: Sequence[tuple[str, float]]) -> Column:
     return last if expr is None else expr.otherwise(last)
 
 
+def weighted_assign(
+    df: DataFrame,
+    key: str,
+    weights: Sequence[tuple[str, float]],
+    seed: int = 42,
+    salt: str = "label",
+    out: str = "label",
+) -> DataFrame:
+    """Give each row a label in proportion to ``weights``, repeatably by its key.
+
+    Equal keys always get the same label, and the draw depends on nothing but the key, the
+    salt and the seed, so the assignment survives repartitioning and recomputation.
+    """
+    return df.withColumn(out, weighted_choice(uniform_draw(F.col(key), salt, seed), weights))
+
+
 def route_payment(orders: DataFrame, seed: int = 42) -> DataFrame:
     """A repeatable payment method by amount band and weights, and the payment status.
 

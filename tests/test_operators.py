@@ -147,3 +147,18 @@ def test_latest_by_key_and_merge_are_idempotent(spark, scratch):
     once = sorted(read_keyed_table(spark, path_once).collect())
     batches = sorted(read_keyed_table(spark, path_batches).collect())
     assert once == batches == latest
+
+
+def test_weighted_assign_matches_python_draws(spark):
+    weights = [("a", 0.5), ("b", 0.3), ("c", 0.2)]
+    keys = [f"k{i}" for i in range(2000)]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = dict(commerce.weighted_assign(df, "k", weights, seed=7, salt="w").collect())
+
+    def label(k):
+        u = int(hashlib.md5(f"7:w:{k}".encode()).hexdigest()[:8], 16) / 2**32
+        return "a" if u < 0.5 else ("b" if u < 0.8 else "c")
+
+    assert got == {k: label(k) for k in keys}
+    share = sum(1 for v in got.values() if v == "a") / len(got)
+    assert 0.45 < share < 0.55
