@@ -105,7 +105,8 @@ def schema_drift_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # DuckDB text of the strict date parse: ISO day, optionally with a valid time of day.
 ISO_DATE_SQL = (
-    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "CASE WHEN starts_with({c}, '0000') THEN NULL "
+    "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
     "THEN try_strptime({c}, '%Y-%m-%d')::DATE "
     "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
     "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')::DATE END"

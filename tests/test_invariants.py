@@ -112,3 +112,44 @@ def test_approximate_distinct_customers_within_tolerance(spark, small_dir):
     for region, row in exact.items():
         assert abs(approx[region]["approx_unique_customers"] - row["n"]) <= max(0.05 * row["n"], 2)
         assert approx[region]["delivered_rows"] == row["rows"]
+
+
+def _py_date(v):
+    import datetime as dt
+    import re
+
+    if v is None:
+        return None
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+        try:
+            return dt.datetime.strptime(v, "%Y-%m-%d").date()
+        except ValueError:
+            return None
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", v):
+        try:
+            return dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S").date()
+        except ValueError:
+            return None
+    return None
+
+
+def test_strict_dates_match_python_on_random_text(spark):
+    from ledgerline.functions.dates import parse_iso_date
+
+    rng = random.Random(9)
+    values = []
+    for _ in range(600):
+        y, m, d = rng.randint(1900, 2100), rng.randint(0, 13), rng.randint(0, 32)
+        text = f"{y:04d}-{m:02d}-{d:02d}"
+        kind = rng.random()
+        if kind < 0.3:
+            text += f" {rng.randint(0, 25):02d}:{rng.randint(0, 61):02d}:{rng.randint(0, 61):02d}"
+        elif kind < 0.4:
+            text = f"{d:02d}/{m:02d}/{y:04d}"
+        elif kind < 0.45:
+            text = " " + text
+        values.append(text)
+    values += [None, "", "2024-02-29", "2023-02-29", "0000-01-01", "N/A"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for v, got in df.select("v", parse_iso_date(F.col("v"))).collect():
+        assert got == _py_date(v), v
