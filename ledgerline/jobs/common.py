@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame
 
 from ledgerline.jobs.model import RetailTables
@@ -28,3 +32,22 @@ def small_result(df: DataFrame, max_rows: int) -> DataFrame:
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows} rows, got more")
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+T = TypeVar("T")
+# Most independent Spark jobs one stage submits at the same time.
+MAX_CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], workers: int = MAX_CONCURRENT_JOBS) -> list[T]:
+    """Run independent actions (writes, small collects) as concurrent Spark jobs.
+
+    Each task runs in its own thread, so the scheduler can overlap jobs that do not fill
+    the cluster on their own. Results keep the order of ``tasks``; the first failure is
+    raised after all tasks finish.
+    """
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]

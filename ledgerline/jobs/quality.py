@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerline import rules
 from ledgerline.jobs.bronze import BRONZE_CTES_SQL
 from ledgerline.jobs.gold import build_revenue_summary
-from ledgerline.jobs.common import small_result
+from ledgerline.jobs.common import run_concurrently, small_result
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators import quality
 from ledgerline.functions.numeric import r2
@@ -104,18 +104,23 @@ def check_report(t: RetailTables) -> DataFrame:
     The report has one row per check, so it is computed once and kept as a small local
     frame for the scores, digests and reports built from it.
     """
-    parts = []
-    for pos, table in enumerate(rules.RETAIL_TABLES, start=1):
+    t.contracts
+
+    def table_part(pos: int, table: str) -> DataFrame:
         try:
             part = flag_table(t, table).results().select(
                 F.lit(table).alias("table_name"),
                 F.lit(pos).alias("table_position"),
                 *quality.RESULT_COLUMNS,
             )
-            parts.append(small_result(part, MAX_REPORT_ROWS))
+            return small_result(part, MAX_REPORT_ROWS)
         except Exception as exc:
             log.warning("%s could not be validated: %s", table, exc)
-            parts.append(error_row(t.spark, table, pos, exc))
+            return error_row(t.spark, table, pos, exc)
+
+    parts = run_concurrently(
+        [lambda p=pos, tb=table: table_part(p, tb) for pos, table in enumerate(rules.RETAIL_TABLES, start=1)]
+    )
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -24,7 +24,7 @@ from ledgerline import rules
 from ledgerline.jobs.bronze import write_bronze
 from ledgerline.jobs.gold import GOLD_TABLES, snapshot_from
 from ledgerline.jobs.model import RetailTables
-from ledgerline.jobs.common import small_result
+from ledgerline.jobs.common import run_concurrently, small_result
 from ledgerline.jobs.quality import MAX_REPORT_ROWS, error_row, loadable_parents, table_scores
 from ledgerline.operators import quality, silver
 from ledgerline.operators.audit import LineageEntry, append_lineage
@@ -67,16 +67,17 @@ def govern(t: RetailTables, run_id: str) -> StageResult:
     """Conform and mask every landing table into bronze; a failing table does not stop the rest."""
     spark = t.spark
     started = time.perf_counter()
-    records = []
-    for table in rules.RETAIL_TABLES:
+    t.contracts
+
+    def govern_table(table: str) -> tuple:
         try:
             r = write_bronze(t, table)
-            records.append(
-                (table, r.rows_in, r.rows_out, list(r.masked_columns), sorted(r.extra_columns),
-                 sorted(r.missing_columns), "success", r.path, json.dumps(r.lost_values))
-            )
+            return (table, r.rows_in, r.rows_out, list(r.masked_columns), sorted(r.extra_columns),
+                    sorted(r.missing_columns), "success", r.path, json.dumps(r.lost_values))
         except Exception as exc:  # a failed table is recorded, not fatal
-            records.append((table, 0, 0, [], [], [], "failed", "", f"{type(exc).__name__}: {exc}"))
+            return (table, 0, 0, [], [], [], "failed", "", f"{type(exc).__name__}: {exc}")
+
+    records = run_concurrently([lambda tb=table: govern_table(tb) for table in rules.RETAIL_TABLES])
     compliant = all(r[6] == "success" for r in records)
     summary = spark.createDataFrame(
         [(*r[:7], compliant) for r in records],
@@ -109,11 +110,12 @@ def build_silver(t: RetailTables, run_id: str) -> StageResult:
         "products_clean": silver.products_clean(z.products),
         "feedback_enriched": silver.feedback_enriched(z.feedback, z.orders),
     }
-    rows = []
-    for name, df in frames.items():
+    def write_silver(name: str, df: DataFrame) -> tuple:
         obs = Observation(f"silver_{name}")
         write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), t.lake.path("silver", name))
-        rows.append((name, int(obs.get["rows"]), len(df.columns)))
+        return (name, int(obs.get["rows"]), len(df.columns))
+
+    rows = run_concurrently([lambda n=name, d=frame: write_silver(n, d) for name, frame in frames.items()])
     summary = spark.createDataFrame(rows, "table_name string, row_count long, column_count int")
     entry = LineageEntry(
         "silver_build", run_id,
@@ -248,13 +250,14 @@ def build_gold(t: RetailTables, run_id: str) -> StageResult:
     spark = t.spark
     started = time.perf_counter()
     z = ZoneTables(spark, t.landing_dir, t.fmt, t.as_of, t.lake)
-    rows = []
-    written = {}
-    for name, builder in GOLD_TABLES.items():
+    def write_gold(name: str) -> tuple:
         obs = Observation(f"gold_{name}")
-        path = write_table(builder(z).observe(obs, F.count(F.lit(1)).alias("rows")), t.lake.path("gold", name))
-        rows.append((name, int(obs.get["rows"])))
-        written[name] = read_table(spark, path)
+        path = write_table(GOLD_TABLES[name](z).observe(obs, F.count(F.lit(1)).alias("rows")), t.lake.path("gold", name))
+        return (name, int(obs.get["rows"]), path)
+
+    done = run_concurrently([lambda n=name: write_gold(n) for name in GOLD_TABLES])
+    rows = [(name, n) for name, n, _ in done]
+    written = {name: read_table(spark, path) for name, _, path in done}
     snap = snapshot_from(z, written)
     snap_path = write_table(snap, t.lake.path("gold", "metrics_snapshot"))
     write_json_report(read_table(spark, snap_path), t.lake.path("reports", "metrics_snapshot"))

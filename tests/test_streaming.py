@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from ledgerline.contracts import ColumnContract, TableContract
 from ledgerline.streaming import orders as streaming
