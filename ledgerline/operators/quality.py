@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.contracts import TableContract
 from ledgerline.functions.numeric import exact_mean, r2, r4
 from ledgerline.rules import RangeRule, TableRules
+from ledgerline.session import checkpoint_dir
 
 RESULT_COLUMNS = ["position", "check", "passed", "rows_failed", "total_rows", "fail_rate"]
 
@@ -118,13 +119,16 @@ MAX_BROADCAST_KEYS = 1_000_000
 def _attach_key_flags(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Left-join a set of flagged keys (one row per key) to the rows of ``df``.
 
-    The set is usually tiny (a few repeated or orphan ids), so it is broadcast after a
-    bounded count proves its size; the rows then never leave their partitions. Should
-    the set exceed :data:`MAX_BROADCAST_KEYS`, the join falls back to a shuffle join,
-    where adaptive execution splits skewed keys.
+    The set is computed once and checkpointed to the session's shared checkpoint folder,
+    which fixes it and cuts its lineage. It is usually tiny (a few repeated or orphan
+    ids), so it is broadcast after a bounded count proves its size; the rows then never
+    leave their partitions. Should the set exceed :data:`MAX_BROADCAST_KEYS`, the join
+    falls back to a shuffle join, where adaptive execution splits skewed keys.
     """
-    n = keys.limit(MAX_BROADCAST_KEYS + 1).count()
-    right = F.broadcast(keys) if n <= MAX_BROADCAST_KEYS else keys
+    checkpoint_dir(df.sparkSession)
+    stored = keys.checkpoint(eager=True)
+    n = stored.limit(MAX_BROADCAST_KEYS + 1).count()
+    right = F.broadcast(stored) if n <= MAX_BROADCAST_KEYS else stored
     return df.join(right, key, "left")
 
 
