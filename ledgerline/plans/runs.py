@@ -25,7 +25,7 @@ EXPECTED_LANDING = [
 ]
 
 
-def _run_stage(t: RetailTables, run_id: str, stage) -> stages.StageResult:
+def run_stage(t: RetailTables, run_id: str, stage) -> stages.StageResult:
     """Run one stage and log it; a failing stage is logged as failed before re-raising."""
     started = time.perf_counter()
     try:
@@ -44,40 +44,40 @@ def _run_stage(t: RetailTables, run_id: str, stage) -> stages.StageResult:
 def govern_all_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Conform and mask the four landing tables into bronze with a compliance row each."""
     t = RetailTables(spark, landing_dir)
-    return _run_stage(t, stages.new_run_id(), stages.govern).summary
+    return run_stage(t, stages.new_run_id(), stages.govern).summary
 
 
 def silver_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze, then build and write the four silver tables from it; row counts."""
     t = RetailTables(spark, landing_dir)
     run_id = stages.new_run_id()
-    _run_stage(t, run_id, stages.govern)
-    return _run_stage(t, run_id, stages.build_silver).summary
+    run_stage(t, run_id, stages.govern)
+    return run_stage(t, run_id, stages.build_silver).summary
 
 
 def quality_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze, then validate, score and quarantine each table; one row per table."""
     t = RetailTables(spark, landing_dir)
     run_id = stages.new_run_id()
-    _run_stage(t, run_id, stages.govern)
-    return _run_stage(t, run_id, stages.validate).summary
+    run_stage(t, run_id, stages.govern)
+    return run_stage(t, run_id, stages.validate).summary
 
 
 def catalog_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze, then create and fully reload the catalog tables, parents first."""
     t = RetailTables(spark, landing_dir)
     run_id = stages.new_run_id()
-    _run_stage(t, run_id, stages.govern)
-    return _run_stage(t, run_id, stages.load_catalog).summary
+    run_stage(t, run_id, stages.govern)
+    return run_stage(t, run_id, stages.load_catalog).summary
 
 
 def gold_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze and silver, then build the nine gold tables from silver; row counts."""
     t = RetailTables(spark, landing_dir)
     run_id = stages.new_run_id()
-    _run_stage(t, run_id, stages.govern)
-    _run_stage(t, run_id, stages.build_silver)
-    return _run_stage(t, run_id, stages.build_gold).summary
+    run_stage(t, run_id, stages.govern)
+    run_stage(t, run_id, stages.build_silver)
+    return run_stage(t, run_id, stages.build_gold).summary
 
 
 def run_landing_to_gold(t: RetailTables) -> tuple[str, DataFrame]:
@@ -85,7 +85,7 @@ def run_landing_to_gold(t: RetailTables) -> tuple[str, DataFrame]:
     run_id = stages.new_run_id()
     results = []
     for stage in (stages.govern, stages.build_silver, stages.validate, stages.load_catalog, stages.build_gold):
-        results.append(_run_stage(t, run_id, stage).lineage)
+        results.append(run_stage(t, run_id, stage).lineage)
     summary = t.spark.createDataFrame(
         [(e.agent, e.status, e.rows_in, e.rows_out, round(e.elapsed_s, 3)) for e in results],
         "stage string, status string, rows_in long, rows_out long, elapsed_s double",
