@@ -71,18 +71,16 @@ def dense_rank_desc(df: DataFrame, measure: str, out: str = "rank") -> DataFrame
 
 
 def share_of_total(df: DataFrame, measure: str, out: str, total_scale: int = 2) -> DataFrame:
-    """``R2(measure / sum(measure) x 100)`` with the total from a one-row aggregate.
+    """``R2(measure / sum(measure) x 100)`` over the rows of an already grouped table.
 
-    The total is exact (added as fixed-point decimals) and joined as a broadcast one-row
-    frame, never through an unpartitioned window.
+    Meant for KPI tables with one row per value of a categorical column (category,
+    region, segment, payment method, review score): the total is an exact fixed-point
+    sum over those few rows, taken with a window so that the grouped table is computed
+    once; only the grouped rows, never the facts behind them, meet in one task.
     """
-    total = df.agg(
+    total = (
         F.sum(F.col(measure).try_cast(f"decimal({20 + total_scale},{total_scale})"))
+        .over(Window.partitionBy())
         .cast("double")
-        .alias("__total")
-    )
-    return (
-        df.crossJoin(F.broadcast(total))
-        .withColumn(out, pct_of(F.col(measure), F.col("__total")))
-        .drop("__total")
     )
+    return df.withColumn(out, pct_of(F.col(measure), total))

@@ -90,11 +90,17 @@ def customers_schema() -> str:
 
 
 def _single_partition_children(text: str) -> list[str]:
+    """For each single-partition exchange, the first operator below it that aggregates,
+    limits, joins, shuffles or scans (projections and filters are looked through)."""
     lines = text.splitlines()
     out = []
     for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line and i + 1 < len(lines):
-            out.append(lines[i + 1])
+        if "Exchange SinglePartition" not in line:
+            continue
+        for below in lines[i + 1:]:
+            if any(k in below for k in ("HashAggregate", "TakeOrdered", "Limit", "Join", "Exchange", "Scan")):
+                out.append(below)
+                break
     return out
 
 
