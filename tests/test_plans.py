@@ -35,7 +35,9 @@ def test_rerun_gives_the_same_gold_tables(spark, small_dir):
     assert first == second
     lineage = read_table(spark, t.lake.path("audit", "lineage"))
     assert lineage.select("run_id").distinct().count() >= 2
-    assert lineage.where(F.col("agent") == "governance").select("rows_in").first()[0] > 0
+    landed = sum(t.raw(name).count() for name in rules.RETAIL_TABLES)
+    governed = lineage.where(F.col("agent") == "governance").select("rows_in", "rows_out").collect()
+    assert all(r["rows_in"] == landed and r["rows_out"] == landed for r in governed)
 
 
 def test_rejected_reload_keeps_previous_rows(spark, small_dir, scratch):
