@@ -43,3 +43,17 @@ def test_file_audit_reports_missing_entries(spark, small_dir):
     rows = {r["file_name"]: r for r in landing_file_audit(spark, small_dir, ["orders_data", "nothing_here"]).collect()}
     assert rows["orders_data"]["present"] and rows["orders_data"]["size_bytes"] > 0
     assert not rows["nothing_here"]["present"] and rows["nothing_here"]["size_bytes"] == 0
+
+
+def test_file_audit_counts_folders_as_one_entry(spark, scratch):
+    folder = os.path.join(scratch, "audit-" + uuid.uuid4().hex[:8])
+    spark.range(100).repartition(3).write.parquet(os.path.join(folder, "orders_data.parquet"))
+    with open(os.path.join(folder, "products_data.csv"), "w", encoding="utf-8") as f:
+        f.write("product_id\nPRD-001\n")
+    rows = {
+        r["file_name"]: r
+        for r in landing_file_audit(spark, folder, ["orders_data", "products_data", "customers_data"]).collect()
+    }
+    assert rows["orders_data"]["present"] and rows["orders_data"]["file_count"] == 3
+    assert rows["products_data"]["present"] and rows["products_data"]["size_bytes"] == len("product_id\nPRD-001\n")
+    assert not rows["customers_data"]["present"]
