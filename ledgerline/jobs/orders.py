@@ -80,16 +80,24 @@ def identifier_pattern_checks(spark: SparkSession, landing_dir: str) -> DataFram
     )
 
 
-def current_orders(t: RetailTables) -> DataFrame:
-    """Bronze orders with their arrival time, one latest row per order id."""
+def current_orders(t: RetailTables, columns: list[str] | None = None) -> DataFrame:
+    """Bronze orders with their arrival time, one latest row per order id.
+
+    ``columns`` narrows the rows to the attributes a caller needs before the per-key
+    reduction, so only those travel through the shuffle.
+    """
     landed = conform_with_passthrough(t.raw(rules.ORDERS), t.contracts[rules.ORDERS], ["ingested_at"])
+    if columns is not None:
+        landed = landed.select("order_id", *[c for c in columns if c != "order_id"], "ingested_at")
     return latest_by_key(landed, "order_id", "ingested_at")
 
 
 def feedback_cross_table_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Feedback on orders not currently delivered, and reviews dated before delivery."""
     t = RetailTables(spark, landing_dir)
-    return integrity.feedback_cross_checks(t.feedback, current_orders(t))
+    return integrity.feedback_cross_checks(
+        t.feedback, current_orders(t, ["order_status", "delivery_date"])
+    )
 
 
 def discount_band_check(spark: SparkSession, landing_dir: str) -> DataFrame:
