@@ -58,13 +58,17 @@ def sequence_by(
 def dense_rank_desc(df: DataFrame, measure: str, out: str = "rank") -> DataFrame:
     """Dense rank of ``measure``, highest first; equal values share a rank; NULL gets NULL.
 
-    Distinct values are numbered with :func:`sequence_by` and joined back, so no step
-    needs all rows in one task.
+    ``df`` is an aggregated table (such as one row per product). It is checkpointed once,
+    so the aggregation behind it is not run again for the join; its distinct values are
+    numbered with :func:`sequence_by` and joined back, so no step needs all rows in one
+    task.
     """
-    values = df.select(F.col(measure).alias("__value")).where(F.col("__value").isNotNull()).distinct()
+    checkpoint_dir(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    values = base.select(F.col(measure).alias("__value")).where(F.col("__value").isNotNull()).distinct()
     ranks = sequence_by(values, [F.col("__value").desc()], out="__rank")
     return (
-        df.join(ranks, df[measure] == ranks["__value"], "left")
+        base.join(ranks, base[measure] == ranks["__value"], "left")
         .withColumn(out, F.col("__rank").cast("int"))
         .drop("__value", "__rank")
     )
