@@ -27,13 +27,14 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost: np.ndarray) -> n
     flow = np.zeros(cost.shape, np.int64)
     cost = cost.astype(np.float64)
     while left.any():
-        source = np.where(left > 0, 0.0, np.inf)
-        entered = np.full(len(left), -1)  # sink from which a path comes back to a source
+        source, sink = np.where(left > 0, 0.0, np.inf), np.full(len(room), np.inf)
+        sender, entered = np.full(len(room), -1), np.full(len(left), -1)  # where the paths come from
         while True:
             reach = source[:, None] + cost
-            sink, sender = reach.min(axis=0), reach.argmin(axis=0)
+            nearer = reach.min(axis=0) < sink
+            sink[nearer], sender[nearer] = reach.min(axis=0)[nearer], reach.argmin(axis=0)[nearer]
             back = np.where(flow > 0, sink[None, :] - cost, np.inf)
-            better = back.min(axis=1) < source - 1e-9
+            better = back.min(axis=1) < source
             if not better.any():
                 break
             source[better], entered[better] = back.min(axis=1)[better], back.argmin(axis=1)[better]

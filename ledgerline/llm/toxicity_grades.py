@@ -45,6 +45,7 @@ class Features(dict):
 class Model:
     weights: np.ndarray
     thresholds: np.ndarray
+    cut: float = 0.5  # a text is toxic if grades above 0 have this probability together
 
     def chances(self, sums: np.ndarray) -> np.ndarray:
         """Probability of each grade (columns) for rows with these weighted sums."""
@@ -52,8 +53,22 @@ class Model:
         return np.diff(np.concatenate([np.zeros((len(sums), 1)), upto, np.ones((len(sums), 1))], axis=1), axis=1)
 
 
-def fit_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 150, rate: float = 0.3, decay: float = 1e-4) -> Model:
-    """Fit shared weights and ordered thresholds by gradient ascent with per-weight step sizes."""
+def telling(rows: list[np.ndarray], grades: np.ndarray, least: float = 4.0) -> np.ndarray:
+    """Which features are more or less common above grade 0 than chance explains, by ``least`` deviations."""
+    counts = [np.bincount(np.concatenate([np.empty(0, np.int64), *(r for r, g in zip(rows, grades > 0, strict=True) if g == side)]), minlength=BUCKETS) for side in (True, False)]
+    sizes = [max(1, int((grades > 0).sum())), max(1, int((grades == 0).sum()))]
+    share = (counts[0] + counts[1] + 1) / (sum(sizes) + 2)
+    spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / sizes[0] + 1 / sizes[1]))
+    return np.abs(counts[0] / sizes[0] - counts[1] / sizes[1]) > least * spread
+
+
+def fit_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 300, rate: float = 0.3, decay: float = 1e-5) -> Model:
+    """Fit shared weights and ordered thresholds by gradient ascent with per-weight step sizes.
+
+    Only telling features take part; the many rare ones would let the model learn rows by heart.
+    """
+    chosen = telling(rows, grades)
+    rows = [r[chosen[r]] for r in rows]
     place = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     bucket = np.concatenate(rows) if rows else np.empty(0, np.int64)
     top = int(grades.max()) if len(grades) else 0
@@ -75,6 +90,12 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 150, ra
         cuts = np.array([(rise[grades == k].sum() - fall[grades == k + 1].sum()) / len(rows) for k in range(top)])
         seen_cuts += cuts**2
         model.thresholds = np.maximum.accumulate(model.thresholds + rate * cuts / np.sqrt(seen_cuts))
+    if top:
+        toxic = 1 - model.chances(np.bincount(place, model.weights[bucket], len(rows)))[:, 0]
+        # A wrong alarm weighs as much as ten misses; of equally good cuts, the highest.
+        options = np.linspace(0.5, 0.02, 49)
+        cost = [(toxic[grades > 0] < cut).mean() + 10 * (toxic[grades == 0] >= cut).mean() for cut in options]
+        model.cut = float(options[int(np.nanargmin(cost))]) if not np.isnan(cost).all() else 0.5
     return model
 
 
@@ -115,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
 def with_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with a column ``toxicity``: ``severity`` (expected grade), ``grade`` (likeliest) and ``toxic``.
 
-    ``toxic`` is true if a grade above 0 is likelier than 0. Null and empty texts, which have no
+    ``toxic`` is true if grades above 0 together reach the probability that the fit chose as cut. Null and empty texts, which have no
     features, get severity 0. Each row is judged by itself. Other columns pass through; an input
     column named ``toxicity`` is replaced.
     """
@@ -130,7 +151,7 @@ def with_toxicity(docs: DataFrame, model: Model) -> DataFrame:
         chances[[not len(r) for r in rows]] = np.eye(1, chances.shape[1])
         expected = chances @ np.arange(chances.shape[1])
         return pa.StructArray.from_arrays(
-            [pa.array(expected), pa.array(chances.argmax(axis=1).astype(np.int32)), pa.array(chances[:, 0] < 0.5)], ["severity", "grade", "toxic"]
+            [pa.array(expected), pa.array(chances.argmax(axis=1).astype(np.int32)), pa.array(1 - chances[:, 0] >= shared.value.cut)], ["severity", "grade", "toxic"]
         )
 
     return docs.drop("toxicity").withColumn("toxicity", per_text(judge))
