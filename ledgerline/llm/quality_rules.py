@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import boosted_trees
 from ledgerline.llm.tables import labelled_sample, per_text
-from ledgerline.llm.text import WordCodes, run_hashes
+from ledgerline.llm.text import run_hashes, word_codes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # Shares that the trees see, and whether more of it may only lower the verdict (-1).
@@ -32,14 +32,14 @@ _CAPITALS, _DIGITS = bytes(range(65, 91)), b"0123456789"
 _LETTERS = bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(0x80, 0x100))
 
 
-def statistics(text: bytes, codes: WordCodes) -> tuple[list[int], list[float]]:
+def statistics(text: bytes) -> tuple[list[int], list[float]]:
     """The counts of ``COUNTS`` and the shares of ``FEATURES`` for one text."""
     words = text.split()
     if not words:
         return [0, 0, _count(text, _SYMBOLS), 0, 0], [0.0] * len(FEATURES)
     chars = len(text.translate(None, _SPACE_OR_INNER))
     lines = [line for line in text.split(b"\n") if line.strip()]
-    coded = codes.of(words)
+    coded = word_codes(words)
     windows = run_hashes(coded, 3)
     repeated = np.zeros(len(words), bool)
     if len(windows):
@@ -80,8 +80,8 @@ class Filter:
     least: float
 
 
-def _measure(texts: pa.Array, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    rows = [statistics(text.as_py() or b"", codes) for text in texts]
+def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    rows = [statistics(text.as_py() or b"") for text in texts]
     counts = np.array([r[0] for r in rows], np.int64).reshape(-1, len(COUNTS))
     return counts, np.array([r[1] for r in rows], np.float64).reshape(-1, len(FEATURES))
 
@@ -92,12 +92,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000, keep_good: flo
     The threshold lets at least ``keep_good`` of the sample's good documents pass. Documents that the
     fixed rules reject don't take part. With labels of one kind only, there is nothing to learn.
     """
-    known: list[WordCodes] = []
-
     @F.arrow_udf("failed boolean, shares array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        known[:] = known or [WordCodes()]
-        counts, shares = _measure(texts, known[0])
+        counts, shares = _measure(texts)
         return pa.StructArray.from_arrays([pa.array(base_failed(counts)), pa.array(shares.tolist(), pa.list_(pa.float64()))], ["failed", "shares"])
 
     rows = labelled_sample(docs, labels, "quality", sample).select("quality", per_text(measure).alias("m")).where("NOT m.failed").select("quality", "m.shares").collect()
@@ -117,12 +114,9 @@ def with_quality(docs: DataFrame, rules: Filter) -> DataFrame:
     through; an input column named ``quality`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rules)
-    known: list[WordCodes] = []
-
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS) + ", base_failed boolean, kept boolean, score double")
     def judge(texts: pa.Array) -> pa.Array:
-        known[:] = known or [WordCodes()]
-        counts, shares = _measure(texts, known[0])
+        counts, shares = _measure(texts)
         failed, trees = base_failed(counts), shared.value.trees
         score = trees.score(shares) if trees else np.zeros(len(counts))
         columns = [*counts.T, failed, ~failed & (score >= shared.value.least), score]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import written
-from ledgerline.llm.text import WordCodes, joined_hash, run_hashes
+from ledgerline.llm.text import joined_hash, run_hashes, word_codes
 
 SIZE = 20
 # Stands for a null doc_id, which so counts as the smallest.
@@ -59,11 +59,10 @@ def paths_of(codes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
 
 def _paths(docs: DataFrame, size: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(), []
             for k, text in enumerate(batch.column("text")):
-                anchors, paths, starts, lengths = paths_of(codes.of((text.as_py() or b"").split()), size)
+                anchors, paths, starts, lengths = paths_of(word_codes((text.as_py() or b"").split()), size)
                 if len(starts):
                     found.append((anchors.view(np.int64), paths.view(np.int64), np.full(len(starts), ids[k]), starts.astype(np.int32), lengths.astype(np.int32)))
             if found:
@@ -131,10 +130,9 @@ def _windows(docs: DataFrame, opened: DataFrame, size: int) -> DataFrame:
     """The single windows of open paths, each as a path of length 1."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
         for batch in batches:
             for doc_id, text, stretches in zip(*(batch.column(n) for n in ("doc_id", "text", "stretches")), strict=True):
-                windows = run_hashes(codes.of((text.as_py() or b"").split()), size)
+                windows = run_hashes(word_codes((text.as_py() or b"").split()), size)
                 starts, lengths = _confirmed(windows, stretches.as_py())
                 if len(starts):
                     at = np.concatenate([np.arange(a, a + n) for a, n in zip(starts, lengths, strict=True)])
@@ -167,12 +165,12 @@ def repeated_stretches(docs: DataFrame, size: int = SIZE) -> DataFrame:
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def cut(text: bytes, stretches: list[dict], size: int, codes: WordCodes) -> tuple[bytes, int]:
+def cut(text: bytes, stretches: list[dict], size: int) -> tuple[bytes, int]:
     """The text without the words that the stretches cover, and how many those are.
 
     What stays keeps its white space; a line break stands where words were taken out.
     """
-    windows = run_hashes(codes.of(text.split()), size)
+    windows = run_hashes(word_codes(text.split()), size)
     starts, lengths = _confirmed(windows, stretches)
     if not len(starts):
         return text, 0
@@ -194,16 +192,12 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     remove each other. A null ``doc_id`` counts as the smallest. Other columns pass through; input
     columns named like the two counts are replaced.
     """
-    known: list[WordCodes] = []
-
     @F.arrow_udf("text string, n_words long, n_removed long")
     def shorten(texts: pa.Array, stretches: pa.Array) -> pa.Array:
-        if not known:
-            known.append(WordCodes())
         rows = []
         for text, found in zip(texts, stretches, strict=True):
             text = text.as_py()
-            kept, removed = cut(text, found.as_py(), size, known[0]) if text and found.is_valid else (text, 0)
+            kept, removed = cut(text, found.as_py(), size) if text and found.is_valid else (text, 0)
             rows.append((kept, len((text or b"").split()), removed))
         kept, words, removed = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.StructArray.from_arrays(

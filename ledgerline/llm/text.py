@@ -15,19 +15,9 @@ _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
 
 
-class WordCodes(dict):
-    """A 64-bit code per word, remembered from text to text up to a bounded number of words."""
-
-    LIMIT = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = xxhash.xxh64_intdigest(word)
-        return code
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > self.LIMIT:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit code for each word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def joined_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
