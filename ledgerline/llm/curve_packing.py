@@ -8,6 +8,7 @@ the last sequence needs padding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,34 +18,51 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm.tables import per_text, written
+from ledgerline.llm.text import LOWER_ASCII
 
 LENGTH = 4096
 END_ID = 2
+PORTION = 4_000_000  # bytes of text tokenised at once
 _BUCKETS, _DIMENSIONS, _BITS = 256, 3, 5
 
 
 class TokenIds(dict):
     """Token ids of words, remembered for a bounded number of words.
 
-    White space always ends a token here, so a text's ids are those of its words in a row.
+    White space always ends a token here, so a text's ids are those of its words in a row. Words are
+    looked up without ASCII capitals if the tokenizer drops them anyway.
     """
 
-    LIMIT = 300_000
+    LIMIT = 500_000
 
-    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+    def __init__(self, model: str, kind: np.dtype):
         super().__init__()
-        self.tokenizer, self.kind = tokenizer, kind
-
-    def of(self, words: list[bytes]) -> bytes:
-        missing = {word for word in words if word not in self}
-        if missing:
-            if len(self) > self.LIMIT:
-                self.clear()
-                missing = set(words)
-            texts = [word.decode() for word in missing]
-            for word, encoded in zip(missing, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                self[word] = np.array(encoded.ids, self.kind).tobytes()
-        return b"".join(map(self.__getitem__, words))
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.tokenizer, self.kind = Tokenizer.from_str(model), kind
+        normalizer = self.tokenizer.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+
+    def of(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text. New words of all of them are tokenised together."""
+        rows = [(text.translate(LOWER_ASCII) if self.folds else text).split() for text in texts]
+        if len(self) > self.LIMIT:
+            self.clear()
+        new = list(set().union(*rows) - self.keys())
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        self.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, encoded, strict=True))
+        return [b"".join(map(self.__getitem__, row)) for row in rows]
+
+
+def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts, null as empty, in lists of a few megabytes."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text.as_py() or b"")
+        size += len(portion[-1])
+        if size > PORTION:
+            yield portion
+            portion, size = [], 0
+    yield portion
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -87,10 +105,9 @@ def tokenised(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     @F.arrow_udf("ids binary, n long, place array<double>")
     def encode(texts: pa.Array) -> pa.Array:
         if not known:
-            known.append(TokenIds(Tokenizer.from_str(model.value), kind))
-        rows = []
-        for text in texts:
-            ids = known[0].of((text.as_py() or b"").split()) + np.array([END_ID], kind).tobytes()
+            known.append(TokenIds(model.value, kind))
+        rows, end = [], np.array([END_ID], kind).tobytes()
+        for ids in (ids + end for portion in _portions(texts) for ids in known[0].of(portion)):
             numbers = np.frombuffer(ids, kind)
             vector = np.sqrt(np.bincount(numbers % _BUCKETS, minlength=_BUCKETS))
             rows.append((ids, len(numbers), vector / np.linalg.norm(vector) @ project))
