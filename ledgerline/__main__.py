@@ -3,7 +3,7 @@
     python -m ledgerline /data/landing [--as-of 2026-05-31] [--format parquet|csv]
 
 or, on a cluster, ``spark-submit`` this file with the same arguments. Lake outputs go to
-``spark.ledgerline.lake.root`` (or the warehouse folder); the per-stage summary is printed.
+``spark.ledgerline.lake.root``, or beside the checkpoints; the per-stage summary is printed.
 """
 
 from __future__ import annotations

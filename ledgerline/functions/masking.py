@@ -72,8 +72,10 @@ MASKERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def masker_for(pii_type: str | None) -> Callable[[Column], Column]:
+def masker_for(pii_type: str | None, email_salt: str = "") -> Callable[[Column], Column]:
     """Look up the masker for a tag; an unknown tag is an error, never a silent pass."""
     if pii_type not in MASKERS:
         raise ValueError(f"no masker for personal-data type {pii_type!r}")
+    if pii_type == "email":
+        return lambda email: mask_email(email, email_salt)
     return MASKERS[pii_type]

@@ -47,15 +47,16 @@ def write_bronze(t: RetailTables, table: str) -> BronzeResult:
         log.warning("%s: %s", table, warning)
     source_types = {f.name: f.dataType for f in landing.schema.fields}
     lost_exprs = []
-    for c in contract.columns:
+    for c in contract:
         if c.name in source_types:
             src = F.col(f"`{c.name}`")
-            out = coerce(src, source_types[c.name], c)
+            out = coerce(src, source_types[c.name], c.dataType)
             lost_exprs.append(F.count_if(src.isNotNull() & out.isNull()).alias(f"lost::{c.name}"))
     obs = Observation(f"bronze_{table}")
     observed = landing.observe(obs, F.count(F.lit(1)).alias("rows"), *lost_exprs)
-    conformed = conform_columns(observed, contract)[0]
-    path = write_table(conformed, t.lake.path("bronze", table))
+    conformed = conform_columns(observed, contract, email_salt=t.email_salt)[0]
+    written = Observation(f"bronze_{table}_written")
+    path = write_table(conformed.observe(written, F.count(F.lit(1)).alias("rows")), t.lake.path("bronze", table))
     metrics = obs.get
     rows = int(metrics.get("rows", 0))
     lost = {k.split("::", 1)[1]: int(v) for k, v in metrics.items() if k.startswith("lost::")}
@@ -63,7 +64,7 @@ def write_bronze(t: RetailTables, table: str) -> BronzeResult:
         if n:
             log.warning("%s: %d values of %s could not be coerced and became NULL", table, n, column)
     return BronzeResult(
-        table, rows, rows, lost, report.masked_columns, report.extra_columns, report.missing_columns, path
+        table, rows, int(written.get.get("rows", 0)), lost, report.masked_columns, report.extra_columns, report.missing_columns, path
     )
 
 
@@ -96,7 +97,7 @@ def bronze_feedback(spark: SparkSession, landing_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landing table and column: missing, extra or present, and values lost to coercion."""
     t = RetailTables(spark, landing_dir)
-    parts = [schema_drift(t.raw(name), t.contracts[name]) for name in rules.RETAIL_TABLES]
+    parts = [schema_drift(t.raw(name), name, t.contracts[name]) for name in rules.RETAIL_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

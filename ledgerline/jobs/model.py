@@ -8,14 +8,15 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerline import rules
-from ledgerline.contracts import TableContract, load_contracts
+from ledgerline.contracts import load_contracts
 from ledgerline.operators import silver
 from ledgerline.operators.conform import ConformReport, conform_columns
 from ledgerline.session import lake_root
 from ledgerline.sources.landing import read_landing
-from ledgerline.sources.zones import Lake
+from ledgerline.sources.zones import Lake, new_run
 
 # Business date on which membership activity of customers is judged, unless given: the
 # day after the last order date of the landing snapshot.
@@ -26,10 +27,6 @@ AS_OF_CONF = "spark.ledgerline.as_of"
 CONTRACT_TABLE = "column_contracts"
 
 
-# Contracts already read, per landing folder and format: a few dozen configuration rows.
-_CONTRACT_CACHE: dict[tuple[str, str], dict[str, TableContract]] = {}
-
-
 def landing_slug(landing_dir: str) -> str:
     """A stable folder name for the lake built from one landing folder.
 
@@ -55,27 +52,26 @@ class RetailTables:
         fmt: str = "parquet",
         as_of: dt.date | None = None,
         lake: Lake | None = None,
+        email_salt: str = "",
     ) -> None:
         self.spark = spark
         self.landing_dir = landing_dir.rstrip("/")
         self.fmt = fmt
         conf_as_of = spark.conf.get(AS_OF_CONF, None)
         self.as_of = as_of or (dt.date.fromisoformat(conf_as_of) if conf_as_of else DEFAULT_AS_OF)
-        self.lake = lake or Lake(f"{lake_root(spark)}/{landing_slug(self.landing_dir)}")
+        self.email_salt = email_salt
+        self.lake = lake or new_run(f"{lake_root(spark)}/{landing_slug(self.landing_dir)}")
 
     @cached_property
-    def contracts(self) -> dict[str, TableContract]:
-        key = (self.landing_dir, self.fmt)
-        if key not in _CONTRACT_CACHE:
-            _CONTRACT_CACHE[key] = load_contracts(self.raw(CONTRACT_TABLE))
-        return _CONTRACT_CACHE[key]
+    def contracts(self) -> dict[str, StructType]:
+        return load_contracts(self.raw(CONTRACT_TABLE))
 
     def raw(self, table: str) -> DataFrame:
         """A landing or reference table as it arrived."""
         return read_landing(self.spark, self.landing_dir, table, self.fmt)
 
     def conformed(self, table: str) -> tuple[DataFrame, ConformReport]:
-        return conform_columns(self.raw(table), self.contracts[table])
+        return conform_columns(self.raw(table), self.contracts[table], email_salt=self.email_salt)
 
     def bronze(self, table: str) -> DataFrame:
         return self.conformed(table)[0]
@@ -118,7 +114,7 @@ class PersistedSilver(RetailTables):
     """
 
     def __init__(self, base: RetailTables) -> None:
-        super().__init__(base.spark, base.landing_dir, base.fmt, base.as_of, base.lake)
+        super().__init__(base.spark, base.landing_dir, base.fmt, base.as_of, base.lake, base.email_salt)
         self._oe = super().orders_enriched().persist(StorageLevel.MEMORY_AND_DISK)
         self._fe = super().feedback_enriched().persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -10,7 +10,7 @@ from ledgerline.jobs.bronze import BRONZE_CTES_SQL, BRONZE_ORDERS_WITH_ARRIVAL_S
 from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.silver import R2_SQL, SILVER_CTES_SQL
 from ledgerline.operators import commerce, integrity
-from ledgerline.operators.upsert import latest_by_key, merge_latest, read_keyed_table
+from ledgerline.operators.upsert import append_batch, latest_by_key, read_latest
 from ledgerline.operators.conform import conform_with_passthrough
 
 # Seed of the repeatable draws.
@@ -113,15 +113,14 @@ def membership_term_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge landed orders into a table holding one current row per order id.
 
-    The landing table is merged into a keyed bronze table (created on first use); the
-    merge only rewrites the hash buckets it touches and is idempotent, so rerunning it
-    leaves the table unchanged.
+    The landed rows are appended to a keyed bronze table, and the latest version of each order is
+    taken on reading, so appending rows again leaves the result unchanged.
     """
     t = RetailTables(spark, landing_dir)
     landed = conform_with_passthrough(t.raw(rules.ORDERS), t.contracts[rules.ORDERS], ["ingested_at"])
     path = t.lake.path("bronze", "orders_current")
-    merge_latest(spark, landed, path, "order_id", "ingested_at")
-    return read_keyed_table(spark, path)
+    append_batch(landed, path)
+    return read_latest(spark, path, "order_id", "ingested_at")
 
 
 # DuckDB text of U(key, salt) with seed 42: first 8 hex digits of MD5 over 2^32.

@@ -17,7 +17,7 @@ from ledgerline.jobs.common import run_concurrently, small_result
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators import quality
 from ledgerline.functions.numeric import r2
-from ledgerline.sources.zones import write_quarantine_csv
+from ledgerline.sources.zones import read_table, write_quarantine_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -94,10 +94,6 @@ def feedback_quality_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _checks(spark, landing_dir, rules.FEEDBACK)
 
 
-# Upper bound on the rows of a check report: one per check of each table.
-MAX_REPORT_ROWS = 1000
-
-
 def check_report(t: RetailTables) -> DataFrame:
     """All default check results of the four tables, with table name and position.
 
@@ -108,12 +104,13 @@ def check_report(t: RetailTables) -> DataFrame:
 
     def table_part(pos: int, table: str) -> DataFrame:
         try:
-            part = flag_table(t, table).results().select(
+            flagged = flag_table(t, table)
+            part = flagged.results().select(
                 F.lit(table).alias("table_name"),
                 F.lit(pos).alias("table_position"),
                 *quality.RESULT_COLUMNS,
             )
-            return small_result(part, MAX_REPORT_ROWS)
+            return small_result(part, len(flagged.specs))
         except Exception as exc:
             log.warning("%s could not be validated: %s", table, exc)
             return error_row(t.spark, table, pos, exc)
@@ -214,9 +211,9 @@ def risk_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Write the table's quarantined rows as CSV (replacing old files) and return them."""
+    """Write the table's quarantined rows once, copy them to CSV and return them."""
     t = RetailTables(spark, landing_dir)
-    rows = flag_table(t, table).quarantine()
+    rows = read_table(spark, write_table(flag_table(t, table).quarantine(), t.lake.path("quarantine", f"{table}_rows")))
     write_quarantine_csv(rows, t.lake.path("quarantine", table))
     return rows
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,18 @@ class LineageEntry:
 
 
 def append_lineage(spark: SparkSession, path: str, entries: list[LineageEntry]) -> None:
-    """Append stage entries to the lineage table; earlier entries are never rewritten."""
+    """Append stage entries to the lineage log; earlier entries are never rewritten.
+
+    Each call writes a folder of its own, so runs can append at the same time.
+    """
     if not entries:
         return
     rows = spark.createDataFrame([e.as_row() for e in entries], LINEAGE_SCHEMA)
-    rows.coalesce(1).write.mode("append").parquet(path)
+    rows.coalesce(1).write.parquet(f"{path}/{uuid4().hex}")
+
+
+def read_lineage(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LINEAGE_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
 def run_summary(steps: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.contracts import ColumnContract, TableContract
 from ledgerline.functions.dates import to_contract_date
 from ledgerline.functions.masking import masker_for
 
@@ -27,7 +26,6 @@ _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 @dataclass(frozen=True)
 class ConformReport:
-    table: str
     missing_columns: tuple[str, ...]
     extra_columns: tuple[str, ...]
     masked_columns: tuple[str, ...]
@@ -45,12 +43,11 @@ def _whole_number(x: Column) -> Column:
     return F.when(ok, x.cast("long"))
 
 
-def coerce(col: Column, source: T.DataType, target: ColumnContract) -> Column:
+def coerce(col: Column, source: T.DataType, target: T.DataType) -> Column:
     """Convert a landing column to its contract type, turning unusable values into NULL."""
-    dtype = target.dtype
-    if dtype == "string":
+    if isinstance(target, T.StringType):
         return col if isinstance(source, T.StringType) else col.cast("string")
-    if dtype == "integer":
+    if isinstance(target, T.LongType):
         if isinstance(source, _INTEGRAL):
             return col.cast("long")
         if isinstance(source, _FRACTIONAL):
@@ -61,45 +58,46 @@ def coerce(col: Column, source: T.DataType, target: ColumnContract) -> Column:
         if isinstance(source, T.BooleanType):
             return col.cast("long")
         return col.try_cast("long")
-    if dtype == "decimal":
+    if isinstance(target, T.DoubleType):
         if isinstance(source, (*_INTEGRAL, *_FRACTIONAL)):
             x = col.cast("double")
         else:
             x = F.trim(col.cast("string")).try_cast("double")
         return F.when(~F.isnan(x), x)
-    if dtype == "boolean":
+    if isinstance(target, T.BooleanType):
         if isinstance(source, T.BooleanType):
             return col
         if isinstance(source, (*_INTEGRAL, *_FRACTIONAL)):
             return F.when(col == 1, F.lit(True)).when(col == 0, F.lit(False))
         text = F.lower(F.trim(col.cast("string")))
         return F.when(text.isin(TRUE_TEXT), F.lit(True)).when(text.isin(FALSE_TEXT), F.lit(False))
-    if dtype == "date":
+    if isinstance(target, T.DateType):
         return to_contract_date(col, source)
-    raise ValueError(f"unsupported contract type {dtype!r}")
+    raise ValueError(f"unsupported contract type {target}")
 
 
 def _contract_exprs(
-    landing: DataFrame, contract: TableContract, mask: bool
+    landing: DataFrame, contract: T.StructType, mask: bool, email_salt: str
 ) -> tuple[list[Column], list[str], list[str]]:
     """Projection onto the contract, plus the masked and the missing column names."""
     source_types = {f.name: f.dataType for f in landing.schema.fields}
     exprs, masked, missing = [], [], []
-    for c in contract.columns:
+    for c in contract:
         if c.name in source_types:
-            value = coerce(F.col(f"`{c.name}`"), source_types[c.name], c)
+            value = coerce(F.col(f"`{c.name}`"), source_types[c.name], c.dataType)
         else:
             missing.append(c.name)
-            value = F.lit(None).cast(c.spark_type)
-        if mask and c.pii:
-            value = masker_for(c.pii_type)(value)
-            masked.append(f"{c.name}({c.pii_type})")
-        exprs.append(value.cast(c.spark_type).alias(c.name))
+            value = F.lit(None).cast(c.dataType)
+        kind = c.metadata.get("pii_type")
+        if mask and kind is not None:
+            value = masker_for(kind, email_salt)(value)
+            masked.append(f"{c.name}({kind})")
+        exprs.append(value.cast(c.dataType).alias(c.name))
     return exprs, masked, missing
 
 
 def conform_columns(
-    landing: DataFrame, contract: TableContract, mask: bool = True
+    landing: DataFrame, contract: T.StructType, mask: bool = True, email_salt: str = ""
 ) -> tuple[DataFrame, ConformReport]:
     """Project a landing table onto its contract; returns the bronze frame and a report.
 
@@ -107,21 +105,21 @@ def conform_columns(
     personal-data column is masked by the masker its ``pii_type`` names; an unknown type
     raises before any work starts.
     """
-    exprs, masked, missing = _contract_exprs(landing, contract, mask)
-    extra = sorted(n for n in landing.columns if n not in contract.column_names)
-    report = ConformReport(contract.name, tuple(sorted(missing)), tuple(extra), tuple(masked))
+    exprs, masked, missing = _contract_exprs(landing, contract, mask, email_salt)
+    extra = sorted(n for n in landing.columns if n not in contract.names)
+    report = ConformReport(tuple(sorted(missing)), tuple(extra), tuple(masked))
     return landing.select(*exprs), report
 
 
 def conform_with_passthrough(
-    landing: DataFrame, contract: TableContract, keep: list[str], mask: bool = True
+    landing: DataFrame, contract: T.StructType, keep: list[str], mask: bool = True, email_salt: str = ""
 ) -> DataFrame:
     """Conform like :func:`conform_columns` and keep the named landing columns after them."""
-    exprs = _contract_exprs(landing, contract, mask)[0]
+    exprs = _contract_exprs(landing, contract, mask, email_salt)[0]
     return landing.select(*exprs, *[F.col(f"`{k}`") for k in keep])
 
 
-def schema_drift(landing: DataFrame, contract: TableContract) -> DataFrame:
+def schema_drift(landing: DataFrame, table: str, contract: T.StructType) -> DataFrame:
     """Per column: missing, extra or present, non-NULL landing values and values lost.
 
     A value is lost when it is non-NULL on landing and NULL after coercion to the
@@ -129,32 +127,33 @@ def schema_drift(landing: DataFrame, contract: TableContract) -> DataFrame:
     """
     source_types = {f.name: f.dataType for f in landing.schema.fields}
     aggs = []
-    present = [c for c in contract.columns if c.name in source_types]
-    for c in present:
+    for k, c in enumerate(contract):
+        if c.name not in source_types:
+            continue
         src = F.col(f"`{c.name}`")
-        out = coerce(src, source_types[c.name], c)
-        aggs.append(F.count(src).alias(f"nn_{c.position}"))
-        aggs.append(F.count_if(src.isNotNull() & out.isNull()).alias(f"lost_{c.position}"))
+        out = coerce(src, source_types[c.name], c.dataType)
+        aggs.append(F.count(src).alias(f"nn_{k}"))
+        aggs.append(F.count_if(src.isNotNull() & out.isNull()).alias(f"lost_{k}"))
     if not aggs:
         aggs.append(F.count(F.lit(1)).alias("_rows"))
     counts = landing.agg(*aggs)
     entries = []
-    for c in contract.columns:
+    for k, c in enumerate(contract):
         if c.name in source_types:
             entries.append(
                 F.struct(
                     F.lit(c.name).alias("column_name"),
                     F.lit("present").alias("kind"),
-                    F.col(f"nn_{c.position}").cast("long").alias("non_null_in"),
-                    F.col(f"lost_{c.position}").cast("long").alias("lost"),
+                    F.col(f"nn_{k}").cast("long").alias("non_null_in"),
+                    F.col(f"lost_{k}").cast("long").alias("lost"),
                 )
             )
         else:
             entries.append(_zero_entry(c.name, "missing"))
-    for name in sorted(n for n in source_types if n not in contract.column_names):
+    for name in sorted(n for n in source_types if n not in contract.names):
         entries.append(_zero_entry(name, "extra"))
     return counts.select(F.inline(F.array(*entries))).select(
-        F.lit(contract.name).alias("table_name"), "column_name", "kind", "non_null_in", "lost"
+        F.lit(table).alias("table_name"), "column_name", "kind", "non_null_in", "lost"
     )
 
 

@@ -14,13 +14,13 @@ from ledgerline.operators.commerce import CENT, FLOAT_SLACK, TAX_RATE, membershi
 
 # Declared identifier formats: the whole value must match.
 ID_PATTERNS = {
-    "order_id": r"^ORD-[0-9]{5,}$",
-    "customer_id": r"^Cust-[0-9]{4,}$",
-    "product_id": r"^PRD-[0-9]{3,}$",
-    "feedback_id": r"^FB-[0-9]{5,}$",
+    "order_id": r"^ORD-[0-9]{5,}\z",
+    "customer_id": r"^Cust-[0-9]{4,}\z",
+    "product_id": r"^PRD-[0-9]{3,}\z",
+    "feedback_id": r"^FB-[0-9]{5,}\z",
 }
 # A phone number, once one leading +91 and all spaces are removed: ten digits from 7, 8 or 9.
-PHONE_PATTERN = r"^[789][0-9]{9}$"
+PHONE_PATTERN = r"^[789][0-9]{9}\z"
 # Discount bands as fractions: with an active membership and without.
 MEMBER_BAND = (0.08, 0.15)
 NON_MEMBER_BAND = (0.02, 0.07)

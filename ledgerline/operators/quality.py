@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerline.contracts import TableContract
+from ledgerline.contracts import primary_key
 from ledgerline.functions.numeric import exact_mean, r2, r4
 from ledgerline.rules import RangeRule, TableRules
 from ledgerline.session import checkpoint_dir
@@ -53,7 +54,7 @@ def _is_missing(df: DataFrame, name: str) -> Column:
 
 def flag_checks(
     df: DataFrame,
-    contract: TableContract,
+    contract: StructType,
     rules: TableRules,
     parents: dict[str, DataFrame] | None = None,
 ) -> tuple[DataFrame, list[CheckSpec]]:
@@ -74,12 +75,12 @@ def flag_checks(
         specs.append(CheckSpec(name, flag, quarantine))
         flags.append(F.coalesce(cond, F.lit(False)).alias(flag))
 
-    for name in contract.required:
+    for name in [f.name for f in contract if not f.nullable]:
         if name in present:
             add(f"null_check::{name}", _is_missing(df, name))
 
     flagged = df
-    pk = contract.primary_key
+    pk = primary_key(contract)
     if pk and pk in present:
         flagged = _with_duplicate_key_flag(flagged, pk, "__dup_key")
         add(f"pk_unique::{pk}", F.col("__dup_key"))

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-# Number of hash buckets a keyed table is partitioned into; a merge rewrites only the
-# buckets its batch touches.
-DEFAULT_BUCKETS = 64
-BUCKET_COLUMN = "key_bucket"
 
 
 def latest_by_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -19,58 +15,29 @@ def latest_by_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     shuffle and a hot key never gathers all its versions in one place. Rows equal in key
     and ``order_col`` are expected to be identical copies.
     """
-    cols = [c for c in df.columns]
     latest = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(order_col)).alias("__row"))
+        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in df.columns]), F.col(order_col)).alias("__row"))
     )
     return latest.select("__row.*")
 
 
-def key_bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def append_batch(batch: DataFrame, table_path: str) -> None:
+    """Add a batch of row versions to a keyed table; nothing that is there is rewritten.
 
+    Each batch has a folder of its own, so batches can arrive at the same time, and adding one
+    twice changes nothing for readers.
+    """
+    batch.write.parquet(f"{table_path}/{uuid4().hex}")
 
-def merge_latest(
-    spark: SparkSession,
-    batch: DataFrame,
-    table_path: str,
-    key: str,
-    order_col: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> str:
-    """Merge ``batch`` into the keyed table at ``table_path``; idempotent and order-free.
 
-    The table is partitioned by a hash bucket of the key, and the bucket count is fixed
-    for the life of a table. Only the buckets the batch touches are read, merged and
-    rewritten, with a dynamic partition overwrite: new files are staged and swapped in
-    when the write job commits, so tasks retried after a lost executor still read the old
-    files. Versions are reduced per key before the shuffle (a hot key never gathers all
-    its rows in one task); the merged rows are then grouped by bucket so that each bucket
-    is written by one task. Merging a batch twice, or in any split, gives the same table,
-    because the result per key is its latest version.
-    """
-    incoming = batch.where(F.col(key).isNotNull()).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
-    # at most ``buckets`` small integers
-    touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return table_path
-    try:
-        existing = spark.read.parquet(table_path).where(F.col(BUCKET_COLUMN).isin(touched))
-        combined = existing.unionByName(incoming.select(*existing.columns))
-    except AnalysisException:
-        combined = incoming
-    merged = latest_by_key(combined, key, order_col).repartition(BUCKET_COLUMN)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(table_path)
-    )
-    return table_path
+def read_latest(spark: SparkSession, table_path: str, key: str, order_col: str) -> DataFrame:
+    """The current row of each key over all batches. A column that a batch lacks is NULL in its rows."""
+    versions = spark.read.option("recursiveFileLookup", True).option("mergeSchema", True).parquet(table_path)
+    return latest_by_key(versions, key, order_col)
 
 
-def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """A merged table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET_COLUMN)
+def compact(spark: SparkSession, table_path: str, new_path: str, key: str, order_col: str) -> None:
+    """Write the current rows as the first batch of a new keyed table, to read from instead."""
+    append_batch(read_latest(spark, table_path, key, order_col), new_path)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.jobs.model import RetailTables
-from ledgerline.operators.audit import LineageEntry, run_summary as summarise_runs
+from ledgerline.operators.audit import LineageEntry, read_lineage, run_summary as summarise_runs
 from ledgerline.plans import stages
 from ledgerline.sources.landing import landing_file_audit as audit_files
-from ledgerline.sources.zones import read_table
+from ledgerline.sources.zones import publish
 
 # Landing entries a complete delivery holds.
 EXPECTED_LANDING = [
@@ -81,11 +81,12 @@ def gold_build(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def run_landing_to_gold(t: RetailTables) -> tuple[str, DataFrame]:
-    """Every stage in order; returns the run id and a per-stage summary."""
+    """Every stage in order, then the run is published; returns its id and a per-stage summary."""
     run_id = stages.new_run_id()
     results = []
     for stage in (stages.govern, stages.build_silver, stages.validate, stages.load_catalog, stages.build_gold):
         results.append(run_stage(t, run_id, stage).lineage)
+    publish(t.spark, t.lake)
     summary = t.spark.createDataFrame(
         [(e.agent, e.status, e.rows_in, e.rows_out, round(e.elapsed_s, 3)) for e in results],
         "stage string, status string, rows_in long, rows_out long, elapsed_s double",
@@ -96,7 +97,8 @@ def run_landing_to_gold(t: RetailTables) -> tuple[str, DataFrame]:
 def landing_to_gold_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The whole run from landing through bronze, silver, quality, catalog and gold.
 
-    Rerunning after a stop gives the same tables, since every stage replaces its output.
+    A run writes to folders of its own and is published at its end. After a stop, the next run gives
+    the same tables, and until then readers see the last whole one.
     """
     return run_landing_to_gold(RetailTables(spark, landing_dir))[1]
 
@@ -105,7 +107,7 @@ def lineage_append(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Run every stage and return this run's lineage entries from the append-only log."""
     t = RetailTables(spark, landing_dir)
     run_id, _ = run_landing_to_gold(t)
-    log = read_table(spark, t.lake.path("audit", "lineage"))
+    log = read_lineage(spark, t.lake.lineage)
     return log.where(F.col("run_id") == run_id).orderBy("timestamp")
 
 

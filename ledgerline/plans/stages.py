@@ -16,7 +16,6 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from ledgerline.jobs.bronze import write_bronze
 from ledgerline.jobs.gold import GOLD_TABLES, snapshot_from
 from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.common import run_concurrently, small_result
-from ledgerline.jobs.quality import MAX_REPORT_ROWS, error_row, loadable_parents, table_scores
+from ledgerline.jobs.quality import error_row, loadable_parents, table_scores
 from ledgerline.operators import quality, silver
 from ledgerline.operators.audit import LineageEntry, append_lineage
 from ledgerline.sources import catalog
@@ -59,6 +58,11 @@ class StageResult:
     lineage: LineageEntry
 
 
+def rows_in_zone(t: RetailTables, zone: str, tables: list[str]) -> int:
+    """Rows that a stage finds in its input tables, counted from their Parquet footers."""
+    return sum(read_table(t.spark, t.lake.path(zone, name)).count() for name in tables)
+
+
 def new_run_id() -> str:
     return time.strftime("run_%Y%m%dT%H%M%S_") + uuid.uuid4().hex[:8]
 
@@ -121,18 +125,14 @@ def build_silver(t: RetailTables, run_id: str) -> StageResult:
         "silver_build", run_id,
         [t.lake.path("bronze", n) for n in rules.RETAIL_TABLES],
         [t.lake.path("silver", n) for n in SILVER_TABLES],
-        rows_in=0, rows_out=sum(r[1] for r in rows), status="success",
+        rows_in=rows_in_zone(t, "bronze", rules.RETAIL_TABLES), rows_out=sum(r[1] for r in rows), status="success",
         elapsed_s=time.perf_counter() - started,
     )
     return StageResult(summary, entry)
 
 
 def validate(t: RetailTables, run_id: str) -> StageResult:
-    """Check, score and quarantine the four bronze tables, parents first.
-
-    The flagged frame of each table is persisted while its counts are aggregated and its
-    quarantine is written, so the key and foreign-key joins run once per table.
-    """
+    """Check, score and quarantine the four bronze tables, parents first."""
     spark = t.spark
     started = time.perf_counter()
     z = ZoneTables(spark, t.landing_dir, t.fmt, t.as_of, t.lake)
@@ -172,7 +172,7 @@ def validate(t: RetailTables, run_id: str) -> StageResult:
         "quality", run_id,
         [t.lake.path("bronze", n) for n in rules.RETAIL_TABLES],
         [t.lake.path("quarantine", n) for n in rules.RETAIL_TABLES] + [t.lake.path("reports", "quality_report")],
-        rows_in=0, rows_out=sum(r[2] or 0 for r in per_table),
+        rows_in=rows_in_zone(t, "bronze", [name for name, _, bad_rows in per_table if bad_rows is not None]), rows_out=sum(r[2] or 0 for r in per_table),
         status="success" if all(r[2] is not None for r in per_table) else "partial",
         elapsed_s=time.perf_counter() - started,
     )
@@ -182,27 +182,21 @@ def validate(t: RetailTables, run_id: str) -> StageResult:
 def _validate_table(z: RetailTables, table: str) -> tuple[DataFrame, int]:
     """Check results and quarantined row count of one bronze table.
 
-    The flagged frame is persisted while its counts are aggregated and its quarantine is
-    written, so the key and foreign-key work runs once.
+    Bronze is read once for the counts and once for the quarantine. The key sets that the flags
+    need are checkpointed, so only the scan is repeated.
     """
     bronze = z.bronze(table)
     parents = loadable_parents(z, table)
     flagged, specs = quality.flag_checks(bronze, z.contracts[table], rules.RETAIL_RULES[table], parents)
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        results = small_result(quality.check_results(flagged, specs), MAX_REPORT_ROWS)
-        obs = Observation(f"quarantine_{table}")
-        bad = quality.quarantine_rows(flagged, specs, bronze.columns).observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        )
-        write_quarantine_csv(bad, z.lake.path("quarantine", table))
-        return results, int(obs.get["rows"])
-    finally:
-        flagged.unpersist()
+    results = small_result(quality.check_results(flagged, specs), len(specs))
+    obs = Observation(f"quarantine_{table}")
+    bad = quality.quarantine_rows(flagged, specs, bronze.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+    write_quarantine_csv(bad, z.lake.path("quarantine", table))
+    return results, int(obs.get["rows"])
 
 
 def catalog_namespace(t: RetailTables) -> str:
-    return catalog.safe_identifier("retail_" + t.lake.root.rsplit("/", 1)[-1])
+    return catalog.safe_identifier("retail_" + t.lake.base.rsplit("/", 1)[-1])
 
 
 def load_catalog(t: RetailTables, run_id: str) -> StageResult:
@@ -218,14 +212,15 @@ def load_catalog(t: RetailTables, run_id: str) -> StageResult:
     rows = []
     for table in rules.RETAIL_TABLES:
         contract = z.contracts[table]
-        name = catalog.create_contract_table(spark, ns, contract, t.lake.path("catalog", table))
+        name = f"`{ns}`.`{catalog.safe_identifier(table)}`"
         bronze = z.bronze(table)
         stats = catalog.null_violations(bronze, contract).first()
         source_rows, violations = int(stats["source_rows"]), int(stats["null_violations"])
         status = "loaded" if violations == 0 else "rejected"
         if status == "loaded":
-            catalog.full_reload(spark, name, bronze, contract)
-        spark.catalog.refreshTable(name)
+            catalog.full_reload(bronze, name, contract, f"{t.lake.path('catalog', table)}/{run_id}")
+        elif not spark.catalog.tableExists(name):
+            catalog.full_reload(bronze.limit(0), name, contract, f"{t.lake.path('catalog', table)}/{run_id}")
         loaded = spark.table(name).count()
         rows.append((table, source_rows, violations, status, loaded, loaded == source_rows))
     summary = spark.createDataFrame(
@@ -266,11 +261,11 @@ def build_gold(t: RetailTables, run_id: str) -> StageResult:
         "insight", run_id,
         [t.lake.path("silver", n) for n in SILVER_TABLES],
         [t.lake.path("gold", n) for n in GOLD_TABLES] + [t.lake.path("reports", "metrics_snapshot")],
-        rows_in=0, rows_out=sum(r[1] for r in rows), status="success",
+        rows_in=rows_in_zone(t, "silver", SILVER_TABLES), rows_out=sum(r[1] for r in rows), status="success",
         elapsed_s=time.perf_counter() - started,
     )
     return StageResult(summary, entry)
 
 
 def record(t: RetailTables, entries: list[LineageEntry]) -> None:
-    append_lineage(t.spark, t.lake.path("audit", "lineage"), entries)
+    append_lineage(t.spark, t.lake.lineage, entries)

@@ -49,9 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Root folder of the lake zones: ``ledgerline.lake.root`` or the warehouse folder."""
+    """Root folder of all lakes: ``spark.ledgerline.lake.root``, or a folder beside the checkpoints.
+
+    Both are shared by all executors. It is an error if neither is configured.
+    """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/ledgerline"
+    return root.rstrip("/") if root else checkpoint_dir(spark).rstrip("/") + "/ledgerline"

@@ -1,13 +1,17 @@
-"""Catalog tables created from contracts and fully reloaded from bronze."""
+"""Catalog tables that follow their contracts, fully reloaded from bronze."""
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.contracts import TableContract
+# One reload at a time points a table to its new files.
+_POINTING = Lock()
 
 
 def safe_identifier(text: str) -> str:
@@ -19,36 +23,20 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{safe_identifier(namespace)}`")
 
 
-def create_contract_table(
-    spark: SparkSession, namespace: str, contract: TableContract, location: str
-) -> str:
-    """Create the Parquet table of a contract at ``location`` unless it already exists.
-
-    An existing table keeps its rows, so a rejected reload leaves them in place.
-    """
-    name = f"`{safe_identifier(namespace)}`.`{safe_identifier(contract.name)}`"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({contract.ddl_columns()}) USING parquet "
-        f"LOCATION '{location}'"
-    )
-    return name
-
-
-def null_violations(df: DataFrame, contract: TableContract) -> DataFrame:
+def null_violations(df: DataFrame, contract: T.StructType) -> DataFrame:
     """One row: source row count and rows with NULL in any non-nullable column."""
-    required = [c for c in contract.required if c in df.columns]
-    bad = F.lit(False)
-    for c in required:
-        bad = bad | F.col(f"`{c}`").isNull()
-    return df.agg(
-        F.count(F.lit(1)).alias("source_rows"), F.count_if(bad).alias("null_violations")
-    )
+    bad = reduce(lambda a, b: a | b, [F.col(f"`{f.name}`").isNull() for f in contract if not f.nullable], F.lit(False))
+    return df.agg(F.count(F.lit(1)).alias("source_rows"), F.count_if(bad).alias("null_violations"))
 
 
-def full_reload(spark: SparkSession, table: str, df: DataFrame, contract: TableContract) -> None:
-    """Replace every row of ``table`` with ``df`` in contract column order.
+def full_reload(df: DataFrame, table: str, contract: T.StructType, folder: str) -> None:
+    """Make ``df`` the whole content of ``table``, with the contract's columns, order and types.
 
-    ``insertInto`` binds by position, so the frame is projected onto the contract first.
+    The rows are written to a new ``folder`` first. Only then is the table defined anew over it, so
+    it follows a changed contract, and readers of the old files aren't disturbed.
     """
-    ordered = df.select(*[F.col(f"`{c.name}`").cast(c.spark_type) for c in contract.columns])
-    ordered.write.insertInto(table, overwrite=True)
+    spark = df.sparkSession
+    df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in contract]).write.parquet(folder)
+    with _POINTING:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=contract)

@@ -8,67 +8,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Most partitions a small input is spread over; larger inputs are never spread.
-MAX_SPREAD = 64
-# Text tokens a CSV landing file uses for a missing value.
-CSV_NULL_TOKENS = ["", "NA", "N/A", "None", "null", "NULL", "NaN", "nan"]
+# Texts that stand for a missing value in CSV landing files, quoted or not.
+CSV_NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read landing table ``table`` from ``folder`` as ``<table>.<fmt>``."""
     path = os.path.join(folder, f"{table}.{fmt}")
     if fmt == "parquet":
-        return spread_small_input(spark.read.parquet(path))
+        return spark.read.parquet(path)
     if fmt == "csv":
-        return spread_small_input(read_landing_csv(spark, path))
+        return read_landing_csv(spark, path)
     raise ValueError(f"unsupported landing format {fmt!r}")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+def read_landing_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = CSV_NULL_TOKENS) -> DataFrame:
+    """Read headered CSV as text columns, bound to the contract later by name.
 
-    A landing file with a single row group is read by one task, and every narrow step
-    after the scan (parsing, masking, join probes, partial aggregation) would run in that
-    task too. Such an input is repartitioned round-robin over up to :data:`MAX_SPREAD`
-    cores. An input with that many splits or more is left as it is, so on a cluster this
-    never adds a shuffle of a big table.
-    """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_landing_csv(
-    spark: SparkSession, path: str, null_tokens: Sequence[str] = ("",)
-) -> DataFrame:
-    """Read a headered CSV file as text columns, bound to the contract later by name.
-
-    Every column stays a string, so identifiers such as ``007`` keep their leading zeros
-    and the contract decides the types. Values equal to one of ``null_tokens`` become NULL.
-    Doubled quotes inside quoted fields are unescaped.
+    Every column stays a string, so identifiers such as ``007`` keep their leading zeros and the
+    contract decides the types. A quoted field may hold line breaks, and doubled quotes for quotes.
+    Values equal to one of ``null_tokens`` become NULL.
     """
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    tokens = [t for t in null_tokens if t != ""]
-    if tokens:
-        df = df.select(
-            [
-                F.when(F.col(f"`{c}`").isin(tokens), F.lit(None).cast("string"))
-                .otherwise(F.col(f"`{c}`"))
-                .alias(c)
-                for c in df.columns
-            ]
-        )
-    return df
+    return df.select([F.when(~F.col(f"`{c}`").isin(list(null_tokens)), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
 def landing_file_audit(

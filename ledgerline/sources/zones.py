@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-ZONES = ("bronze", "silver", "gold", "quarantine", "reports", "catalog", "audit", "state")
+ZONES = ("bronze", "silver", "gold", "quarantine", "reports", "catalog")
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Folder layout ``<root>/<zone>/<table>`` of one lake."""
+    """One run's folders, ``<root>/<zone>/<table>``, in the lake of its landing folder, ``base``."""
 
     root: str
+    base: str
+
+    @property
+    def lineage(self) -> str:
+        """The log that all runs of the lake append to."""
+        return f"{self.base}/lineage"
 
     def path(self, zone: str, table: str) -> str:
         if zone not in ZONES:
@@ -21,6 +29,23 @@ class Lake:
         return f"{self.root}/{zone}/{table}"
 
 
+def new_run(base: str) -> Lake:
+    """Folders of a new run. Runs never write to each other's, so earlier results stay readable."""
+    return Lake(f"{base}/runs/{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex[:8]}", base)
+
+
+def publish(spark: SparkSession, lake: Lake) -> None:
+    """Name a finished run as the current one, by a small file written last."""
+    pointer = spark.createDataFrame([(time.time_ns(), lake.root)], "published_ns long, root string")
+    pointer.coalesce(1).write.json(f"{lake.base}/published/{lake.root.rsplit('/', 1)[-1]}-{uuid4().hex[:8]}")
+
+
+def current_run(spark: SparkSession, base: str) -> Lake:
+    """The run published last."""
+    pointers = spark.read.schema("published_ns long, root string").option("recursiveFileLookup", True).json(f"{base}/published")
+    return Lake(pointers.orderBy(pointers.published_ns.desc()).first().root, base)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the Parquet table at ``path`` with ``df``.
 

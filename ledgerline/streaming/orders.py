@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.contracts import TableContract
 from ledgerline.functions.dates import year_month
 from ledgerline.functions.numeric import MONEY_SCALE, r2
 from ledgerline.operators.conform import conform_with_passthrough
 
 # Column kept from landing: when the row arrived.
 ARRIVAL_COLUMN = "ingested_at"
+# By default a file stream skips files a week older than the newest it has seen. Landed files may be
+# late by any time, and all of them count.
+MAX_FILE_AGE = "36500d"
 
 
 def landed_orders(
@@ -30,11 +32,12 @@ def landed_orders(
         spark.readStream.schema(landing_schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source)
     )
 
 
-def conformed_orders(stream: DataFrame, contract: TableContract) -> DataFrame:
+def conformed_orders(stream: DataFrame, contract: T.StructType) -> DataFrame:
     """Landed rows conformed to the orders contract, with their arrival time kept."""
     return conform_with_passthrough(stream, contract, [ARRIVAL_COLUMN])
 
@@ -43,7 +46,7 @@ def ingest_orders(
     spark: SparkSession,
     source: str,
     landing_schema: T.StructType,
-    contract: TableContract,
+    contract: T.StructType,
     bronze_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
@@ -99,7 +102,7 @@ def maintain_monthly_revenue(
     spark: SparkSession,
     source: str,
     landing_schema: T.StructType,
-    contract: TableContract,
+    contract: T.StructType,
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,

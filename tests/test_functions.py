@@ -8,7 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.contracts import ColumnContract
+from ledgerline.contracts import column
 from ledgerline.functions.bins import age_group, price_tier, sentiment
 from ledgerline.functions.dates import parse_iso_date
 from ledgerline.functions.hashing import draw_int, uniform_draw
@@ -94,13 +94,13 @@ def test_strict_dates(spark):
 
 def test_coerce_integers_booleans(spark):
     ints = one_col(spark, ["46", "46.0", "1.5", "x", None], "string")
-    target = ColumnContract("v", "integer")
+    target = column("v", "integer").dataType
     got = [r[0] for r in ints.select(coerce(F.col("v"), T.StringType(), target)).collect()]
     assert got == [46, 46, None, None, None]
     doubles = one_col(spark, [46.0, 1.5, float("nan"), None], "double")
     got = [r[0] for r in doubles.select(coerce(F.col("v"), T.DoubleType(), target)).collect()]
     assert got == [46, None, None, None]
     bools = one_col(spark, ["True", " false ", "1", "0", "yes", "no", None], "string")
-    target = ColumnContract("v", "boolean")
+    target = column("v", "boolean").dataType
     got = [r[0] for r in bools.select(coerce(F.col("v"), T.StringType(), target)).collect()]
     assert got == [True, False, True, False, None, None, None]

@@ -72,7 +72,7 @@ def test_a_failed_stage_is_logged(spark, scratch):
 
     from ledgerline.jobs.model import RetailTables
     from ledgerline.plans import runs
-    from ledgerline.sources.zones import read_table
+    from ledgerline.operators.audit import read_lineage
 
     folder = os.path.join(scratch, "empty-landing-" + uuid.uuid4().hex[:8])
     os.makedirs(folder)
@@ -83,5 +83,5 @@ def test_a_failed_stage_is_logged(spark, scratch):
 
     with pytest.raises(RuntimeError):
         runs.run_stage(t, "run-x", broken)
-    log = read_table(spark, t.lake.path("audit", "lineage")).where(F.col("run_id") == "run-x").collect()
+    log = read_lineage(spark, t.lake.lineage).where(F.col("run_id") == "run-x").collect()
     assert [(r["agent"], r["status"]) for r in log] == [("broken", "failed")]

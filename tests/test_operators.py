@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 import hashlib
 import random
 
 from pyspark.sql import functions as F
 
-from ledgerline.contracts import ColumnContract, TableContract
+from pyspark.sql import types as T
+
+from ledgerline.contracts import column
 from ledgerline.operators import commerce, quality, ranking, silver
-from ledgerline.operators.upsert import latest_by_key, merge_latest, read_keyed_table
+from ledgerline.operators.upsert import append_batch, compact, latest_by_key, read_latest
 from ledgerline.rules import DateOrderRule, RangeRule, TableRules
 
 
 def test_duplicate_keys_fail_with_nulls_equal(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
-    contract = TableContract("t", (ColumnContract("k", "string"),), primary_key="k")
+    contract = T.StructType([column("k", "string", key=True)])
     flagged, specs = quality.flag_checks(df, contract, TableRules())
     results = {r["check"]: r for r in quality.check_results(flagged, specs).collect()}
     assert results["pk_unique::k"]["rows_failed"] == 4
@@ -25,7 +29,7 @@ def test_duplicate_keys_fail_with_nulls_equal(spark):
 def test_date_order_rules(spark):
     d = dt.date(2024, 1, 1)
     df = spark.createDataFrame([(d, d, d, d)], "od date, dd date, ps date, pe date")
-    contract = TableContract("t", tuple(ColumnContract(c, "date") for c in ["od", "dd", "ps", "pe"]))
+    contract = T.StructType([column(c, "date") for c in ["od", "dd", "ps", "pe"]])
     rules = TableRules(
         date_order=(
             DateOrderRule("delivery", later="dd", earlier="od", allow_equal=True),
@@ -46,7 +50,7 @@ def test_scores_and_rates(spark):
     )
     assert quality.table_score(results).first()["dq_score"] == 97.5
     df = spark.createDataFrame([(i,) for i in range(100_000)], "v long")
-    contract = TableContract("t", (ColumnContract("v", "integer"),))
+    contract = T.StructType([column("v", "integer")])
     flagged, specs = quality.flag_checks(df, contract, TableRules(ranges=(RangeRule("v", low=1),)))
     r = quality.check_results(flagged, specs).first()
     assert (r["rows_failed"], r["fail_rate"], r["passed"]) == (1, 0.0, False)
@@ -56,7 +60,7 @@ def test_scores_and_rates(spark):
 def test_quarantine_keeps_each_physical_row_once(spark):
     rows = [("a", -1), ("a", -1), ("b", 5), ("c", -2)]
     df = spark.createDataFrame(rows, "k string, v long")
-    contract = TableContract("t", (ColumnContract("k", "string", nullable=False), ColumnContract("v", "integer")), "k")
+    contract = T.StructType([column("k", "string", nullable=False, key=True), column("v", "integer")])
     flagged, specs = quality.flag_checks(df, contract, TableRules(ranges=(RangeRule("v", low=0),)))
     bad = quality.quarantine_rows(flagged, specs, df.columns)
     good = quality.clean_rows(flagged, specs, df.columns)
@@ -136,17 +140,25 @@ def test_latest_by_key_and_merge_are_idempotent(spark, scratch):
     df = spark.createDataFrame(rows, "order_id string, order_status string, ingested_at timestamp")
     latest = sorted(latest_by_key(df, "order_id", "ingested_at").collect())
     assert [(r[0], r[1]) for r in latest] == [("o1", "Returned"), ("o2", None)]
-    import os, uuid
-
     path_once = os.path.join(scratch, "merge-" + uuid.uuid4().hex)
     path_batches = os.path.join(scratch, "merge-" + uuid.uuid4().hex)
-    merge_latest(spark, df, path_once, "order_id", "ingested_at", buckets=4)
-    merge_latest(spark, df, path_once, "order_id", "ingested_at", buckets=4)
+    append_batch(df, path_once)
+    append_batch(df, path_once)
     for day in sorted({r[2] for r in rows}):
-        merge_latest(spark, df.where(F.col("ingested_at") == day), path_batches, "order_id", "ingested_at", buckets=4)
-    once = sorted(read_keyed_table(spark, path_once).collect())
-    batches = sorted(read_keyed_table(spark, path_batches).collect())
+        append_batch(df.where(F.col("ingested_at") == day), path_batches)
+    once = sorted(read_latest(spark, path_once, "order_id", "ingested_at").collect())
+    batches = sorted(read_latest(spark, path_batches, "order_id", "ingested_at").collect())
     assert once == batches == latest
+    compact(spark, path_batches, path_batches + "-compact", "order_id", "ingested_at")
+    assert sorted(read_latest(spark, path_batches + "-compact", "order_id", "ingested_at").collect()) == latest
+
+
+def test_a_batch_without_a_column_loses_no_rows(spark, scratch):
+    path = os.path.join(scratch, "merge-" + uuid.uuid4().hex)
+    append_batch(spark.createDataFrame([("o1", "x", 1), ("o2", "y", 1)], "k string, v string, at int"), path)
+    append_batch(spark.createDataFrame([("o2", 2), ("o3", 2)], "k string, at int"), path)
+    rows = read_latest(spark, path, "k", "at").select("k", "v", "at").collect()
+    assert sorted(rows, key=str) == sorted([("o1", "x", 1), ("o2", None, 2), ("o3", None, 2)], key=str)
 
 
 def test_weighted_assign_matches_python_draws(spark):

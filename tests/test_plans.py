@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from conftest import rows_of_spark
 from ledgerline import rules
 from ledgerline.functions.dates import parse_iso_date
+from ledgerline.jobs.bronze import bronze_customers
+from ledgerline.jobs.common import run_concurrently
 from ledgerline.jobs.model import RetailTables
+from ledgerline.operators.audit import read_lineage
 from ledgerline.plans import runs, stages
-from ledgerline.sources.zones import read_table, write_quarantine_csv
+from ledgerline.sources.zones import current_run, read_table, write_quarantine_csv
 
 TABLES = ["orders_data", "customers_data", "products_data", "feedback_data", "memberships",
           "column_contracts", "review_lexicon", "step_records"]
@@ -30,14 +33,56 @@ def test_rerun_gives_the_same_gold_tables(spark, small_dir):
     t = RetailTables(spark, small_dir)
     runs.run_landing_to_gold(t)
     first = {n: rows_of_spark(read_table(spark, t.lake.path("gold", n))) for n in ["revenue_summary", "product_performance", "category_performance"]}
-    runs.run_landing_to_gold(t)
-    second = {n: rows_of_spark(read_table(spark, t.lake.path("gold", n))) for n in first}
+    again = RetailTables(spark, small_dir)
+    run_id, _ = runs.run_landing_to_gold(again)
+    second = {n: rows_of_spark(read_table(spark, again.lake.path("gold", n))) for n in first}
     assert first == second
-    lineage = read_table(spark, t.lake.path("audit", "lineage"))
+    assert rows_of_spark(read_table(spark, t.lake.path("gold", "revenue_summary"))) == first["revenue_summary"]
+    assert current_run(spark, t.lake.base) == again.lake
+    lineage = read_lineage(spark, t.lake.lineage)
     assert lineage.select("run_id").distinct().count() >= 2
     landed = sum(t.raw(name).count() for name in rules.RETAIL_TABLES)
     governed = lineage.where(F.col("agent") == "governance").select("rows_in", "rows_out").collect()
     assert all(r["rows_in"] == landed and r["rows_out"] == landed for r in governed)
+    rows_in = {r.agent: r.rows_in for r in lineage.where(F.col("run_id") == run_id).collect()}
+    enriched = sum(read_table(spark, again.lake.path("silver", n)).count() for n in stages.SILVER_TABLES)
+    assert rows_in == {"governance": landed, "silver_build": landed, "quality": landed, "catalog_load": landed, "insight": enriched}
+
+
+def test_runs_at_the_same_time_do_not_disturb_each_other(spark, small_dir):
+    jobs = [runs.govern_all_tables, runs.silver_build, runs.catalog_load, bronze_customers]
+    frames = run_concurrently([lambda job=job: job(spark, small_dir) for job in jobs])
+    before = rows_of_spark(frames[-1])
+    bronze_customers(spark, small_dir).count()
+    assert rows_of_spark(frames[-1]) == before
+    assert [frame.count() for frame in frames[:-1]] == [4, 4, 4]
+
+
+def test_a_changed_contract_holds_on_the_next_run(spark, small_dir, scratch):
+    """A column that becomes personal data is masked, and the catalog table takes the new column order."""
+    folder = os.path.join(scratch, "landing-" + uuid.uuid4().hex[:8])
+    copy_landing(spark, small_dir, folder)
+    runs.catalog_load(spark, folder)
+    contracts = spark.read.parquet(os.path.join(small_dir, "column_contracts.parquet"))
+    here = F.col("table_name") == "products_data"
+    name, cost = F.col("column_name") == "product_name", F.col("column_name").isin("cost_price_per_unit", "retail_price_per_unit")
+    changed = contracts.withColumns(
+        {
+            "pii": F.when(here & name, True).otherwise(F.col("pii")),
+            "pii_type": F.when(here & name, "name").otherwise(F.col("pii_type")),
+            "position": F.when(here & cost, 9 - F.col("position")).otherwise(F.col("position")),
+            "nullable": F.when(here, True).otherwise(F.col("nullable")),
+        }
+    )
+    changed.write.mode("overwrite").parquet(os.path.join(folder, "column_contracts.parquet"))
+    t = RetailTables(spark, folder)
+    stages.govern(t, "changed")
+    stages.load_catalog(t, "changed")
+    table = spark.table(f"{stages.catalog_namespace(t)}.products_data")
+    assert table.columns[-2:] == ["retail_price_per_unit", "cost_price_per_unit"]
+    landed = t.raw("products_data")
+    assert table.agg(F.sum("cost_price_per_unit")).first()[0] == landed.agg(F.sum("cost_price_per_unit")).first()[0]
+    assert table.where(~F.col("product_name").contains("***")).count() == 0
 
 
 def test_rejected_reload_keeps_previous_rows(spark, small_dir, scratch):
@@ -70,11 +115,12 @@ def test_rejected_reload_keeps_previous_rows(spark, small_dir, scratch):
 
 
 def test_quality_run_counts_and_scores(spark, small_dir):
-    summary = {r["table_name"]: r for r in runs.quality_run(spark, small_dir).collect()}
+    t = RetailTables(spark, small_dir)
+    stages.govern(t, "scores")
+    summary = {r["table_name"]: r for r in stages.validate(t, "scores").summary.collect()}
     assert [summary[t]["total_checks"] for t in rules.RETAIL_TABLES] == [9, 10, 31, 7]
     overall = {r["overall_score"] for r in summary.values()}
     assert len(overall) == 1
-    t = RetailTables(spark, small_dir)
     quarantined = spark.read.option("header", True).csv(t.lake.path("quarantine", "orders_data")).count()
     assert quarantined == summary["orders_data"]["bad_rows"]
 

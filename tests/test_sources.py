@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 
-from ledgerline.contracts import ColumnContract, TableContract
+from pyspark.sql import types as T
+
+from ledgerline.contracts import column
 from ledgerline.operators.conform import conform_columns
 from ledgerline.sources.landing import landing_file_audit, read_landing_csv
 
@@ -19,15 +21,13 @@ def test_csv_binds_by_name_and_keeps_text(spark, scratch):
         f.write('retail_price_per_unit,product_id,extra,product_name\n')
         f.write('12.5,007,x,"Mug ""Large"""\n')
         f.write(',008,y,\n')
-    contract = TableContract(
-        "products_data",
-        (
-            ColumnContract("product_id", "string", nullable=False),
-            ColumnContract("product_name", "string"),
-            ColumnContract("product_category", "string"),
-            ColumnContract("retail_price_per_unit", "decimal"),
-        ),
-        primary_key="product_id",
+    contract = T.StructType(
+        [
+            column("product_id", "string", nullable=False, key=True),
+            column("product_name", "string"),
+            column("product_category", "string"),
+            column("retail_price_per_unit", "decimal"),
+        ]
     )
     bronze, report = conform_columns(read_landing_csv(spark, path), contract)
     assert bronze.columns == ["product_id", "product_name", "product_category", "retail_price_per_unit"]

@@ -7,19 +7,19 @@ import os
 import uuid
 
 
-from ledgerline.contracts import ColumnContract, TableContract
+from pyspark.sql import types as T
+
+from ledgerline.contracts import column
 from ledgerline.streaming import orders as streaming
 
 # A cut-down orders contract for the test.
-CONTRACT = TableContract(
-    "orders_data",
-    (
-        ColumnContract("order_id", "string", nullable=False),
-        ColumnContract("order_date", "date"),
-        ColumnContract("order_status", "string"),
-        ColumnContract("final_amount", "decimal"),
-    ),
-    primary_key="order_id",
+CONTRACT = T.StructType(
+    [
+        column("order_id", "string", nullable=False, key=True),
+        column("order_date", "date"),
+        column("order_status", "string"),
+        column("final_amount", "decimal"),
+    ]
 )
 SCHEMA = "order_id string, order_date string, order_status string, final_amount double, ingested_at timestamp"
 
@@ -71,3 +71,17 @@ def test_monthly_revenue_counts_late_rows_once(spark, scratch):
     streaming.maintain_monthly_revenue(spark, source + "/batch_*", schema, CONTRACT, out, cp)
     final = {r["month"]: (r["revenue"], r["orders"]) for r in spark.read.parquet(out).collect()}
     assert final == {"2024-01": (20.5, 3), "2024-02": (0.0, 0)}
+
+
+def test_a_file_with_an_old_time_stamp_is_ingested(spark, scratch):
+    base = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:8])
+    source, out, cp = base + "/landing", base + "/bronze", base + "/checkpoint"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land(spark, source, 0)
+    streaming.ingest_orders(spark, source + "/batch_*", schema, CONTRACT, out, cp)
+    land(spark, source, 1)
+    for folder, _, names in os.walk(source + "/batch_001"):
+        for name in names:
+            os.utime(os.path.join(folder, name), (0, 0))
+    streaming.ingest_orders(spark, source + "/batch_*", schema, CONTRACT, out, cp)
+    assert spark.read.parquet(out).count() == 5
