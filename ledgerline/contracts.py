@@ -36,7 +36,7 @@ def load_contracts(rows: DataFrame) -> dict[str, T.StructType]:
     kind keeps an empty kind, which no masker accepts, so it can't pass unmasked.
     """
     flag = {name: F.coalesce(F.trim(F.col(name).cast("string")).try_cast("boolean"), F.lit(False)) for name in ("nullable", "pii", "is_primary_key")}
-    ordered = rows.select(
+    columns = rows.select(
         "table_name",
         F.col("position").cast("double").alias("position"),
         "column_name",
@@ -44,9 +44,9 @@ def load_contracts(rows: DataFrame) -> dict[str, T.StructType]:
         flag["nullable"],
         F.when(flag["pii"], F.coalesce("pii_type", F.lit(""))),
         flag["is_primary_key"],
-    ).orderBy("table_name", "position")
+    )
     fields: dict[str, list[T.StructField]] = {}
-    for table, _, *details in ordered.collect():
+    for table, _, *details in sorted(columns.collect(), key=lambda row: row[:2]):
         fields.setdefault(table, []).append(column(*details))
     contracts = {table: T.StructType(columns) for table, columns in fields.items()}
     for table, contract in contracts.items():
