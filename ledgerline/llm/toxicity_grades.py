@@ -122,13 +122,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
     """
     known: list[Features] = []
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
         known[:] = known or [Features()]
-        return pa.array([known[0].of(text.as_py() or b"").tolist() for text in texts], pa.list_(pa.int32()))
+        return pa.array([known[0].of(text.as_py() or b"").astype(np.int32).tobytes() for text in texts], pa.binary())
 
     found = labelled_sample(docs, labels, "toxic", sample).select("toxic", per_text(features).alias("f")).collect()
-    rows = [np.array(r.f, np.int64) for r in found]
+    rows = [np.frombuffer(r.f, np.int32) for r in found]
     grades = np.array([r.toxic for r in found], np.int64)
     return fit_grades(rows, severity(rows, grades > 0) if len(grades) and grades.max() <= 1 else grades)
 
