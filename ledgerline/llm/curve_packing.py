@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,12 @@ class TokenIds(dict):
         return [b"".join(map(self.__getitem__, row)) for row in rows]
 
 
+@lru_cache(maxsize=1)
+def _token_ids(model: str, kind: np.dtype) -> TokenIds:
+    """One table of known words per Python worker, which its later tasks go on using."""
+    return TokenIds(model, kind)
+
+
 def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts, null as empty, in lists of a few megabytes."""
     portion, size = [], 0
@@ -100,14 +107,12 @@ def tokenised(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = _id_type(tokenizer_file)
     project = np.random.default_rng(7).standard_normal((_BUCKETS, _DIMENSIONS))
-    known: list[TokenIds] = []
 
     @F.arrow_udf("ids binary, n long, place array<double>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not known:
-            known.append(TokenIds(model.value, kind))
+        known = _token_ids(model.value, kind)
         rows, end = [], np.array([END_ID], kind).tobytes()
-        for ids in (ids + end for portion in _portions(texts) for ids in known[0].of(portion)):
+        for ids in (ids + end for portion in _portions(texts) for ids in known.of(portion)):
             numbers = np.frombuffer(ids, kind)
             vector = np.sqrt(np.bincount(numbers % _BUCKETS, minlength=_BUCKETS))
             rows.append((ids, len(numbers), vector / np.linalg.norm(vector) @ project))
