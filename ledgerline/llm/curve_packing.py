@@ -9,6 +9,7 @@ the last sequence needs padding.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,16 +26,21 @@ LENGTH = 4096
 END_ID = 2
 PORTION = 4_000_000  # bytes of text tokenised at once
 _BUCKETS, _DIMENSIONS, _BITS = 256, 3, 5
+_PUNCTUATION = string.punctuation.replace("'", "").encode()
 
 
 class TokenIds(dict):
     """Token ids of words, remembered for a bounded number of words.
 
-    White space always ends a token here, so a text's ids are those of its words in a row. Words are
-    looked up without ASCII capitals if the tokenizer drops them anyway.
+    For tokenizers that end a token at white space, and between a letter or digit and punctuation
+    other than an apostrophe. A text's ids are then those of its words in a row, and a word's ids
+    those of its stem and of the punctuation behind it. Words are looked up without ASCII capitals
+    if the tokenizer drops them anyway.
     """
 
     LIMIT = 500_000
+    GROUP = 64  # words tokenised as one string
+    MARK = b"\x01"  # stands between the words of a group
 
     def __init__(self, model: str, kind: np.dtype):
         super().__init__()
@@ -42,17 +48,38 @@ class TokenIds(dict):
         self.tokenizer, self.kind = Tokenizer.from_str(model), kind
         normalizer = self.tokenizer.normalizer
         self.folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        (self.mark_id,) = self.tokenizer.encode(self.MARK.decode(), add_special_tokens=False).ids
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text. New words of all of them are tokenised together."""
         rows = [(text.translate(LOWER_ASCII) if self.folds else text).split() for text in texts]
         if len(self) > self.LIMIT:
             self.clear()
-        new = list(set().union(*rows) - self.keys())
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, encoded, strict=True))
+        new = set().union(*rows) - self.keys()
+        ends = {}
+        for word in new:
+            stem = word.rstrip(_PUNCTUATION)
+            if stem != word and stem[-1:].isalnum():
+                ends[word] = stem, word[len(stem) :]
+        self._learn(list((new - ends.keys()).union(*ends.values()) - self.keys()))
+        self.update((word, self[stem] + self[end]) for word, (stem, end) in ends.items())
         return [b"".join(map(self.__getitem__, row)) for row in rows]
 
+    def _learn(self, words: list[bytes]) -> None:
+        alone = [word for word in words if self.MARK in word]
+        for word in alone:
+            self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        words = [word for word in words if self.MARK not in word] if alone else words
+        groups = [words[k : k + self.GROUP] for k in range(0, len(words), self.GROUP)]
+        between = b" " + self.MARK + b" "
+        encoded = self.tokenizer.encode_batch_fast([between.join(group).decode() for group in groups], add_special_tokens=False)
+        for group, found in zip(groups, encoded, strict=True):
+            ids = np.array(found.ids, self.kind)
+            marks = np.flatnonzero(ids == self.mark_id)
+            starts, stops = [0, *(marks + 1).tolist()], [*marks.tolist(), len(ids)]
+            ids, width = ids.tobytes(), self.kind.itemsize
+            self.update((word, ids[a * width : b * width]) for word, a, b in zip(group, starts, stops, strict=True))
+
 
 @lru_cache(maxsize=1)
 def _token_ids(model: str, kind: np.dtype) -> TokenIds:

@@ -102,6 +102,14 @@ def test_hilbert_keys_visit_each_cell_once_in_steps_of_one():
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_words_tokenised_apart_give_the_ids_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = curve_packing.TokenIds(file.read(), np.dtype("u2"))
+    texts = ["It's 3.14, (a), rock'n'roll,' »b». U.S.A. \x01 c\x01d. \x01.", "", "é, ≠ x.'s don't! [don't]", "It's a. a b."]
+    whole = [known.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "u2").tolist() for ids in known.of([text.encode() for text in texts])] == whole
+
+
 def test_packed_sequences_hold_every_token_once(spark, odd_docs, odd_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
