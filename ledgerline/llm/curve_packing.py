@@ -202,7 +202,8 @@ def packed(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFr
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE, strict=True)], _PIECE_NAMES)
 
-    placed = tokens.join(along_curve(tokens), "row").select(F.col("doc_id").cast("long"), "ids", "n", "at")
+    # Too large to broadcast in earnest, so small inputs take the same way.
+    placed = tokens.join(along_curve(tokens).hint("merge"), "row").select(F.col("doc_id").cast("long"), "ids", "n", "at")
     return placed.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
