@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.jobs.model import PersistedSilver, RetailTables
+from ledgerline.jobs.model import RetailTables, WrittenSilver
 from ledgerline.operators import gold
-from ledgerline.jobs.common import publish, small_result
+from ledgerline.jobs.common import publish
 from ledgerline.sources.zones import write_json_report
 from ledgerline.jobs.silver import R2_SQL, SILVER_CTES_SQL
 
@@ -137,7 +137,7 @@ def segment_revenue_split(spark: SparkSession, landing_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The five products with the highest delivered revenue."""
     t = RetailTables(spark, landing_dir)
-    return gold.top_products(build_product_performance(t))
+    return gold.top_products(gold.product_sales(t.orders_enriched()))
 
 
 def recent_months(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -168,32 +168,24 @@ def metrics_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     The record is stored as a one-row gold table and also written as a JSON report.
     """
-    t = PersistedSilver(RetailTables(spark, landing_dir))
-    try:
-        tables = {name: builder(t) for name, builder in GOLD_TABLES.items()}
-        snap = publish(t, "gold", "metrics_snapshot", snapshot_from(t, tables))
-        write_json_report(snap, t.lake.path("reports", "metrics_snapshot"))
-    finally:
-        t.release()
+    t = WrittenSilver(RetailTables(spark, landing_dir))
+    builders = GOLD_TABLES | {"product_performance": lambda t: gold.product_sales(t.orders_enriched())}
+    tables = {name: builder(t) for name, builder in builders.items()}
+    snap = publish(t, "gold", "metrics_snapshot", snapshot_from(t, tables))
+    write_json_report(snap, t.lake.path("reports", "metrics_snapshot"))
     return snap
 
 
 def gold_revenue_reconcile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check that group revenues add up to delivered revenue and payment counts to orders."""
-    t = PersistedSilver(RetailTables(spark, landing_dir))
-    try:
-        result = gold.gold_revenue_reconcile(
-            build_revenue_summary(t),
-            build_category_performance(t),
-            build_regional_performance(t),
-            build_customer_segment_summary(t),
-            build_payment_method_summary(t),
-        )
-        # four rows, kept so that the silver frames can be released
-        result = small_result(result, 4)
-    finally:
-        t.release()
-    return result
+    t = WrittenSilver(RetailTables(spark, landing_dir))
+    return gold.gold_revenue_reconcile(
+        build_revenue_summary(t),
+        build_category_performance(t),
+        build_regional_performance(t),
+        build_customer_segment_summary(t),
+        build_payment_method_summary(t),
+    )
 
 
 def approx_regional_unique_customers(spark: SparkSession, landing_dir: str) -> DataFrame:

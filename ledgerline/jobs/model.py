@@ -6,7 +6,6 @@ import datetime as dt
 import hashlib
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,7 +15,7 @@ from ledgerline.operators import silver
 from ledgerline.operators.conform import ConformReport, conform_columns
 from ledgerline.session import lake_root
 from ledgerline.sources.landing import read_landing
-from ledgerline.sources.zones import Lake, new_run
+from ledgerline.sources.zones import Lake, new_run, read_table, write_table
 
 # Business date on which membership activity of customers is judged, unless given: the
 # day after the last order date of the landing snapshot.
@@ -105,25 +104,23 @@ class RetailTables:
         return silver.feedback_enriched(self.feedback, self.orders)
 
 
-class PersistedSilver(RetailTables):
-    """Retail tables whose enriched orders and feedback are computed once and kept.
+class WrittenSilver(RetailTables):
+    """Retail tables whose enriched orders and feedback are written once to the run's silver zone.
 
-    For jobs that aggregate the same silver frames many times. The frames are persisted
-    in memory and on local disk; a lost block is recomputed from its lineage, so a lost
-    executor costs time, not correctness. Call :meth:`release` when done.
+    For jobs that aggregate the same silver tables many times: each aggregation reads only the
+    columns it needs, and a lost executor costs none of the work.
     """
 
     def __init__(self, base: RetailTables) -> None:
         super().__init__(base.spark, base.landing_dir, base.fmt, base.as_of, base.lake, base.email_salt)
-        self._oe = super().orders_enriched().persist(StorageLevel.MEMORY_AND_DISK)
-        self._fe = super().feedback_enriched().persist(StorageLevel.MEMORY_AND_DISK)
+        self._orders = self._written("orders_enriched", super().orders_enriched())
+        self._feedback = self._written("feedback_enriched", super().feedback_enriched())
+
+    def _written(self, table: str, df: DataFrame) -> DataFrame:
+        return read_table(self.spark, write_table(df, self.lake.path("silver", table)))
 
     def orders_enriched(self) -> DataFrame:
-        return self._oe
+        return self._orders
 
     def feedback_enriched(self) -> DataFrame:
-        return self._fe
-
-    def release(self) -> None:
-        self._oe.unpersist()
-        self._fe.unpersist()
+        return self._feedback

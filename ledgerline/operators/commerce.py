@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.hashing import draw_int, uniform_draw, whole_percent_in
 from ledgerline.functions.numeric import r2
 from ledgerline.operators.ranking import sequence_by
+from ledgerline.session import checkpoint_dir
 
 # Tax rate applied to the unit price.
 TAX_RATE = 0.18
@@ -203,12 +204,14 @@ def sample_exact(
     ``2^bucket_bits`` buckets of their leading bits (a bounded table); the cut-off bucket
     is found from running counts, and only the keys of that single bucket (about
     ``n / 2^bucket_bits``) are ordered exactly. Every other key is kept or dropped by its
-    bucket alone, so no task ever holds the whole population.
+    bucket alone, so no task ever holds the whole population. The keys and their draws are
+    checkpointed, since they are read three times.
     """
     shift = 32 - bucket_bits
+    checkpoint_dir(keys.sparkSession)
     draws = keys.select(F.col(key), draw_int(F.col(key), salt, seed).alias("__h")).withColumn(
         "__b", F.shiftright(F.col("__h"), shift)
-    )
+    ).checkpoint()
     counts = draws.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("__total"))
     target = total.select(F.rint(F.col("__total") * F.lit(fraction)).cast("long").alias("__k"))

@@ -108,19 +108,17 @@ def product_reviews(feedback_enriched: DataFrame) -> DataFrame:
     )
 
 
-def product_performance(orders_enriched: DataFrame, feedback_enriched: DataFrame) -> DataFrame:
-    """Delivered revenue, orders, units and order value per product, with reviews and rank.
+PRODUCT_KEYS = ["product_id", "product_name", "product_category"]
 
-    Revenue and reviews are aggregated separately and then joined, so reviews never
-    multiply revenue. The rank is a dense rank of the rounded revenue, highest first.
-    """
-    keys = ["product_id", "product_name", "product_category"]
-    sales = (
+
+def product_sales(orders_enriched: DataFrame) -> DataFrame:
+    """Delivered revenue, orders, units and order value per product."""
+    return (
         status_filter(orders_enriched)
         .where(F.col("product_id").isNotNull())
         .where(F.col("product_name").isNotNull())
         .where(F.col("product_category").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*PRODUCT_KEYS)
         .agg(
             _revenue().alias("total_revenue_inr"),
             F.count("order_id").alias("total_orders"),
@@ -128,10 +126,18 @@ def product_performance(orders_enriched: DataFrame, feedback_enriched: DataFrame
             _mean("final_amount").alias("avg_order_value"),
         )
     )
-    joined = sales.join(product_reviews(feedback_enriched), "product_id", "left")
+
+
+def product_performance(orders_enriched: DataFrame, feedback_enriched: DataFrame) -> DataFrame:
+    """:func:`product_sales` with review score, review count and revenue rank.
+
+    Revenue and reviews are aggregated separately and then joined, so reviews never
+    multiply revenue. The rank is a dense rank of the rounded revenue, highest first.
+    """
+    joined = product_sales(orders_enriched).join(product_reviews(feedback_enriched), "product_id", "left")
     ranked = dense_rank_desc(joined, "total_revenue_inr", "revenue_rank")
     return ranked.select(
-        *keys,
+        *PRODUCT_KEYS,
         "total_revenue_inr",
         "total_orders",
         "total_units_sold",
@@ -321,12 +327,12 @@ def segment_revenue_split(segment_summary: DataFrame, summary: DataFrame) -> Dat
     return revenues.crossJoin(share)
 
 
-def top_products(product_perf: DataFrame, k: int = 5) -> DataFrame:
+def top_products(sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest delivered revenue (ties by id, then name).
 
     A distributed top-k: each task keeps its best ``k`` rows before the final merge.
     """
-    best = product_perf.orderBy(
+    best = sales.orderBy(
         F.col("total_revenue_inr").desc(), F.col("product_id"), F.col("product_name")
     ).limit(k)
     w = Window.orderBy(F.col("total_revenue_inr").desc(), F.col("product_id"), F.col("product_name"))

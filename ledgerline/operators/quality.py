@@ -63,7 +63,8 @@ def flag_checks(
     Checks, in report order: not-null for each non-nullable contract column, primary-key
     uniqueness, allowed values, numeric ranges, date order, then foreign keys. A check
     whose column is absent is skipped, as is a foreign key whose parent is not given.
-    Date-order failures lower the score but do not quarantine the row.
+    Each range, date-order and foreign-key rule says whether its failures also quarantine the
+    row; all of them lower the score.
     """
     parents = parents or {}
     present = set(df.columns)
@@ -92,13 +93,13 @@ def flag_checks(
 
     for rule in rules.ranges:
         if rule.column in present:
-            add(f"range_check::{rule.column}", _range_fail(F.col(rule.column), rule))
+            add(f"range_check::{rule.column}", _range_fail(F.col(rule.column), rule), rule.quarantine)
 
     for rule in rules.date_order:
         if rule.later in present and rule.earlier in present:
             later, earlier = F.col(rule.later), F.col(rule.earlier)
             bad = (later < earlier) if rule.allow_equal else (later <= earlier)
-            add(rule.name, later.isNotNull() & earlier.isNotNull() & bad, quarantine=False)
+            add(rule.name, later.isNotNull() & earlier.isNotNull() & bad, rule.quarantine)
 
     for fk in rules.foreign_keys:
         parent = parents.get(fk.parent_table)
@@ -106,7 +107,7 @@ def flag_checks(
             continue
         found = f"__fk{len(specs)}"
         flagged = _with_parent_match(flagged, fk.column, parent, fk.parent_column, found, keys_from=df)
-        add(f"fk_check::{fk.label}", F.col(fk.column).isNotNull() & F.col(found).isNull())
+        add(f"fk_check::{fk.label}", F.col(fk.column).isNotNull() & F.col(found).isNull(), fk.quarantine)
 
     out = flagged.select(*[F.col(f"`{c}`") for c in df.columns], *flags)
     return out, specs
@@ -117,17 +118,20 @@ def flag_checks(
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def _attach_key_flags(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Left-join a set of flagged keys (one row per key) to the rows of ``df``.
+def _stored_keys(keys: DataFrame) -> DataFrame:
+    """The keys, computed once and checkpointed to the session's shared checkpoint folder."""
+    checkpoint_dir(keys.sparkSession)
+    return keys.checkpoint(eager=True)
 
-    The set is computed once and checkpointed to the session's shared checkpoint folder,
-    which fixes it and cuts its lineage. It is usually tiny (a few repeated or orphan
-    ids), so it is broadcast after a bounded count proves its size; the rows then never
-    leave their partitions. Should the set exceed :data:`MAX_BROADCAST_KEYS`, the join
-    falls back to a shuffle join, where adaptive execution splits skewed keys.
+
+def _attach_key_flags(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored set of flagged keys (one row per key) to the rows of ``df``.
+
+    The set is usually tiny (a few repeated or orphan ids), so it is broadcast after a bounded
+    count proves its size; the rows then never leave their partitions. Should the set exceed
+    :data:`MAX_BROADCAST_KEYS`, the join falls back to a shuffle join, where adaptive execution
+    splits skewed keys.
     """
-    checkpoint_dir(df.sparkSession)
-    stored = keys.checkpoint(eager=True)
     n = stored.limit(MAX_BROADCAST_KEYS + 1).count()
     right = F.broadcast(stored) if n <= MAX_BROADCAST_KEYS else stored
     return df.join(right, key, "left")
@@ -137,25 +141,21 @@ def _with_duplicate_key_flag(df: DataFrame, key: str, out: str) -> DataFrame:
     """Flag every row whose key occurs more than once; NULL keys count as equal.
 
     Key counts are aggregated map-side first, so a hot key is reduced before any shuffle,
-    and only the keys that repeat are joined back to the rows. The NULL key is handled
-    through a one-row count instead of a join, since NULL never matches in an equi-join
-    and a mass of NULL keys would form one hot group.
+    and only the keys that repeat are joined back to the rows. Whether NULL is among them is
+    read from the stored keys as one row instead of a join, since NULL never matches in an
+    equi-join and a mass of NULL keys would form one hot group.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    repeated = counts.where(F.col(key).isNotNull() & (F.col("__n") > 1)).select(
-        F.col(key), F.lit(True).alias("__rep")
-    )
-    null_rows = counts.agg(
-        F.coalesce(F.max(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).alias("__nulls")
-    )
+    repeated = _stored_keys(counts.where(F.col("__n") > 1).select(F.col(key), F.lit(True).alias("__rep")))
+    null_repeats = repeated.agg(F.coalesce(F.bool_or(F.col(key).isNull()), F.lit(False)).alias("__null_rep"))
     return (
         _attach_key_flags(df, repeated, key)
-        .crossJoin(F.broadcast(null_rows))
+        .crossJoin(F.broadcast(null_repeats))
         .withColumn(
             out,
-            F.coalesce(F.col("__rep"), F.lit(False)) | (F.col(key).isNull() & (F.col("__nulls") > 1)),
+            F.coalesce(F.col("__rep"), F.lit(False)) | (F.col(key).isNull() & F.col("__null_rep")),
         )
-        .drop("__rep", "__nulls")
+        .drop("__rep", "__null_rep")
     )
 
 
@@ -178,7 +178,7 @@ def _with_parent_match(
     child_keys = source.select(F.col(column)).where(F.col(column).isNotNull()).distinct()
     parent_keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
     orphans = child_keys.join(parent_keys, column, "left_anti").withColumn("__orphan", F.lit(True))
-    return _attach_key_flags(df, orphans, column).withColumn(
+    return _attach_key_flags(df, _stored_keys(orphans), column).withColumn(
         out, F.when(~F.coalesce(F.col("__orphan"), F.lit(False)), F.lit(True))
     ).drop("__orphan")
 

@@ -40,6 +40,7 @@ class RangeRule:
     low_inclusive: bool = True
     high: float | None = None
     high_inclusive: bool = True
+    quarantine: bool = True
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,7 @@ class DateOrderRule:
     later: str
     earlier: str
     allow_equal: bool = True
+    quarantine: bool = False
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,7 @@ class ForeignKeyRule:
     column: str
     parent_table: str
     parent_column: str
+    quarantine: bool = True
 
 
 @dataclass(frozen=True)

@@ -39,8 +39,11 @@ def test_date_order_rules(spark):
     flagged, specs = quality.flag_checks(df, contract, rules)
     results = {r["check"]: r["rows_failed"] for r in quality.check_results(flagged, specs).collect()}
     assert results == {"delivery": 0, "term": 1}
-    # date-order failures lower the score but never quarantine
+    # date-order failures lower the score, and quarantine only if their rule says so
     assert quality.quarantine_rows(flagged, specs, df.columns).count() == 0
+    strict = TableRules(date_order=(DateOrderRule("term", later="pe", earlier="ps", allow_equal=False, quarantine=True),))
+    flagged, specs = quality.flag_checks(df, contract, strict)
+    assert quality.quarantine_rows(flagged, specs, df.columns).count() == 1
 
 
 def test_scores_and_rates(spark):
