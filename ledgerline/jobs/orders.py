@@ -113,12 +113,13 @@ def membership_term_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge landed orders into a table holding one current row per order id.
 
-    The landed rows are appended to a keyed bronze table, and the latest version of each order is
-    taken on reading, so appending rows again leaves the result unchanged.
+    The landed rows are appended to a keyed table that outlives the run, so orders of earlier
+    deliveries stay. The latest version of each order is taken on reading, so appending rows again
+    leaves the result unchanged.
     """
     t = RetailTables(spark, landing_dir)
     landed = conform_with_passthrough(t.raw(rules.ORDERS), t.contracts[rules.ORDERS], ["ingested_at"])
-    path = t.lake.path("bronze", "orders_current")
+    path = t.lake.keyed("orders_current")
     append_batch(landed, path)
     return read_latest(spark, path, "order_id", "ingested_at")
 

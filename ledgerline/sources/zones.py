@@ -23,6 +23,10 @@ class Lake:
         """The log that all runs of the lake append to."""
         return f"{self.base}/lineage"
 
+    def keyed(self, table: str) -> str:
+        """A table of current rows per key that all runs of the lake merge into."""
+        return f"{self.base}/keyed/{table}"
+
     def path(self, zone: str, table: str) -> str:
         if zone not in ZONES:
             raise ValueError(f"unknown zone {zone!r}")

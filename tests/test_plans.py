@@ -13,6 +13,7 @@ from ledgerline.functions.dates import parse_iso_date
 from ledgerline.jobs.bronze import bronze_customers
 from ledgerline.jobs.common import run_concurrently
 from ledgerline.jobs.model import RetailTables
+from ledgerline.jobs.orders import orders_latest_upsert
 from ledgerline.operators.audit import read_lineage
 from ledgerline.plans import runs, stages
 from ledgerline.sources.zones import current_run, read_table, write_quarantine_csv
@@ -162,3 +163,17 @@ def test_a_missing_table_is_reported_not_fatal(spark, small_dir, scratch):
     assert "fk_check::orders→products" not in orders_checks and len(orders_checks) == 30
     overall = quality_jobs.dq_overall_score(spark, partial).first()
     assert overall["tables_scored"] == 3
+
+
+def test_orders_of_earlier_deliveries_stay_in_the_merged_table(spark, small_dir, scratch):
+    """The landing folder holds one delivery at a time; the second one also corrects an order of the first."""
+    folder = os.path.join(scratch, "landing-" + uuid.uuid4().hex[:8])
+    copy_landing(spark, small_dir, folder, lambda name, df: df.where("order_id IS NOT NULL").dropDuplicates(["order_id"]).orderBy("order_id").limit(30) if name == rules.ORDERS else df)
+    first = [r.order_id for r in orders_latest_upsert(spark, folder).collect()]
+    orders = spark.read.parquet(os.path.join(small_dir, "orders_data.parquet")).where("order_id IS NOT NULL").dropDuplicates(["order_id"])
+    corrected = orders.where(F.col("order_id") == first[0]).withColumns({"order_status": F.lit("Returned"), "ingested_at": F.lit("2030-01-01").cast(orders.schema["ingested_at"].dataType)})
+    second = orders.where(~F.col("order_id").isin(first)).orderBy("order_id").limit(20).unionByName(corrected)
+    second.write.mode("overwrite").parquet(os.path.join(folder, "orders_data.parquet"))
+    merged = {r.order_id: r.order_status for r in orders_latest_upsert(spark, folder).collect()}
+    assert len(first) == 30 and len(merged) == 50 and set(first) <= set(merged)
+    assert merged[first[0]] == "Returned"
