@@ -62,23 +62,34 @@ def even_capacities(total: int, shards: int) -> list[int]:
 def deal_blocks(blocks: dict[tuple[int, int], int], flow: np.ndarray) -> dict[tuple[int, int], int]:
     """A new shard for each block (file, number) so that a file sends each shard about its flow.
 
-    Large blocks go first, each to the shard still owed most, so small ones even out what is left.
+    Files that the flow leaves where they are go first, to stay whole. Then large blocks go before small
+    ones, which even out what is left. A block goes where most of it is still owed by its file and has room. Room counts double: what files round up or down would otherwise add
+    up in a shard, and this way a block leaves its flow once less than half of it fits.
     """
-    owed, shard = flow.copy(), {}
-    for (file, number), size in sorted(blocks.items(), key=lambda b: (-b[1], b[0])):
-        to = int(owed[file].argmax())
+    owed, room, shard = flow.copy(), flow.sum(axis=0), {}
+    leaves = flow.sum(axis=1) > np.pad(flow.diagonal(), (0, max(0, len(flow) - flow.shape[1])))
+    for (file, number), size in sorted(blocks.items(), key=lambda b: (leaves[b[0][0]], -b[1], b[0])):
+        fit = np.clip(owed[file], 0, size) + 2 * np.minimum(room, size)
+        to = int(np.lexsort((owed[file], fit))[-1])
         shard[file, number] = to
         owed[file, to] -= size
+        room[to] -= size
     return shard
 
 
+def blocks_of_files(sizes: list[int], blocks: int) -> list[int]:
+    """How many blocks each file gets: in proportion to its bytes, about ``blocks`` in all, at least one."""
+    total = sum(sizes)
+    return [max(1, -(-size * blocks // total)) for size in sizes]
+
+
 def reshard(docs: DataFrame, shards: int, blocks_per_shard: int = BLOCKS_PER_SHARD) -> DataFrame:
     """The rows of file-backed ``docs`` with their new ``shard``, from 0; sizes in bytes are near equal.
 
     A row's size is that of its text in UTF-8, plus one. File k is the old shard k; files beyond the
     new number of shards are given up. Rows of files that stay whole are read where they are, the
-    others from new files in a folder per shard. The driver sees block sizes only: about
-    ``blocks_per_shard`` for each new shard, or one per file if there are more files than that.
+    others from new files in a folder per shard. The driver sees file and block sizes only: about
+    ``blocks_per_shard`` blocks for each new shard, and at most one more for each file.
 
     Null text counts one byte. Rows are told apart by their number in the Parquet file, so repeated
     rows and null ids are placed like any other. An input column named ``shard`` is replaced.
@@ -87,19 +98,19 @@ def reshard(docs: DataFrame, shards: int, blocks_per_shard: int = BLOCKS_PER_SHA
     docs = docs.drop("shard")
     file = F.col("_metadata.file_path")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    names = sorted(r[0] for r in docs.select(file.alias("file")).distinct().collect())
-    if not names:
+    sizes = {r.file: r.size for r in docs.groupBy(file.alias("file")).agg(F.sum(size).alias("size")).collect()}
+    if not sizes:
         return docs.withColumn("shard", F.lit(None).cast("int"))
-    per_file = max(1, blocks_per_shard * shards // len(names))
-    block = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(per_file)).cast("int")
-    found = docs.groupBy(file.alias("file"), block.alias("block")).agg(F.sum(size).alias("size")).collect()
+    names = sorted(sizes)
+    supply = [sizes[name] for name in names]
+    parts = spark.createDataFrame(list(zip(names, blocks_of_files(supply, blocks_per_shard * shards))), "__file string, __blocks int")
+    cut = docs.withColumns({"__file": file, "__row": F.xxhash64("_metadata.row_index")}).join(F.broadcast(parts), "__file")
+    cut = cut.withColumn("__block", F.pmod("__row", "__blocks").cast("int"))
+    found = cut.groupBy("__file", "__block").agg(F.sum(size).alias("size")).collect()
     number = {name: k for k, name in enumerate(names)}
-    blocks = {(number[r.file], r.block): r.size for r in found}
-    supply = np.zeros(len(names), np.int64)
-    for (k, _), n in blocks.items():
-        supply[k] += n
+    blocks = {(number[r["__file"]], r["__block"]): r.size for r in found}
     away = np.arange(len(names))[:, None] != np.arange(shards)[None, :]
-    target = deal_blocks(blocks, cheapest_flow(supply.tolist(), even_capacities(int(supply.sum()), shards), away))
+    target = deal_blocks(blocks, cheapest_flow(supply, even_capacities(sum(supply), shards), away))
     homes: dict[int, set[int]] = {}
     for (k, _), to in target.items():
         homes.setdefault(k, set()).add(to)
@@ -108,7 +119,7 @@ def reshard(docs: DataFrame, shards: int, blocks_per_shard: int = BLOCKS_PER_SHA
     moves = spark.createDataFrame([(names[k], b, to) for (k, b), to in target.items() if names[k] not in stays], "__file string, __block int, shard int")
     folder = scratch_folder(docs)
     columns = docs.columns
-    moved = docs.withColumns({"__file": file, "__block": block}).join(F.broadcast(moves), ["__file", "__block"]).select(*columns, "shard")
+    moved = cut.join(F.broadcast(moves), ["__file", "__block"]).select(*columns, "shard")
     moved.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
     result = spark.read.schema(moved.schema).parquet(folder)
     if whole:

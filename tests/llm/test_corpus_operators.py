@@ -165,6 +165,17 @@ def test_resharding_keeps_all_rows_and_evens_sizes(spark, odd_docs, odd_rows):
     assert resharding.reshard(spark.read.parquet(empty), 2).count() == 0
 
 
+def test_one_large_file_among_many_is_spread_evenly(spark):
+    docs = spark.createDataFrame([(k, prose(40, k)) for k in range(2000)], DOCS)
+    folder = scratch_folder(docs)
+    docs.where("doc_id < 1400").coalesce(1).write.parquet(folder)
+    docs.where("doc_id >= 1400").repartition(60).write.mode("append").parquet(folder)
+    rows = resharding.reshard(spark.read.parquet(folder), 3, 64).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(2000))
+    sizes = [sum(len(r.text) + 1 for r in rows if r.shard == k) for k in range(3)]
+    assert max(sizes) - min(sizes) < 0.02 * sum(sizes) / 3
+
+
 def test_archives_give_back_what_was_written(spark):
     long_page = "<p>é\r\n\r\n" + "x" * 200
     pages = [(1, "http://a.example/ä b", long_page), (2, None, long_page), (3, "http://b.example/\r\nX: y", "short"), (4, "u", "short"), (5, "u", None), (None, "u", long_page), (1, "again", long_page)]
