@@ -50,11 +50,18 @@ def fit_score_model(feedback: DataFrame) -> PipelineModel:
 
 
 def predict_scores(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """Add ``predicted_score`` (1-5) and its probability ``confidence``."""
-    scored = model.transform(reviews.where(F.col("product_review").isNotNull()))
-    return scored.withColumn(
-        "predicted_score", (F.col("prediction") + F.lit(SCORES[0])).cast("long")
-    ).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+    """Add ``predicted_score`` (1-5) and its probability ``confidence``, both NULL without a text."""
+    text = F.col("product_review")
+    # The tokenizer refuses NULL, so such reviews pass through the model as empty texts.
+    scored = model.transform(reviews.withColumns({"__text": text, "product_review": F.coalesce(text, F.lit(""))}))
+    has_text = F.col("__text").isNotNull()
+    return scored.withColumns(
+        {
+            "predicted_score": F.when(has_text, (F.col("prediction") + F.lit(SCORES[0])).cast("long")),
+            "confidence": F.when(has_text, F.array_max(vector_to_array(F.col("probability")))),
+            "product_review": F.col("__text"),
+        }
+    ).drop("__text")
 
 
 def reviews_needing_scores(feedback: DataFrame, lexicon: DataFrame) -> DataFrame:
