@@ -20,9 +20,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = simhash_groups.groups(simhash_groups.fingerprints(docs))
-    return docs.join(written(found.where("doc_id <> component_id").select("doc_id").distinct()), "doc_id", "left_anti")
+    """Keep one row of each group of near-duplicates: that with the smallest id, or the first without one.
+
+    Rows are told apart by their place in the files that ``docs`` is read from, so that of rows with
+    equal or null ids one stays too.
+    """
+    place = {"__file": F.col("_metadata.file_path"), "__row": F.col("_metadata.row_index")}
+    placed = docs.withColumns(place)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__file", "__row")
+    found = simhash_groups.groups(simhash_groups.fingerprints(placed.select(rank.alias("doc_id"), "text")))
+    dropped = written(found.where("doc_id <> component_id").select("doc_id.__file", "doc_id.__row"))
+    return placed.join(dropped, list(place), "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

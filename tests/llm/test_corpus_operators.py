@@ -13,8 +13,9 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from ledgerline.llm import curve_packing, repeated_passages, resharding, simhash_groups, web_archive
-from ledgerline.llm.tables import scratch_folder
+from ledgerline.llm.tables import scratch_folder, written
 
 from .conftest import DOCS, prose
 
@@ -62,6 +63,14 @@ def test_fingerprints_and_groups_of_odd_rows(odd_docs, odd_rows):
     assert simhash_groups.groups(simhash_groups.fingerprints(odd_docs.limit(0))).count() == 0
 
 
+def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
+    a, b, c, d = (prose(80, k) for k in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (2, d)]
+    docs = written(spark.createDataFrame(rows, DOCS))
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (None, b), (3, c), (2, d)])
+
+
 def without_repeats(docs: list[tuple], size: int) -> dict:
     first: dict[tuple, tuple] = {}
     for doc_id, text in sorted(docs):
