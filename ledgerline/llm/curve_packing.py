@@ -25,7 +25,9 @@ from ledgerline.llm.text import LOWER_ASCII
 LENGTH = 4096
 END_ID = 2
 PORTION = 4_000_000  # bytes of text tokenised at once
-_BUCKETS, _DIMENSIONS, _BITS = 256, 3, 5
+_BUCKETS, _DIMENSIONS = 256, 3
+_INTERVALS = 32  # between the quantiles of an axis
+_BITS = 21  # of a coordinate; three of them fill a long
 _PUNCTUATION = string.punctuation.replace("'", "").encode()
 
 
@@ -159,17 +161,18 @@ def _id_type(tokenizer_file: str) -> np.dtype:
 def along_curve(tokens: DataFrame) -> DataFrame:
     """``row`` and ``at``, the number of ids before it when the rows follow the curve.
 
-    Coordinates become equally filled intervals by quantiles of all rows. Rows of one cell, such as
-    copies, are told apart by ``row``, so a cell can spread over many tasks.
+    Quantiles of all rows cut each axis into equally filled intervals, and a coordinate is placed
+    linearly inside its interval, so the order stays fine however many rows there are. Rows of one
+    cell, such as copies, are told apart by ``row``, so a cell can spread over many tasks.
     """
     axes = tokens.select("row", "n", *[F.col("place")[k].alias(f"x{k}") for k in range(_DIMENSIONS)])
-    steps = [k / (1 << _BITS) for k in range(1, 1 << _BITS)]
+    steps = [k / _INTERVALS for k in range(_INTERVALS + 1)]
     cuts = axes.approxQuantile([f"x{k}" for k in range(_DIMENSIONS)], steps, 0.005)
 
     @F.arrow_udf("long")
     def key(x0: pa.Array, x1: pa.Array, x2: pa.Array) -> pa.Array:
-        cells = [np.searchsorted(cut, x.to_numpy(zero_copy_only=False)) for cut, x in zip(cuts, (x0, x1, x2), strict=True)]
-        return pa.array(hilbert_keys(np.column_stack(cells), _BITS))
+        shares = [np.interp(x.to_numpy(zero_copy_only=False), cut, steps) for cut, x in zip(cuts, (x0, x1, x2), strict=True)]
+        return pa.array(hilbert_keys((np.column_stack(shares) * ((1 << _BITS) - 1)).astype(np.int64), _BITS))
 
     keyed = written(axes.select("row", "n", key("x0", "x1", "x2").alias("key")))
     parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -111,6 +111,15 @@ def test_hilbert_keys_visit_each_cell_once_in_steps_of_one():
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_rows_close_in_space_stay_close_along_the_curve(spark):
+    """Points on a line in random order, far more than an axis has quantiles."""
+    line = np.random.default_rng(1).random(4000)
+    tokens = spark.createDataFrame([(k, 1, [x] * 3) for k, x in enumerate(line.tolist())], "row long, n long, place array<double>")
+    order = [r.row for r in sorted(curve_packing.along_curve(tokens).collect(), key=lambda r: r["at"])]
+    assert sorted(order) == list(range(4000))
+    assert np.abs(np.diff(line[order])).mean() < 0.002
+
+
 def test_words_tokenised_apart_give_the_ids_of_the_whole_text():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         known = curve_packing.TokenIds(file.read(), np.dtype("u2"))
