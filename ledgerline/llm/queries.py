@@ -1,21 +1,25 @@
-"""The corpus operators applied to the tables of a folder: ``documents``, ``labels``, ``benchmark``, ``pages``.
+"""The corpus operators applied to the tables of a folder: ``documents``, ``labels``, ``benchmark``,
+``pages``, ``embeddings``.
 
-Each function takes the session and the folder and returns a compact result per document or page,
-with checksums in place of texts.
+Each function takes the session and the folder and returns a compact result per document, page or
+embedding, with checksums in place of texts.
 """
 
 from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     benchmark_passages,
     curve_packing,
+    embedding_whitening,
     greedy_pieces,
     language_centroids,
+    manifest_tree,
     quality_rules,
     repeated_passages,
     resharding,
@@ -145,3 +149,43 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = scratch_folder(pages)
     records = web_archive.read_archives(web_archive.write_archives(pages, archive), archive)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def record_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash tree proof of each document, and whether the record as received still leads to the root.
+
+    To show that changes are noticed, the received ``n_chars`` is one too high in a seventh of the
+    documents, chosen by a checksum of their id.
+    """
+    docs = _table(spark, folder, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+
+    def digest(n_chars: Column) -> Column:
+        return manifest_tree.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    leaf = digest(F.col("n_chars"))
+    received = F.when(changed, digest(F.col("n_chars").cast("decimal(20,0)") + 1)).otherwise(leaf)
+    records = docs.select("doc_id", "lang", leaf.alias("leaf"), received.alias("received"))
+    proved = manifest_tree.with_proofs(records, "lang", "doc_id", "leaf")
+    root = manifest_tree.folded(F.col("received"), F.col("proof.steps"))
+    return proved.select(
+        "doc_id", "leaf", "proof.subroot", "proof.root", manifest_tree.siblings_digest(F.col("proof.steps")).alias("proof_sha256"), root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main components of each embedding, whitened, and how well they were fitted."""
+    vectors = embedding_whitening.in_steps(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    model = embedding_whitening.fit(vectors)
+    fitted = model or embedding_whitening.Whitening(0, [], *[np.zeros(0)] * 3)
+    white = embedding_whitening.with_whitened(vectors, model)
+    explained = F.array(*[F.lit(float(share)) for share in fitted.explained]).cast("array<double>")
+    return white.select("vec_id", "white.deviation", F.posexplode("white.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).cast("double").alias("identity_error"),
+    )
