@@ -20,6 +20,7 @@ from ledgerline.llm import (
     greedy_pieces,
     language_centroids,
     manifest_tree,
+    minhash_groups,
     quality_rules,
     repeated_passages,
     resharding,
@@ -173,6 +174,12 @@ def record_proofs(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their pairs of words; the first of each group is kept."""
+    found = minhash_groups.groups(_documents(spark, folder), size=2, percent=80)
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The four main components of each embedding, whitened, and how well they were fitted."""
     vectors = embedding_whitening.in_steps(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
