@@ -99,7 +99,8 @@ def _band_steps(nodes: DataFrame, band: DataFrame, base: int) -> DataFrame:
         F.when(is_left, "").otherwise(F.col("left")).alias("before"),
         F.when(is_left, F.coalesce("right", F.lit(""))).otherwise("").alias("after"),
     )
-    return own.join(above, contained).groupBy("own.tree", "own.first").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    # Too large to broadcast in earnest, so small inputs take the same way. So do leaves and their steps.
+    return own.join(above.hint("merge"), contained).groupBy("own.tree", "own.first").agg(F.sort_array(F.collect_list(step)).alias("steps"))
 
 
 def steps_to_root(leaves: DataFrame, bands: list[DataFrame]) -> DataFrame:
@@ -129,7 +130,7 @@ def _rooted(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     none = F.array().cast("array<struct<level:int,before:string,after:string>>")
     if not bands:
         return leaves.join(roots, "tree").withColumn("steps", none), roots
-    found = leaves.join(steps_to_root(leaves, bands), ["tree", "first"], "left").join(roots, "tree")
+    found = leaves.join(steps_to_root(leaves, bands).hint("merge"), ["tree", "first"], "left").join(roots, "tree")
     return found.withColumn("steps", F.coalesce("steps", none)), roots
 
 

@@ -4,11 +4,10 @@ Each of 240 universal hash functions is applied to all shingles of a text, and o
 is kept. Six of these bytes are a band. Texts that agree in a whole band share a bucket; at a
 similarity of 0.8 a pair misses all 40 buckets about once in 200,000 times.
 
-Not all pairs of a bucket are compared. Its members stand in a row, and first neighbours are compared,
-then members farther apart, up to the whole bucket. Only pairs that confirmed links don't connect yet
-are looked at. So a large group of copies takes about as many comparisons as it has members, and
-still no link is lost that would join two groups. Signatures sort out unlike pairs before whole sets
-are compared.
+Not all pairs of a bucket are compared. First each member is compared with its likeliest neighbour, a few
+times over, which connects most of a large group of copies at about one comparison a member. Then only
+members that this left outside their bucket's largest group are compared with all others there: pair
+by pair in short buckets, block by block in long ones. No link is lost that would join two groups.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected
@@ -27,7 +26,9 @@ from ledgerline.llm.text import LOWER_ASCII, run_hashes, word_codes
 from ledgerline.operators.ranking import sequence_by
 
 BANDS, ROWS = 40, 6
-GROWTH = 8  # of the distance within a bucket, from one turn to the next
+TURNS = 3  # of comparing likely neighbours
+SHORT = 16  # members of a bucket whose pairs are compared one by one
+BLOCK = 512  # members of longer buckets compared in one go
 MARGIN = 12  # percent by which the share of equal minima may fall below the similarity: over 4 standard deviations
 _CHUNK = 256
 
@@ -102,37 +103,84 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return written(sequence_by(members, [F.col("bucket"), F.col("id")]))
 
 
-def _next_neighbours(members: DataFrame) -> DataFrame:
-    """Each member paired with the nearest member before it in any of its buckets."""
-    before = members.select("bucket", F.col("id").alias("a"), (F.col("seq") + 1).alias("seq"))
-    return before.join(members, ["bucket", "seq"]).groupBy(F.col("id").alias("b")).agg(F.max("a").alias("a"))
+def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets that ``links`` don't connect yet.
 
-
-def _open_members(members: DataFrame, roots: DataFrame, near: int) -> DataFrame:
-    """Members of buckets over ``near`` places long that links don't connect yet.
-
-    Each has its ``root``, the root of ``most`` members of the bucket, and the bucket's ``start`` and ``end``.
+    Each has its ``root``, the root of ``most`` members of the bucket, how many have ``others``, and the
+    bucket's ``start`` and ``end``.
     """
-    rooted = written(members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")))
+    roots = connected(links).withColumnRenamed("node", "id")
+    rooted = written(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
     counts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("seq").alias("start"), F.max("seq").alias("end"))
     buckets = counts.groupBy("bucket").agg(
-        F.max_by("root", F.struct("n", "root")).alias("most"), F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("groups")
+        F.max_by("root", F.struct("n", "root")).alias("most"),
+        (F.sum("n") - F.max("n")).alias("others"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
     )
-    return written(rooted.join(buckets.where((F.col("groups") > 1) & (F.col("end") - F.col("start") >= near)).drop("groups"), "bucket"))
+    return written(rooted.join(buckets.where("others > 0"), "bucket"))
 
 
-def _unconnected(members: DataFrame, near: int, far: int) -> DataFrame:
-    """Pairs of open members that stand ``near`` or more but less than ``far`` places apart.
+def _met(members: DataFrame, places: Column) -> DataFrame:
+    """Members outside their bucket's largest group (``id``) with those of other groups at ``places`` (``other``)."""
+    seeking = members.where("root <> most").select("bucket", "id", "root", F.explode(places).alias("seq"))
+    partner = members.select("bucket", "seq", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    return seeking.join(partner, ["bucket", "seq"]).where("root <> other_root").select("id", "other")
 
-    One of the two lies outside the bucket's largest group, so the members of that needn't seek partners.
-    """
-    reach = F.sequence(F.greatest("start", F.col("seq") - far + 1), F.least("end", F.col("seq") + far - 1))
-    seeking = members.where("root <> most").select("id", "root", F.col("seq").alias("own"), F.explode(reach).alias("seq")).where(F.abs(F.col("own") - F.col("seq")) >= near)
-    partner = members.select("seq", F.col("id").alias("other"), F.col("root").alias("other_root"))
-    pairs = seeking.join(partner, "seq").where("root <> other_root")
+
+def _in_order(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _likeliest(members: DataFrame) -> DataFrame:
+    """Members paired with the one that stands next to them in most buckets, so most likely a similar one."""
+    times = _met(members, F.array(F.col("seq") - 1, F.col("seq") + 1)).groupBy("id", "other").agg(F.count("*").alias("times"))
+    return _in_order(times.groupBy("id").agg(F.max_by("other", F.struct("times", "other")).alias("other")))
+
+
+def _links_in_blocks(members: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups in long buckets: all members against those outside the largest group.
+
+    Both sides are dealt into blocks, so a task holds two blocks at a time whatever a bucket's length.
+    Of the links in a pair of blocks, enough are returned to connect what all of them do.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, roots, seeks = (rows[name].to_numpy() for name in ("id", "root", "seeks"))
+        sets = [np.frombuffer(found.as_py(), np.uint64) for found in rows["found"]]
+        held = np.flatnonzero(~seeks)
+        sizes = np.array([len(sets[k]) for k in held])
+        codes = np.concatenate([sets[k] for k in held]) if len(held) else np.empty(0, np.uint64)
+        order = np.argsort(codes)
+        codes, owners = codes[order], np.repeat(np.arange(len(held)), sizes)[order]
+        above = {int(root): int(root) for root in roots}
+
+        def top(root: int) -> int:
+            while above[root] != root:
+                above[root] = root = above[above[root]]
+            return root
+
+        links = []
+        for k in np.flatnonzero(seeks):
+            starts, ends = np.searchsorted(codes, sets[k], "left"), np.searchsorted(codes, sets[k], "right")
+            found = [owners[a:b] for a, b in zip(starts, ends, strict=True) if b > a]
+            shared = np.bincount(np.concatenate(found), minlength=len(held)) if found else np.zeros(len(held), int)
+            for other in held[100 * shared >= percent * (len(sets[k]) + sizes - shared)]:
+                a, b = top(int(roots[k])), top(int(roots[other]))
+                if a != b:
+                    above[a] = b
+                    links.append((int(ids[k]), int(ids[other])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    blocks = F.ceil((F.col("end") - F.col("start") + 1) / BLOCK)
+    parts = F.ceil(F.col("others") / BLOCK)
+    every = [F.explode(F.sequence(F.lit(0).cast("long"), n - 1)) for n in (blocks, parts)]
+    own = [F.floor((F.col("seq") - F.col("start")) / BLOCK), F.pmod(F.xxhash64("id"), parts)]
+    held = members.select("bucket", "id", "root", F.lit(False).alias("seeks"), own[0].alias("block"), every[1].alias("part"))
+    seeking = members.where("root <> most").select("bucket", "id", "root", F.lit(True).alias("seeks"), every[0].alias("block"), own[1].alias("part"))
+    return held.unionByName(seeking).join(whole, "id").groupBy("bucket", "block", "part").applyInArrow(compare, "a long, b long")
+
+
 def _equal_minima(left: pa.Array, right: pa.Array) -> pa.Array:
     a, b = (side.flatten().to_numpy().view(np.uint8).reshape(len(side), BANDS, 8)[:, :, :ROWS] for side in (left, right))
     return pa.array((a == b).sum(axis=(1, 2)).astype(np.int64))
@@ -163,18 +211,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int
 
 
 def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """``node`` and ``root`` of every set that is similar to another one."""
+    """Confirmed links ``a``-``b`` that connect all sets which chains of similar sets connect."""
     members = _bucket_members(sets)
     whole = written(_whole_sets(docs, sets.join(members.select("id").distinct(), "id", "left_semi").select("id", "content", "first_id"), size))
-    links = _confirmed(_next_neighbours(members), sets, whole, percent)
-    near = 1
-    while True:
-        roots = connected(links)
-        open_members = _open_members(members, roots, near)
-        if open_members.isEmpty():
-            return roots
-        links = links.unionByName(_confirmed(_unconnected(open_members, near, near * GROWTH), sets, whole, percent))
-        near *= GROWTH
+    links = _confirmed(_likeliest(members.withColumns({"root": F.col("id"), "most": F.lit(-1)})), sets, whole, percent)
+    for _ in range(TURNS - 1):
+        links = links.unionByName(_confirmed(_likeliest(_open_members(members, links)), sets, whole, percent))
+    left = _open_members(members, links)
+    long = F.col("end") - F.col("start") >= SHORT
+    few = _in_order(_met(left.where(~long), F.sequence("start", "end")))
+    return links.unionByName(_confirmed(few, sets, whole, percent)).unionByName(written(_links_in_blocks(left.where(long), whole, percent)))
 
 
 def groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +234,7 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     signed = written(signatures(docs, size).withColumn("row", F.monotonically_increasing_id()))
     same = signed.where("n_shingles > 0").groupBy("content")
     sets = written(same.agg(F.min("row").alias("id"), F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")))
-    roots = _links(docs, sets, size, percent)
+    roots = connected(_links(docs, sets, size, percent))
     rooted = sets.select("id", "content", "first_id").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("content", "component_id")
     found = signed.select("doc_id", "n_shingles", "content").join(written(named), "content", "left")
