@@ -37,10 +37,14 @@ class TokenIds(dict):
     For tokenizers that end a token at white space, and between a letter or digit and punctuation
     other than an apostrophe. A text's ids are then those of its words in a row, and a word's ids
     those of its stem and of the punctuation behind it. Words are looked up without ASCII capitals
-    if the tokenizer drops them anyway.
+    if the tokenizer drops them anyway. Texts that hold one of the tokenizer's added tokens, such as
+    ``<|endoftext|>``, in any case, are tokenised whole, since these tokens may join or cut words.
+
+    When the table is full, it starts anew, but takes over the words that are met again, so that
+    frequent words aren't tokenised again and rare ones are forgotten.
     """
 
-    LIMIT = 500_000
+    LIMIT = 300_000
     GROUP = 64  # words tokenised as one string
     MARK = b"\x01"  # stands between the words of a group
 
@@ -50,14 +54,22 @@ class TokenIds(dict):
         self.tokenizer, self.kind = Tokenizer.from_str(model), kind
         normalizer = self.tokenizer.normalizer
         self.folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.added = [token.content.encode().translate(LOWER_ASCII) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.before: dict[bytes, bytes] = {}
         (self.mark_id,) = self.tokenizer.encode(self.MARK.decode(), add_special_tokens=False).ids
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text. New words of all of them are tokenised together."""
-        rows = [(text.translate(LOWER_ASCII) if self.folds else text).split() for text in texts]
+        lowered = [text.translate(LOWER_ASCII) for text in texts]
+        whole = {k for k, text in enumerate(lowered) if any(token in text for token in self.added)}
+        rows = [() if k in whole else text.split() for k, text in enumerate(lowered if self.folds else texts)]
         if len(self) > self.LIMIT:
+            self.before = dict(self)
             self.clear()
         new = set().union(*rows) - self.keys()
+        again = new & self.before.keys()
+        self.update((word, self.before[word]) for word in again)
+        new -= again
         ends = {}
         for word in new:
             stem = word.rstrip(_PUNCTUATION)
@@ -65,12 +77,15 @@ class TokenIds(dict):
                 ends[word] = stem, word[len(stem) :]
         self._learn(list((new - ends.keys()).union(*ends.values()) - self.keys()))
         self.update((word, self[stem] + self[end]) for word, (stem, end) in ends.items())
-        return [b"".join(map(self.__getitem__, row)) for row in rows]
+        return [self._alone(texts[k]) if k in whole else b"".join(map(self.__getitem__, row)) for k, row in enumerate(rows)]
+
+    def _alone(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.kind).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
         alone = [word for word in words if self.MARK in word]
         for word in alone:
-            self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+            self[word] = self._alone(word)
         words = [word for word in words if self.MARK not in word] if alone else words
         groups = [words[k : k + self.GROUP] for k in range(0, len(words), self.GROUP)]
         between = b" " + self.MARK + b" "

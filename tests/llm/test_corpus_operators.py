@@ -214,3 +214,14 @@ def test_archives_give_back_what_was_written(spark):
         with open(folder.removeprefix("file:") + "/" + name, "rb") as file:
             assert zlib.decompressobj(31).decompress(file.read()).startswith(b"WARC/1.1\r\n")
     assert web_archive.write_archives(table.limit(0), scratch_folder(table)).count() == 0
+
+
+def test_texts_with_added_tokens_get_the_tokenizers_own_ids():
+    """Added tokens count in their own case only, wherever they stand in a text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        known = curve_packing.TokenIds(file.read(), np.dtype("u2"))
+    known.LIMIT = 3  # so that words are taken over from a full table
+    texts = ["x <|endoftext|> y", "a<|ENDOFTEXT|>b", "(<|startoftext|>word).", "plain words, and more words.", "words again", "plain words"]
+    for text in texts:
+        assert np.frombuffer(known.of([text.encode()])[0], "u2").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
