@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from ledgerline.jobs import bronze, gold, orders, quality, silver
+from ledgerline.jobs import bronze, gold, insights, orders, quality, silver
 from ledgerline.plans import runs
 
 CASES = [
@@ -60,6 +60,11 @@ CASES = [
     ("discount_band_check", orders.discount_band_check, orders.DISCOUNT_BAND_CHECK_SQL),
     ("orders_latest_upsert", orders.orders_latest_upsert, orders.ORDERS_LATEST_UPSERT_SQL),
     ("membership_term_check", orders.membership_term_check, orders.MEMBERSHIP_TERM_CHECK_SQL),
+    ("revenue_restatement", insights.revenue_restatement, insights.REVENUE_RESTATEMENT_SQL),
+    ("membership_movement", insights.membership_movement, insights.MEMBERSHIP_MOVEMENT_SQL),
+    ("customer_profile", insights.customer_profile, insights.CUSTOMER_PROFILE_SQL),
+    ("order_outcome_cube", insights.order_outcome_cube, insights.ORDER_OUTCOME_CUBE_SQL),
+    ("step_health", insights.step_health, insights.STEP_HEALTH_SQL),
     ("run_summary", runs.run_summary, runs.RUN_SUMMARY_SQL),
 ]
 
