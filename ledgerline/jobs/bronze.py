@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline import rules
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators.conform import coerce, conform_columns, schema_drift
-from ledgerline.sources.zones import read_table, write_table
+from ledgerline.sources.zones import publish, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,7 @@ def write_bronze(t: RetailTables, table: str) -> BronzeResult:
 def _bronze_job(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     t = RetailTables(spark, landing_dir)
     result = write_bronze(t, table)
+    publish(spark, t.lake, [result.path])
     return read_table(spark, result.path)
 
 

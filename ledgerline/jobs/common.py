@@ -9,14 +9,16 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 
 from ledgerline.jobs.model import RetailTables
+from ledgerline.sources import zones
 from ledgerline.sources.zones import read_table, write_table
 
 
 def publish(
     t: RetailTables, zone: str, name: str, df: DataFrame, order_by: list[Column] | None = None
 ) -> DataFrame:
-    """Write ``df`` as table ``name`` of ``zone`` and return it read back (sorted if asked)."""
+    """Write ``df`` as the current table ``name`` of ``zone`` and return it read back (sorted if asked)."""
     path = write_table(df, t.lake.path(zone, name))
+    zones.publish(t.spark, t.lake, [path])
     out = read_table(t.spark, path)
     return out.orderBy(*order_by) if order_by else out
 

@@ -14,7 +14,7 @@ from ledgerline.contracts import load_contracts
 from ledgerline.operators import silver
 from ledgerline.operators.conform import ConformReport, conform_columns
 from ledgerline.session import lake_root
-from ledgerline.sources.landing import read_landing
+from ledgerline.sources.landing import list_files, read_files, read_landing
 from ledgerline.sources.zones import Lake, new_run, read_table, write_table
 
 # Business date on which membership activity of customers is judged, unless given: the
@@ -69,6 +69,14 @@ class RetailTables:
         """A landing or reference table as it arrived."""
         return read_landing(self.spark, self.landing_dir, table, self.fmt)
 
+    def landed_files(self, table: str) -> DataFrame:
+        """The files that a landing table consists of."""
+        return list_files(self.spark, f"{self.landing_dir}/{table}.{self.fmt}")
+
+    def raw_files(self, table: str, paths: list[str]) -> DataFrame:
+        """Some of a landing table's files as they arrived."""
+        return read_files(self.spark, paths, self.fmt)
+
     def conformed(self, table: str) -> tuple[DataFrame, ConformReport]:
         return conform_columns(self.raw(table), self.contracts[table], email_salt=self.email_salt)
 

@@ -3,6 +3,8 @@ denormalisation, opt-in integrity rules and the latest-version table."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import rules
@@ -10,7 +12,8 @@ from ledgerline.jobs.bronze import BRONZE_CTES_SQL, BRONZE_ORDERS_WITH_ARRIVAL_S
 from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.silver import R2_SQL, SILVER_CTES_SQL
 from ledgerline.operators import commerce, integrity
-from ledgerline.operators.upsert import append_batch, latest_by_key, read_latest
+from ledgerline.operators.trusted_sales import TrustedSales
+from ledgerline.operators.upsert import append_batch, latest_by_key, read_latest, unmerged_files
 from ledgerline.operators.conform import conform_with_passthrough
 
 # Seed of the repeatable draws.
@@ -111,19 +114,31 @@ def membership_term_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Merge landed orders into a table holding one current row per order id.
+    """Merge newly landed orders into a table holding one current row per order id.
 
-    The landed rows are appended to a keyed table that outlives the run, so orders of earlier
-    deliveries stay. The latest version of each order is taken on reading, so appending rows again
-    leaves the result unchanged.
+    The table outlives the run, so orders of earlier deliveries stay. A log beside it lists the landing
+    files already merged, and only new or changed ones are read. The log is written last: after a stop,
+    files are merged again, which changes nothing, as the latest version of each order is taken on reading.
     """
     t = RetailTables(spark, landing_dir)
-    landed = conform_with_passthrough(t.raw(rules.ORDERS), t.contracts[rules.ORDERS], ["ingested_at"])
-    path = t.lake.keyed("orders_current")
-    append_batch(landed, path)
+    path, log = t.lake.keyed("orders_current"), t.lake.keyed("orders_current_files")
+    files = unmerged_files(t.landed_files(rules.ORDERS), log)
+    if files:
+        landed = t.raw_files(rules.ORDERS, [f.path for f in files])
+        append_batch(conform_with_passthrough(landed, t.contracts[rules.ORDERS], ["ingested_at"]), path)
+        append_batch(spark.createDataFrame(files).coalesce(1), log)
     return read_latest(spark, path, "order_id", "ingested_at")
 
 
+def refresh_trusted_sales(t: RetailTables, batch: DataFrame) -> TrustedSales:
+    """Apply one batch of landed orders to the lasting sales table, checked against all products and customers."""
+    contract = t.contracts[rules.ORDERS]
+    tables = TrustedSales(t.spark, t.lake.keyed("trusted_sales"))
+    months = tables.store(conform_with_passthrough(batch, contract, ["ingested_at"]), t.lake.path("bronze", f"orders_batch_{uuid4().hex}"))
+    tables.refresh(months, contract, rules.RETAIL_RULES[rules.ORDERS], {rules.PRODUCTS: t.products, rules.CUSTOMERS: t.customers})
+    return tables
+
+
 # DuckDB text of U(key, salt) with seed 42: first 8 hex digits of MD5 over 2^32.
 _U_SQL = "(('0x' || left(md5('42:{salt}:' || {key}), 8))::UBIGINT::DOUBLE / 4294967296.0)"
 

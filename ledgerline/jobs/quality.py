@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline import rules
+from ledgerline.contracts import primary_key
 from ledgerline.jobs.bronze import BRONZE_CTES_SQL
 from ledgerline.jobs.gold import build_revenue_summary
 from ledgerline.jobs.common import run_concurrently, small_result
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators import quality
 from ledgerline.functions.numeric import r2
-from ledgerline.sources.zones import read_table, write_quarantine_csv, write_table
+from ledgerline.sources.zones import publish, read_table, write_quarantine_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -60,12 +62,12 @@ def loadable_parents(t: RetailTables, table: str) -> dict[str, DataFrame]:
     return parents
 
 
-def flag_table(t: RetailTables, table: str) -> FlaggedTable:
+def flag_table(t: RetailTables, table: str, settings: Mapping[str, bool] | None = None) -> FlaggedTable:
     """The bronze table with one failure flag per default check."""
     bronze = t.bronze(table)
     parents = loadable_parents(t, table)
     flagged, specs = quality.flag_checks(
-        bronze, t.contracts[table], rules.RETAIL_RULES[table], parents
+        bronze, t.contracts[table], rules.RETAIL_RULES[table], parents, settings
     )
     return FlaggedTable(table, flagged, specs, bronze.columns)
 
@@ -159,6 +161,7 @@ def _write_nested_report(t: RetailTables, report: DataFrame) -> str:
     )
     path = t.lake.path("reports", "quality_report")
     nested.coalesce(1).write.mode("overwrite").json(path)
+    publish(t.spark, t.lake, [path])
     return path
 
 
@@ -214,7 +217,7 @@ def _quarantine(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Write the table's quarantined rows once, copy them to CSV and return them."""
     t = RetailTables(spark, landing_dir)
     rows = read_table(spark, write_table(flag_table(t, table).quarantine(), t.lake.path("quarantine", f"{table}_rows")))
-    write_quarantine_csv(rows, t.lake.path("quarantine", table))
+    publish(spark, t.lake, [write_quarantine_csv(rows, t.lake.path("quarantine", table))])
     return rows
 
 
@@ -238,6 +241,32 @@ def quarantine_feedback(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _quarantine(spark, landing_dir, rules.FEEDBACK)
 
 
+# Settings for reviewing failed rows: deliveries before their order are held back, unknown regions aren't.
+REVIEW_SETTINGS = {"date_logic::delivery>=order": True, "enum_check::customer_region": False}
+
+
+def quarantine_reasons(spark: SparkSession, landing_dir: str, settings: Mapping[str, bool] = REVIEW_SETTINGS) -> DataFrame:
+    """Every failing bronze row with the checks it failed, what each demands, and whether it is quarantined.
+
+    ``settings`` turn the quarantine on or off per check. The quarantined rows of each table are written
+    as CSV files that replace the earlier ones.
+    """
+    t = RetailTables(spark, landing_dir)
+    t.contracts
+
+    def reasons(table: str) -> DataFrame:
+        checked = flag_table(t, table, settings)
+        path = write_table(quality.failing_rows(checked.flagged, checked.specs, checked.columns), t.lake.path("quarantine", f"{table}_reasons"))
+        failing = read_table(spark, path)
+        rows = write_quarantine_csv(failing.where("quarantined").select(checked.columns), t.lake.path("quarantine", table))
+        publish(spark, t.lake, [path, rows])
+        key = F.col(primary_key(t.contracts[table])).alias("row_key")
+        return failing.select(F.lit(table).alias("table_name"), key, "failed_checks", "details", "quarantined")
+
+    parts = run_concurrently([lambda tb=table: reasons(tb) for table in rules.RETAIL_TABLES])
+    return reduce(DataFrame.unionByName, parts)
+
+
 def clean_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Bronze order rows passing every quarantining check; order ids are unique here."""
     return flag_table(RetailTables(spark, landing_dir), rules.ORDERS).clean()
@@ -387,3 +416,51 @@ x AS (
 )
 SELECT * FROM x WHERE missing_product OR missing_customer
 """
+
+# The demand of each check and whether it quarantines under REVIEW_SETTINGS.
+_DEMANDS_SQL = {
+    "null_check": "'Column ''' || {c} || ''' must not be null'",
+    "pk_unique": "'Primary key ''' || {c} || ''' must be unique'",
+    "range_check": "'Column ''' || {c} || ''' failed range constraint'",
+}
+_OTHER_DEMANDS_SQL = {
+    "enum_check::order_status": "Column 'order_status' must be one of ['Cancelled', 'Delivered', 'Returned']",
+    "enum_check::payment_method": "Column 'payment_method' must be one of ['Cash on Delivery', 'Credit Card', 'Debit Card', 'EMI', 'Net Banking', 'UPI']",
+    "enum_check::payment_status": "Column 'payment_status' must be one of ['Paid', 'Refunded']",
+    "enum_check::customer_region": "Column 'customer_region' must be one of ['Central', 'East', 'North', 'South', 'West']",
+    "enum_check::customer_gender": "Column 'customer_gender' must be one of ['Female', 'Male', 'Other']",
+    "enum_check::product_category": "Column 'product_category' must be one of ['Apparel', 'Electronics', 'Furniture', 'Grocery', 'Sports']",
+    "enum_check::currency": "Column 'currency' must be one of ['INR']",
+    "date_logic::delivery>=order": "delivery_date must be >= order_date",
+    "date_logic::prime_end>prime_start": "prime_end_date must be > prime_start_date",
+    "fk_check::orders→products": "'product_id' references missing values in parent 'product_id'",
+    "fk_check::orders→customers": "'customer_id' references missing values in parent 'customer_id'",
+    "fk_check::feedback→orders": "'order_id' references missing values in parent 'order_id'",
+}
+
+
+def _demand_sql(name: str) -> str:
+    kind, column = name.split("::")
+    if kind in _DEMANDS_SQL:
+        return _DEMANDS_SQL[kind].format(c=f"'{column}'")
+    return "'" + _OTHER_DEMANDS_SQL[name].replace("'", "''") + "'"
+
+
+def _reasons_sql(table: str, key: str, bronze: str, checks: list[tuple[str, str, bool]]) -> str:
+    names = ", ".join(f"CASE WHEN f{i} THEN '{name}' END" for i, (name, _, _) in enumerate(checks))
+    demands = ", ".join(f"CASE WHEN f{i} THEN {_demand_sql(name)} END" for i, (name, _, _) in enumerate(checks))
+    held = " OR ".join(f"f{i}" for i, (name, _, on) in enumerate(checks) if REVIEW_SETTINGS.get(name, on))
+    return (
+        f"(WITH {_flagged_sql(bronze, checks)} SELECT '{table}' AS table_name, {key} AS row_key, "
+        f"list_filter([{names}], lambda x: x IS NOT NULL) AS failed_checks, "
+        f"list_filter([{demands}], lambda x: x IS NOT NULL) AS details, ({held}) AS quarantined "
+        f"FROM flagged WHERE {' OR '.join(f'f{i}' for i in range(len(checks)))})"
+    )
+
+
+QUARANTINE_REASONS_SQL = f"WITH {BRONZE_CTES_SQL} " + " UNION ALL ".join([
+    _reasons_sql("products_data", "product_id", "bronze_products", _PRODUCT_CHECKS_SQL),
+    _reasons_sql("customers_data", "customer_id", "bronze_customers", _CUSTOMER_CHECKS_SQL),
+    _reasons_sql("orders_data", "order_id", "bronze_orders", _ORDER_CHECKS_SQL),
+    _reasons_sql("feedback_data", "feedback_id", "bronze_feedback", _FEEDBACK_CHECKS_SQL),
+])

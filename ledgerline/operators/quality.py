@@ -10,6 +10,7 @@ that repeat; the foreign-key check joins to the parent's distinct keys.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,11 +27,12 @@ RESULT_COLUMNS = ["position", "check", "passed", "rows_failed", "total_rows", "f
 
 @dataclass(frozen=True)
 class CheckSpec:
-    """One named check: its flag column on the flagged frame and whether it quarantines."""
+    """One named check: its flag column on the flagged frame, whether it quarantines, and what it demands."""
 
     name: str
     flag: str
     quarantine: bool = True
+    detail: str = ""
 
 
 def _range_fail(col: Column, rule: RangeRule) -> Column:
@@ -57,49 +59,52 @@ def flag_checks(
     contract: StructType,
     rules: TableRules,
     parents: dict[str, DataFrame] | None = None,
+    settings: Mapping[str, bool] | None = None,
 ) -> tuple[DataFrame, list[CheckSpec]]:
     """Add one non-NULL boolean failure flag per check to ``df``.
 
     Checks, in report order: not-null for each non-nullable contract column, primary-key
     uniqueness, allowed values, numeric ranges, date order, then foreign keys. A check
     whose column is absent is skipped, as is a foreign key whose parent is not given.
-    Each range, date-order and foreign-key rule says whether its failures also quarantine the
-    row; all of them lower the score.
+    A failed check lowers the score. Whether it also quarantines the row is said by ``settings`` under
+    the check's name, or else by its rule: date order doesn't unless asked, the others do.
     """
-    parents = parents or {}
+    parents, settings = parents or {}, settings or {}
     present = set(df.columns)
     specs: list[CheckSpec] = []
     flags: list[Column] = []
 
-    def add(name: str, cond: Column, quarantine: bool = True) -> None:
+    def add(name: str, cond: Column, detail: str, quarantine: bool = True) -> None:
         flag = f"__chk{len(specs)}"
-        specs.append(CheckSpec(name, flag, quarantine))
+        specs.append(CheckSpec(name, flag, settings.get(name, quarantine), detail))
         flags.append(F.coalesce(cond, F.lit(False)).alias(flag))
 
     for name in [f.name for f in contract if not f.nullable]:
         if name in present:
-            add(f"null_check::{name}", _is_missing(df, name))
+            add(f"null_check::{name}", _is_missing(df, name), f"Column '{name}' must not be null")
 
     flagged = df
     pk = primary_key(contract)
     if pk and pk in present:
         flagged = _with_duplicate_key_flag(flagged, pk, "__dup_key")
-        add(f"pk_unique::{pk}", F.col("__dup_key"))
+        add(f"pk_unique::{pk}", F.col("__dup_key"), f"Primary key '{pk}' must be unique")
 
     for column, allowed in rules.allowed_values:
         if column in present:
             c = F.col(column)
-            add(f"enum_check::{column}", c.isNotNull() & ~c.isin(list(allowed)))
+            add(f"enum_check::{column}", c.isNotNull() & ~c.isin(list(allowed)), f"Column '{column}' must be one of {sorted(allowed)}")
 
     for rule in rules.ranges:
         if rule.column in present:
-            add(f"range_check::{rule.column}", _range_fail(F.col(rule.column), rule), rule.quarantine)
+            detail = f"Column '{rule.column}' failed range constraint"
+            add(f"range_check::{rule.column}", _range_fail(F.col(rule.column), rule), detail, rule.quarantine)
 
     for rule in rules.date_order:
         if rule.later in present and rule.earlier in present:
             later, earlier = F.col(rule.later), F.col(rule.earlier)
             bad = (later < earlier) if rule.allow_equal else (later <= earlier)
-            add(rule.name, later.isNotNull() & earlier.isNotNull() & bad, rule.quarantine)
+            detail = f"{rule.later} must be {'>=' if rule.allow_equal else '>'} {rule.earlier}"
+            add(rule.name, later.isNotNull() & earlier.isNotNull() & bad, detail, rule.quarantine)
 
     for fk in rules.foreign_keys:
         parent = parents.get(fk.parent_table)
@@ -107,7 +112,8 @@ def flag_checks(
             continue
         found = f"__fk{len(specs)}"
         flagged = _with_parent_match(flagged, fk.column, parent, fk.parent_column, found, keys_from=df)
-        add(f"fk_check::{fk.label}", F.col(fk.column).isNotNull() & F.col(found).isNull(), fk.quarantine)
+        detail = f"'{fk.column}' references missing values in parent '{fk.parent_column}'"
+        add(f"fk_check::{fk.label}", F.col(fk.column).isNotNull() & F.col(found).isNull(), detail, fk.quarantine)
 
     out = flagged.select(*[F.col(f"`{c}`") for c in df.columns], *flags)
     return out, specs
@@ -233,6 +239,15 @@ def quarantine_rows(flagged: DataFrame, specs: list[CheckSpec], columns: list[st
     return flagged.where(quarantine_condition(specs)).select(*[F.col(f"`{c}`") for c in columns])
 
 
+def failing_rows(flagged: DataFrame, specs: list[CheckSpec], columns: list[str]) -> DataFrame:
+    """Rows failing any check, with the names and demands of the failed ones and whether they quarantine it."""
+    failed = F.array_compact(F.array(*[F.when(F.col(s.flag), F.struct(F.lit(s.name).alias("name"), F.lit(s.detail).alias("detail"))) for s in specs]))
+    rows = flagged.select(*[F.col(f"`{c}`") for c in columns], failed.alias("__failed"), quarantine_condition(specs).alias("quarantined"))
+    return rows.where(F.size("__failed") > 0).select(
+        *[F.col(f"`{c}`") for c in columns], F.col("__failed.name").alias("failed_checks"), F.col("__failed.detail").alias("details"), "quarantined"
+    )
+
+
 def clean_rows(flagged: DataFrame, specs: list[CheckSpec], columns: list[str]) -> DataFrame:
     """The complement of :func:`quarantine_rows`: rows passing every quarantining check."""
     return flagged.where(~quarantine_condition(specs)).select(*[F.col(f"`{c}`") for c in columns])

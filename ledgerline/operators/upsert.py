@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """The row with the greatest ``order_col`` for each non-NULL ``key``.
+def latest_by_key(df: DataFrame, key: str, order_col: str, within: Sequence[str] = ()) -> DataFrame:
+    """The row with the greatest ``order_col`` for each non-NULL ``key`` (per value of ``within``, if given).
 
     ``max_by`` is a partial aggregate, so each task reduces its rows per key before the
     shuffle and a hot key never gathers all its versions in one place. Rows equal in key
@@ -17,7 +19,7 @@ def latest_by_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """
     latest = (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(key, *within)
         .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in df.columns]), F.col(order_col)).alias("__row"))
     )
     return latest.select("__row.*")
@@ -32,6 +34,17 @@ def append_batch(batch: DataFrame, table_path: str) -> None:
     batch.write.parquet(f"{table_path}/{uuid4().hex}")
 
 
+def unmerged_files(files: DataFrame, log_path: str) -> list[Row]:
+    """The landing files that the log at ``log_path`` doesn't list with the same size and time of change."""
+    try:
+        merged = files.sparkSession.read.schema(files.schema).option("recursiveFileLookup", True).parquet(log_path)
+        files = files.join(merged, files.columns, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return files.collect()
+
+
 def read_latest(spark: SparkSession, table_path: str, key: str, order_col: str) -> DataFrame:
     """The current row of each key over all batches. A column that a batch lacks is NULL in its rows."""
     versions = spark.read.option("recursiveFileLookup", True).option("mergeSchema", True).parquet(table_path)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import rules
 from ledgerline.jobs.model import RetailTables
 from ledgerline.operators.audit import LineageEntry, read_lineage, run_summary as summarise_runs
 from ledgerline.plans import stages
 from ledgerline.sources.landing import landing_file_audit as audit_files
-from ledgerline.sources.zones import publish
+from ledgerline.sources.zones import publish, read_table
 
 # Landing entries a complete delivery holds.
 EXPECTED_LANDING = [
@@ -41,52 +43,57 @@ def run_stage(t: RetailTables, run_id: str, stage) -> stages.StageResult:
     return result
 
 
+def run_stages(t: RetailTables, *steps) -> tuple[str, list[stages.StageResult]]:
+    """Run stages in order, then publish all tables that they wrote; returns the run's id and their results."""
+    run_id = stages.new_run_id()
+    results = [run_stage(t, run_id, step) for step in steps]
+    publish(t.spark, t.lake, [path for result in results for path in result.lineage.outputs])
+    return run_id, results
+
+
 def govern_all_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Conform and mask the four landing tables into bronze with a compliance row each."""
-    t = RetailTables(spark, landing_dir)
-    return run_stage(t, stages.new_run_id(), stages.govern).summary
+    return run_stages(RetailTables(spark, landing_dir), stages.govern)[1][-1].summary
+
+
+def landing_to_bronze(t: RetailTables) -> DataFrame:
+    """Bring the four landing tables to bronze, and return their rows as one table.
+
+    For landing files of any format and column order. ``table_name`` names a row's table; columns of the
+    others are NULL. A table that can't be brought to bronze stops the job, so no row is lost unnoticed.
+    """
+    result = run_stages(t, stages.govern)[1][0]
+    if result.lineage.status != "success":
+        raise RuntimeError(f"not all tables reached bronze: {result.lineage.notes}")
+    order = [rules.ORDERS, rules.CUSTOMERS, rules.PRODUCTS, rules.FEEDBACK]
+    parts = [read_table(t.spark, t.lake.path("bronze", name)).select(F.lit(name).alias("table_name"), "*") for name in order]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def silver_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze, then build and write the four silver tables from it; row counts."""
-    t = RetailTables(spark, landing_dir)
-    run_id = stages.new_run_id()
-    run_stage(t, run_id, stages.govern)
-    return run_stage(t, run_id, stages.build_silver).summary
+    return run_stages(RetailTables(spark, landing_dir), stages.govern, stages.build_silver)[1][-1].summary
 
 
 def quality_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze, then validate, score and quarantine each table; one row per table."""
-    t = RetailTables(spark, landing_dir)
-    run_id = stages.new_run_id()
-    run_stage(t, run_id, stages.govern)
-    return run_stage(t, run_id, stages.validate).summary
+    return run_stages(RetailTables(spark, landing_dir), stages.govern, stages.validate)[1][-1].summary
 
 
 def catalog_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze, then create and fully reload the catalog tables, parents first."""
-    t = RetailTables(spark, landing_dir)
-    run_id = stages.new_run_id()
-    run_stage(t, run_id, stages.govern)
-    return run_stage(t, run_id, stages.load_catalog).summary
+    return run_stages(RetailTables(spark, landing_dir), stages.govern, stages.load_catalog)[1][-1].summary
 
 
 def gold_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write bronze and silver, then build the nine gold tables from silver; row counts."""
-    t = RetailTables(spark, landing_dir)
-    run_id = stages.new_run_id()
-    run_stage(t, run_id, stages.govern)
-    run_stage(t, run_id, stages.build_silver)
-    return run_stage(t, run_id, stages.build_gold).summary
+    return run_stages(RetailTables(spark, landing_dir), stages.govern, stages.build_silver, stages.build_gold)[1][-1].summary
 
 
 def run_landing_to_gold(t: RetailTables) -> tuple[str, DataFrame]:
-    """Every stage in order, then the run is published; returns its id and a per-stage summary."""
-    run_id = stages.new_run_id()
-    results = []
-    for stage in (stages.govern, stages.build_silver, stages.validate, stages.load_catalog, stages.build_gold):
-        results.append(run_stage(t, run_id, stage).lineage)
-    publish(t.spark, t.lake)
+    """Every stage in order, then all their tables are published; returns the run's id and a per-stage summary."""
+    run_id, done = run_stages(t, stages.govern, stages.build_silver, stages.validate, stages.load_catalog, stages.build_gold)
+    results = [result.lineage for result in done]
     summary = t.spark.createDataFrame(
         [(e.agent, e.status, e.rows_in, e.rows_out, round(e.elapsed_s, 3)) for e in results],
         "stage string, status string, rows_in long, rows_out long, elapsed_s double",

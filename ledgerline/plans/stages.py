@@ -93,7 +93,7 @@ def govern(t: RetailTables, run_id: str) -> StageResult:
         agent="governance",
         run_id=run_id,
         inputs=[f"{t.landing_dir}/{name}" for name in rules.RETAIL_TABLES],
-        outputs=[r[7] for r in records if r[7]],
+        outputs=[r[7] for r in records if r[7]] + [t.lake.path("reports", "compliance")],
         rows_in=sum(r[1] for r in records),
         rows_out=sum(r[2] for r in records),
         status="success" if compliant else ("failed" if not any(r[6] == "success" for r in records) else "partial"),
@@ -260,7 +260,7 @@ def build_gold(t: RetailTables, run_id: str) -> StageResult:
     entry = LineageEntry(
         "insight", run_id,
         [t.lake.path("silver", n) for n in SILVER_TABLES],
-        [t.lake.path("gold", n) for n in GOLD_TABLES] + [t.lake.path("reports", "metrics_snapshot")],
+        [t.lake.path("gold", n) for n in GOLD_TABLES] + [t.lake.path("gold", "metrics_snapshot"), t.lake.path("reports", "metrics_snapshot")],
         rows_in=rows_in_zone(t, "silver", SILVER_TABLES), rows_out=sum(r[1] for r in rows), status="success",
         elapsed_s=time.perf_counter() - started,
     )

@@ -51,7 +51,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def lake_root(spark: SparkSession) -> str:
     """Root folder of all lakes: ``spark.ledgerline.lake.root``, or a folder beside the checkpoints.
 
-    Both are shared by all executors. It is an error if neither is configured.
+    Both are shared by all executors. It is an error if neither is configured. A session's own
+    checkpoints lie in a subfolder that no later session sees, so the folder above it is used: tables
+    and logs that outlast a run are found again by the next session.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
-    return root.rstrip("/") if root else checkpoint_dir(spark).rstrip("/") + "/ledgerline"
+    if root:
+        return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    shared = configured.rstrip("/") if configured else checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{shared}/ledgerline"

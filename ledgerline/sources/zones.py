@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -38,16 +39,27 @@ def new_run(base: str) -> Lake:
     return Lake(f"{base}/runs/{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex[:8]}", base)
 
 
-def publish(spark: SparkSession, lake: Lake) -> None:
-    """Name a finished run as the current one, by a small file written last."""
-    pointer = spark.createDataFrame([(time.time_ns(), lake.root)], "published_ns long, root string")
-    pointer.coalesce(1).write.json(f"{lake.base}/published/{lake.root.rsplit('/', 1)[-1]}-{uuid4().hex[:8]}")
+PUBLISHED = "published_ns long, name string, path string"
 
 
-def current_run(spark: SparkSession, base: str) -> Lake:
-    """The run published last."""
-    pointers = spark.read.schema("published_ns long, root string").option("recursiveFileLookup", True).json(f"{base}/published")
-    return Lake(pointers.orderBy(pointers.published_ns.desc()).first().root, base)
+def publish(spark: SparkSession, lake: Lake, paths: Iterable[str]) -> None:
+    """Make tables that a run has written the current ones, all at once, by a small file written last.
+
+    Readers who already hold an earlier version can go on reading it.
+    """
+    now = time.time_ns()
+    tables = [(now, path.removeprefix(lake.root + "/"), path) for path in paths if path.startswith(lake.root + "/")]
+    if tables:
+        spark.createDataFrame(tables, PUBLISHED).coalesce(1).write.json(f"{lake.base}/published/{uuid4().hex}")
+
+
+def current_path(spark: SparkSession, base: str, zone: str, table: str) -> str:
+    """Folder of the version of a table that was published last."""
+    published = spark.read.schema(PUBLISHED).option("recursiveFileLookup", True).json(f"{base}/published")
+    last = published.where(published.name == f"{zone}/{table}").orderBy(published.published_ns.desc()).first()
+    if last is None:
+        raise LookupError(f"{zone}/{table} has not been published in {base}")
+    return last.path
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -60,6 +60,7 @@ CASES = [
     ("discount_band_check", orders.discount_band_check, orders.DISCOUNT_BAND_CHECK_SQL),
     ("orders_latest_upsert", orders.orders_latest_upsert, orders.ORDERS_LATEST_UPSERT_SQL),
     ("membership_term_check", orders.membership_term_check, orders.MEMBERSHIP_TERM_CHECK_SQL),
+    ("quarantine_reasons", quality.quarantine_reasons, quality.QUARANTINE_REASONS_SQL),
     ("revenue_restatement", insights.revenue_restatement, insights.REVENUE_RESTATEMENT_SQL),
     ("membership_movement", insights.membership_movement, insights.MEMBERSHIP_MOVEMENT_SQL),
     ("customer_profile", insights.customer_profile, insights.CUSTOMER_PROFILE_SQL),

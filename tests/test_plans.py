@@ -16,7 +16,7 @@ from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.orders import orders_latest_upsert
 from ledgerline.operators.audit import read_lineage
 from ledgerline.plans import runs, stages
-from ledgerline.sources.zones import current_run, read_table, write_quarantine_csv
+from ledgerline.sources.zones import current_path, read_table, write_quarantine_csv
 
 TABLES = ["orders_data", "customers_data", "products_data", "feedback_data", "memberships",
           "column_contracts", "review_lexicon", "step_records"]
@@ -39,7 +39,10 @@ def test_rerun_gives_the_same_gold_tables(spark, small_dir):
     second = {n: rows_of_spark(read_table(spark, again.lake.path("gold", n))) for n in first}
     assert first == second
     assert rows_of_spark(read_table(spark, t.lake.path("gold", "revenue_summary"))) == first["revenue_summary"]
-    assert current_run(spark, t.lake.base) == again.lake
+    assert current_path(spark, t.lake.base, "gold", "revenue_summary") == again.lake.path("gold", "revenue_summary")
+    bronze_customers(spark, small_dir)
+    assert current_path(spark, t.lake.base, "bronze", "customers_data") != again.lake.path("bronze", "customers_data")
+    assert current_path(spark, t.lake.base, "bronze", "orders_data") == again.lake.path("bronze", "orders_data")
     lineage = read_lineage(spark, t.lake.lineage)
     assert lineage.select("run_id").distinct().count() >= 2
     landed = sum(t.raw(name).count() for name in rules.RETAIL_TABLES)

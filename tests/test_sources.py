@@ -29,7 +29,7 @@ def test_csv_binds_by_name_and_keeps_text(spark, scratch):
             column("retail_price_per_unit", "decimal"),
         ]
     )
-    bronze, report = conform_columns(read_landing_csv(spark, path), contract)
+    bronze, report = conform_columns(read_landing_csv(spark, [path]), contract)
     assert bronze.columns == ["product_id", "product_name", "product_category", "retail_price_per_unit"]
     rows = sorted(bronze.collect())
     assert rows[0] == ("007", 'Mug "Large"', None, 12.5)
