@@ -116,7 +116,7 @@ def steps_to_root(leaves: DataFrame, bands: list[DataFrame]) -> DataFrame:
         steps = _band_steps(nodes, bands[k], base)
         if found is not None:
             rest = found.select("tree", F.shiftright("first", base + BAND).alias("block"), F.col("steps").alias("rest"))
-            steps = steps.withColumn("block", F.shiftright("first", base + BAND)).join(rest, ["tree", "block"], "left")
+            steps = steps.withColumn("block", F.shiftright("first", base + BAND)).join(rest.hint("merge"), ["tree", "block"], "left")
             steps = steps.select("tree", "first", F.coalesce(F.concat("steps", "rest"), "steps").alias("steps"))
         found = steps
     return found
