@@ -10,7 +10,7 @@ from ledgerline.jobs.common import publish
 from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.orders import ORDERS_LATEST_UPSERT_SQL, current_orders
 from ledgerline.jobs.silver import R2_SQL, SILVER_CTES_SQL
-from ledgerline.operators import customers, movement, outcomes
+from ledgerline.operators import customers, loyalty, movement, outcomes
 from ledgerline.operators import step_health as health
 from ledgerline.operators.conform import conform_with_passthrough
 
@@ -36,6 +36,20 @@ def customer_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     return publish(t, "gold", "customer_profile", profile)
 
 
+def cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many customers of each month of first purchase keep buying, and their revenue so far."""
+    t = RetailTables(spark, landing_dir)
+    orders = current_orders(t, ["customer_id", "order_date", "order_status", "final_amount"])
+    return publish(t, "gold", "cohort_retention", loyalty.cohort_retention(orders))
+
+
+def membership_payback(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders, revenue and discounts in equal periods before and after customers became members."""
+    t = RetailTables(spark, landing_dir)
+    orders = current_orders(t, ["customer_id", "order_date", "order_status", "final_amount", "total_discount"])
+    return publish(t, "gold", "membership_payback", loyalty.membership_payback(orders, t.raw("memberships")))
+
+
 def order_outcome_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cancellation and return rates for every combination of category, region, payment and membership."""
     t = RetailTables(spark, landing_dir)
@@ -153,3 +167,40 @@ SELECT h.agent, h.step, strftime(h.m, '%Y-%m') AS month, h.attempts, h.failures,
   h.p95_elapsed_s, p.p95_elapsed_s AS previous_p95_s
 FROM h LEFT JOIN h p ON p.agent = h.agent AND p.step = h.step AND p.m = h.m - INTERVAL 1 MONTH
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH cur AS ({ORDERS_LATEST_UPSERT_SQL}),
+p AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS m, final_amount::DECIMAL(22,2) AS amount,
+        min(date_trunc('month', order_date)::DATE) OVER (PARTITION BY customer_id) AS cohort
+      FROM cur WHERE order_status = 'Delivered' AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+r AS (
+  SELECT k.cohort, n.m, count(DISTINCT p.customer_id) AS customers,
+    count(DISTINCT p.customer_id) FILTER (WHERE p.m = n.m) AS active,
+    sum(amount) FILTER (WHERE p.m = n.m) AS revenue, sum(amount) FILTER (WHERE p.m <= n.m) AS so_far
+  FROM (SELECT DISTINCT cohort FROM p) k JOIN (SELECT DISTINCT m FROM p) n ON n.m >= k.cohort JOIN p ON p.cohort = k.cohort
+  GROUP BY 1, 2
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, strftime(m, '%Y-%m') AS month, date_diff('month', cohort, m)::INTEGER AS months_since,
+  customers AS cohort_customers, active AS active_customers, {R2_SQL.format(x="active::DOUBLE / customers * 100")} AS retention_pct,
+  coalesce(revenue, 0)::DOUBLE AS revenue_inr, coalesce(so_far, 0)::DOUBLE AS revenue_to_date_inr
+FROM r
+"""
+
+_DAYS_SQL = {"before": "order_date BETWEEN d - {n} AND d - 1", "after": "order_date BETWEEN d AND d + {n} - 1"}
+_PERIODS_SQL = {name: days.format(n=loyalty.PAYBACK_DAYS) for name, days in _DAYS_SQL.items()}
+_PAYBACK_SUMS_SQL = ", ".join(
+    f"coalesce(sum({column}::DECIMAL(22,2)) FILTER (WHERE {days}), 0)::DOUBLE AS {name}_{period}_inr"
+    for name, column in (("revenue", "final_amount"), ("discount", "total_discount"))
+    for period, days in _PERIODS_SQL.items()
+)
+MEMBERSHIP_PAYBACK_SQL = f"""
+WITH cur AS ({ORDERS_LATEST_UPSERT_SQL}),
+o AS (SELECT * FROM cur WHERE order_status = 'Delivered' AND order_date IS NOT NULL),
+j AS (SELECT customer_id, min(start_date) AS d FROM memberships WHERE NOT coalesce(end_date < start_date, false) GROUP BY 1),
+m AS (SELECT * FROM j WHERE d - {loyalty.PAYBACK_DAYS} >= (SELECT min(order_date) FROM o)
+        AND d + {loyalty.PAYBACK_DAYS} - 1 <= (SELECT max(order_date) FROM o))
+SELECT strftime(d, '%Y-%m') AS join_month, count(DISTINCT m.customer_id) AS members,
+  count(*) FILTER (WHERE {_PERIODS_SQL["before"]}) AS orders_before, count(*) FILTER (WHERE {_PERIODS_SQL["after"]}) AS orders_after,
+  {_PAYBACK_SUMS_SQL}
+FROM m LEFT JOIN o USING (customer_id) GROUP BY 1
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerline import rules
 from ledgerline.jobs.bronze import BRONZE_CTES_SQL, BRONZE_ORDERS_WITH_ARRIVAL_SQL
@@ -13,7 +14,7 @@ from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.silver import R2_SQL, SILVER_CTES_SQL
 from ledgerline.operators import commerce, integrity
 from ledgerline.operators.trusted_sales import TrustedSales
-from ledgerline.operators.upsert import append_batch, latest_by_key, read_latest, unmerged_files
+from ledgerline.operators.upsert import append_batch, append_under_contract, latest_by_key, read_under_contract, unmerged_files
 from ledgerline.operators.conform import conform_with_passthrough
 
 # Seed of the repeatable draws.
@@ -121,13 +122,25 @@ def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     files are merged again, which changes nothing, as the latest version of each order is taken on reading.
     """
     t = RetailTables(spark, landing_dir)
-    path, log = t.lake.keyed("orders_current"), t.lake.keyed("orders_current_files")
+    path, log = t.lake.keyed("orders_by_contract"), t.lake.keyed("orders_by_contract_files")
     files = unmerged_files(t.landed_files(rules.ORDERS), log)
+    contract = t.contracts[rules.ORDERS]
+    current = merge_orders(t.raw_files(rules.ORDERS, [f.path for f in files]) if files else None, t, contract, path)
     if files:
-        landed = t.raw_files(rules.ORDERS, [f.path for f in files])
-        append_batch(conform_with_passthrough(landed, t.contracts[rules.ORDERS], ["ingested_at"]), path)
         append_batch(spark.createDataFrame(files).coalesce(1), log)
-    return read_latest(spark, path, "order_id", "ingested_at")
+    return current
+
+
+def merge_orders(landed: DataFrame | None, t: RetailTables, contract: StructType, path: str) -> DataFrame:
+    """Merge landed orders, read under ``contract``, into the keyed table at ``path``; gives its current rows.
+
+    The contract may differ from that of earlier batches: what is stored stays as it is, and is read
+    with the columns and types of the contract given last.
+    """
+    if landed is not None:
+        append_under_contract(conform_with_passthrough(landed, contract, ["ingested_at"]), path)
+    arrival = t.raw(rules.ORDERS).schema["ingested_at"]
+    return read_under_contract(t.spark, path, StructType([*contract.fields, arrival]), "order_id", "ingested_at")
 
 
 def refresh_trusted_sales(t: RetailTables, batch: DataFrame) -> TrustedSales:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+log = logging.getLogger(__name__)
 
 
 def latest_by_key(df: DataFrame, key: str, order_col: str, within: Sequence[str] = ()) -> DataFrame:
@@ -54,3 +59,57 @@ def read_latest(spark: SparkSession, table_path: str, key: str, order_col: str)
 def compact(spark: SparkSession, table_path: str, new_path: str, key: str, order_col: str) -> None:
     """Write the current rows as the first batch of a new keyed table, to read from instead."""
     append_batch(read_latest(spark, table_path, key, order_col), new_path)
+
+
+def _by_contract(spark: SparkSession, table_path: str) -> list[DataFrame]:
+    """The stored row versions, one frame for each contract they were stored under, oldest first."""
+    found: list[DataFrame] = []
+    while True:
+        folder = f"{table_path}/contract-{len(found) + 1}"
+        try:
+            found.append(spark.read.option("recursiveFileLookup", True).parquet(folder))
+        except AnalysisException as error:
+            # A write that was stopped can leave a folder without files.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return found
+
+
+def contract_changes(old: dict[str, str], new: dict[str, str]) -> list[str]:
+    """What differs between two contracts, given as the type of each column."""
+    added = [f"added {c} {new[c]}" for c in new if c not in old]
+    dropped = [f"dropped {c}" for c in old if c not in new]
+    return added + dropped + [f"retyped {c} from {old[c]} to {new[c]}" for c in new if old.get(c, new[c]) != new[c]]
+
+
+def append_under_contract(batch: DataFrame, table_path: str) -> list[str]:
+    """Add a batch of row versions to a keyed table whose columns may have changed since the last one.
+
+    Batches with the same columns and types share a folder, so stored rows are never rewritten when
+    the contract changes. Returns what is new in a contract not seen before, after a warning about it.
+    """
+    known = [dict(part.dtypes) for part in _by_contract(batch.sparkSession, table_path)]
+    now, changes = dict(batch.dtypes), []
+    if now not in known:
+        changes = contract_changes(known[-1], now) if known else []
+        for change in changes:
+            log.warning("contract of %s: %s", table_path, change)
+        known.append(now)
+    append_batch(batch, f"{table_path}/contract-{known.index(now) + 1}")
+    return changes
+
+
+def read_under_contract(spark: SparkSession, table_path: str, contract: StructType, key: str, order_col: str) -> DataFrame:
+    """The current row of each key, whatever contract it was stored under, with the columns of ``contract``.
+
+    Columns that a row was stored without are NULL, and so are values that don't fit a new type. Of
+    copies that are equal in ``order_col``, the one under the oldest contract counts, so that merging
+    an early batch once more changes nothing.
+    """
+    versions = []
+    for age, part in enumerate(_by_contract(spark, table_path)):
+        columns = [(F.col(f"`{c.name}`") if c.name in part.columns else F.lit(None)).try_cast(c.dataType).alias(c.name) for c in contract]
+        versions.append(part.select(*columns, F.struct(F.col(order_col), F.lit(-age)).alias("__order")))
+    if not versions:
+        return spark.createDataFrame([], contract)
+    return latest_by_key(reduce(DataFrame.unionByName, versions), key, "__order").drop("__order")

@@ -64,6 +64,8 @@ CASES = [
     ("revenue_restatement", insights.revenue_restatement, insights.REVENUE_RESTATEMENT_SQL),
     ("membership_movement", insights.membership_movement, insights.MEMBERSHIP_MOVEMENT_SQL),
     ("customer_profile", insights.customer_profile, insights.CUSTOMER_PROFILE_SQL),
+    ("cohort_retention", insights.cohort_retention, insights.COHORT_RETENTION_SQL),
+    ("membership_payback", insights.membership_payback, insights.MEMBERSHIP_PAYBACK_SQL),
     ("order_outcome_cube", insights.order_outcome_cube, insights.ORDER_OUTCOME_CUBE_SQL),
     ("step_health", insights.step_health, insights.STEP_HEALTH_SQL),
     ("run_summary", runs.run_summary, runs.RUN_SUMMARY_SQL),

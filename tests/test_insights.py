@@ -14,8 +14,10 @@ from conftest import rows_of_spark
 from ledgerline import rules
 from ledgerline.jobs.model import RetailTables
 from ledgerline.jobs.orders import orders_latest_upsert, refresh_trusted_sales
+from ledgerline.operators.loyalty import cohort_retention, membership_payback
 from ledgerline.operators.movement import membership_movement, revenue_restatement
 from ledgerline.operators.step_health import exact_percentiles
+from ledgerline.operators.upsert import append_under_contract, read_under_contract
 from ledgerline.session import lake_root
 from ledgerline.sources.landing import read_landing
 
@@ -97,7 +99,7 @@ def test_trusted_sales_do_not_depend_on_batches(spark, small_dir, scratch):
 
 def test_a_second_merge_of_the_same_files_adds_nothing(spark, small_dir):
     first = orders_latest_upsert(spark, small_dir).count()
-    path = RetailTables(spark, small_dir).lake.keyed("orders_current")
+    path = RetailTables(spark, small_dir).lake.keyed("orders_by_contract")
     stored = spark.read.option("recursiveFileLookup", True).parquet(path).count()
     assert orders_latest_upsert(spark, small_dir).count() == first
     assert spark.read.option("recursiveFileLookup", True).parquet(path).count() == stored
@@ -121,3 +123,52 @@ def test_the_lake_is_not_tied_to_one_session(spark):
         assert own not in lake_root(spark)
     finally:
         spark.conf.set("spark.ledgerline.lake.root", root)
+
+
+ORDERS = "customer_id string, order_date date, order_status string, final_amount double, total_discount double"
+
+
+def test_retention_counts_absent_cohorts_and_skips_other_orders(spark):
+    orders = [
+        ("a", D(2024, 1, 5), "Delivered", 10.0, 0.0), ("a", D(2024, 1, 6), "Delivered", None, 0.0), ("a", D(2024, 4, 1), "Delivered", 0.1, 0.0),
+        ("b", D(2024, 1, 9), "Delivered", 5.0, 0.0), ("c", D(2024, 3, 9), "Delivered", 7.0, 0.0), ("c", D(2024, 1, 9), "Returned", 7.0, 0.0),
+        (None, D(2024, 2, 1), "Delivered", 9.0, 0.0), ("d", None, "Delivered", 9.0, 0.0),
+    ]
+    got = [tuple(r) for r in cohort_retention(spark.createDataFrame(orders, ORDERS)).orderBy("cohort_month", "month").collect()]
+    assert got == [
+        ("2024-01", "2024-01", 0, 2, 2, 100.0, 15.0, 15.0),
+        ("2024-01", "2024-03", 2, 2, 0, 0.0, 0.0, 15.0),
+        ("2024-01", "2024-04", 3, 2, 1, 50.0, 0.1, 15.1),
+        ("2024-03", "2024-03", 0, 1, 1, 100.0, 7.0, 7.0),
+        ("2024-03", "2024-04", 1, 1, 0, 0.0, 0.0, 7.0),
+    ]
+    assert cohort_retention(spark.createDataFrame([], ORDERS)).count() == 0
+
+
+def test_payback_periods_are_equal_and_covered(spark):
+    joined = D(2024, 1, 11)
+    days = {"a": [1, 10, 11, 20, 21], "x": [1, 20]}  # x is no member; its orders set the covered dates
+    orders = [(c, D(2024, 1, d), "Delivered", 10.0 + d, 1.0) for c, ds in days.items() for d in ds]
+    # b never bought, c joined too early, d's only membership ends before it starts.
+    periods = [("a", joined, None), ("a", D(2024, 1, 15), None), ("b", joined, None), ("c", D(2024, 1, 10), None), ("d", joined, D(2024, 1, 1))]
+    orders, periods = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(periods, PERIODS)
+    assert [tuple(r) for r in membership_payback(orders, periods, days=10).collect()] == [("2024-01", 2, 2, 2, 31.0, 51.0, 2.0, 2.0)]
+    assert membership_payback(orders.limit(0), periods).count() == 0
+
+
+def test_a_keyed_table_outlives_a_change_of_its_contract(spark, scratch):
+    path = os.path.join(scratch, "changing-" + uuid.uuid4().hex[:8])
+    old = spark.createDataFrame([("1", 2, "x", 10), ("2", 3, "y", 10)], "k string, qty long, gone string, at int")
+    new = spark.createDataFrame([("2", 2.5, "f2", 20), ("3", 1.0, "f3", 20)], "k string, qty double, file string, at int")
+    assert append_under_contract(old, path) == []
+    assert append_under_contract(new, path) == ["added file string", "dropped gone", "retyped qty from bigint to double"]
+
+    def current():
+        return sorted(tuple(r) for r in read_under_contract(spark, path, new.schema, "k", "at").collect())
+
+    want = [("1", 2.0, None, 10), ("2", 2.5, "f2", 20), ("3", 1.0, "f3", 20)]
+    assert current() == want
+    # Early rows once more, under either contract, change nothing.
+    assert append_under_contract(old, path) == []
+    append_under_contract(spark.createDataFrame([("1", 2.0, "f1", 10)], new.schema), path)
+    assert current() == want
