@@ -59,12 +59,28 @@ def even_capacities(total: int, shards: int) -> list[int]:
     return [total // shards + (k < total % shards) for k in range(shards)]
 
 
+def least_moves(supply: list[int], shards: int) -> np.ndarray:
+    """Bytes that each file sends to each of ``shards`` even shards so that the fewest leave their place.
+
+    File k is at home in shard k. The files beyond the last shard all pay the same everywhere, so the
+    flow is solved for their sum and then cut at the files' borders. Its size depends on the shards only.
+    """
+    home, others = supply[:shards], np.array(supply[shards:], np.int64)
+    away = np.arange(len(home) + 1)[:, None] != np.arange(shards)[None, :]
+    away[-1] = True
+    flow = cheapest_flow([*home, int(others.sum())], even_capacities(sum(supply), shards), away)
+    file_ends, shard_ends = np.cumsum(others)[:, None], np.cumsum(flow[-1])[None, :]
+    common = np.minimum(file_ends, shard_ends) - np.maximum(file_ends - others[:, None], shard_ends - flow[-1])
+    return np.concatenate([flow[:-1], np.maximum(common, 0)])
+
+
 def deal_blocks(blocks: dict[tuple[int, int], int], flow: np.ndarray) -> dict[tuple[int, int], int]:
     """A new shard for each block (file, number) so that a file sends each shard about its flow.
 
     Files that the flow leaves where they are go first, to stay whole. Then large blocks go before small
-    ones, which even out what is left. A block goes where most of it is still owed by its file and has room. Room counts double: what files round up or down would otherwise add
-    up in a shard, and this way a block leaves its flow once less than half of it fits.
+    ones, which even out what is left. A block goes where most of it is still owed by its file and has
+    room. Room counts double: what files round up or down would otherwise add up in a shard, and this
+    way a block leaves its flow once less than half of it fits.
     """
     owed, room, shard = flow.copy(), flow.sum(axis=0), {}
     leaves = flow.sum(axis=1) > np.pad(flow.diagonal(), (0, max(0, len(flow) - flow.shape[1])))
@@ -109,8 +125,7 @@ def reshard(docs: DataFrame, shards: int, blocks_per_shard: int = BLOCKS_PER_SHA
     found = cut.groupBy("__file", "__block").agg(F.sum(size).alias("size")).collect()
     number = {name: k for k, name in enumerate(names)}
     blocks = {(number[r["__file"]], r["__block"]): r.size for r in found}
-    away = np.arange(len(names))[:, None] != np.arange(shards)[None, :]
-    target = deal_blocks(blocks, cheapest_flow(supply, even_capacities(sum(supply), shards), away))
+    target = deal_blocks(blocks, least_moves(supply, shards))
     homes: dict[int, set[int]] = {}
     for (k, _), to in target.items():
         homes.setdefault(k, set()).add(to)

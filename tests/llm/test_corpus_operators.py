@@ -167,6 +167,16 @@ def test_cheapest_flow_beats_every_other_plan():
         assert (flow * cost).sum() == best(supply, room, cost)
 
 
+@pytest.mark.parametrize("files,shards", [(1, 8), (5, 8), (8, 8), (30, 8), (40, 3)])
+def test_files_without_a_home_are_solved_as_one(files, shards):
+    draw = np.random.default_rng(files)
+    sizes = [int(s) for s in draw.integers(1, 1000, files)]
+    away = np.arange(files)[:, None] != np.arange(shards)[None, :]
+    flow, room = resharding.least_moves(sizes, shards), resharding.even_capacities(sum(sizes), shards)
+    assert (flow >= 0).all() and list(flow.sum(axis=1)) == sizes and list(flow.sum(axis=0)) == room
+    assert (flow * away).sum() == (resharding.cheapest_flow(sizes, room, away) * away).sum()
+
+
 def test_resharding_keeps_all_rows_and_evens_sizes(spark, odd_docs, odd_rows):
     folder = scratch_folder(odd_docs)
     docs = spark.createDataFrame([(k, prose(k % 50, k)) for k in range(600)], DOCS)
