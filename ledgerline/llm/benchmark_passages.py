@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from functools import cached_property
 from itertools import repeat
 
 import ahocorasick
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import written
 
 SIZE = 13
-# Benchmark text per automaton. A larger benchmark is searched for in several passes.
-BLOCK_BYTES = 8_000_000
+# Benchmark text per automaton, which takes about 150 times that in memory. A larger benchmark is
+# searched for in several passes.
+BLOCK_BYTES = 2_000_000
 
 # ASCII letters and digits make words, and so does every character beyond ASCII.
 _WORD_BYTES = bytes(
@@ -46,7 +48,9 @@ class Passages:
             for at in range(max(1, len(words) - size + 1) if words else 0):
                 self.windows[tuple(words[at : at + size])].add(item_id)
 
+    @cached_property
     def automaton(self) -> ahocorasick.Automaton:
+        """Built on first use. A Python worker keeps shared passages, and so this, from task to task."""
         found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for window, items in self.windows.items():
             found.add_word(window, (len(window), items))
@@ -66,19 +70,15 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _search(shared: Broadcast):
     """An Arrow function that adds the hits of the shared passages to those that earlier blocks found."""
-    automata: list[ahocorasick.Automaton] = []
-
     @F.arrow_udf("n_words long, items array<string>, words array<struct<start:int,end:int>>")
     def search(texts: pa.Array, items: pa.Array, words: pa.Array) -> pa.Array:
         known = shared.value
-        if not automata and known.windows:
-            automata.append(known.automaton())
         rows = []
         for text, ids, ranges in zip(texts, items, words, strict=True):
             parts = normal_words(text.as_py() or b"")
             ids, ranges = set(ids.as_py()), [(r["start"], r["end"]) for r in ranges.as_py()]
-            if automata and parts:
-                for last, (length, found) in automata[0].iter(tuple(map(known.numbers.get, parts, repeat(0)))):
+            if known.windows and parts:
+                for last, (length, found) in known.automaton.iter(tuple(map(known.numbers.get, parts, repeat(0)))):
                     ids |= found
                     ranges.append((last + 1 - length, last + 1))
             merged = [{"start": a, "end": b} for a, b in _merged(ranges)]
