@@ -13,10 +13,22 @@ from ledgerline.llm.queries import tokenizer_file
 from ledgerline.llm.tables import written
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``; all other columns are in ``document``, where no operator's column replaces them."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col("text") if c == "text" else F.col(f"document.`{c}`").alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality filter rejects. It learns from the ``labels`` table."""
+    """Drop documents that the quality filter rejects. It learns from the ``labels`` table.
+
+    Null and empty texts have too few words to stay. Each row is judged by its text alone.
+    """
     rules = quality_rules.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_rules.with_quality(docs, rules).where("quality.kept").select(docs.columns)
+    return _unpacked(quality_rules.with_quality(_packed(docs), rules).where("quality.kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +46,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages out that occurred earlier. A document that loses all its words is dropped."""
-    shorter = repeated_passages.without_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages out that occurred earlier. A document that loses all its words is dropped.
+
+    Null and empty texts stay as they are. ``n_chars`` is that of the new text.
+    """
+    shorter = repeated_passages.without_repeats(_packed(docs)).where("n_removed = 0 OR n_removed < n_words")
+    return _unpacked(shorter, docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that consist of benchmark passages to a twentieth or more."""
-    marked = benchmark_passages.with_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return marked.where(~benchmark_passages.contaminated()).select(docs.columns)
+    """Drop documents that consist of benchmark passages to a twentieth or more. Null and empty texts stay."""
+    marked = benchmark_passages.with_passages(_packed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _unpacked(marked.where(~benchmark_passages.contaminated()), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
