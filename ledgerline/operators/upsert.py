@@ -56,9 +56,15 @@ def read_latest(spark: SparkSession, table_path: str, key: str, order_col: str)
     return latest_by_key(versions, key, order_col)
 
 
-def compact(spark: SparkSession, table_path: str, new_path: str, key: str, order_col: str) -> None:
-    """Write the current rows as the first batch of a new keyed table, to read from instead."""
-    append_batch(read_latest(spark, table_path, key, order_col), new_path)
+def compact(spark: SparkSession, table_path: str, new_path: str, key: str, order_col: str, contract: StructType | None = None) -> None:
+    """Write the current rows as the first batch of a new keyed table, to read from instead.
+
+    Give the current ``contract`` for a table that was filled with :func:`append_under_contract`.
+    """
+    if contract is None:
+        append_batch(read_latest(spark, table_path, key, order_col), new_path)
+    else:
+        append_under_contract(read_under_contract(spark, table_path, contract, key, order_col), new_path)
 
 
 def _by_contract(spark: SparkSession, table_path: str) -> list[DataFrame]:

@@ -17,7 +17,7 @@ from ledgerline.jobs.orders import orders_latest_upsert, refresh_trusted_sales
 from ledgerline.operators.loyalty import cohort_retention, membership_payback
 from ledgerline.operators.movement import membership_movement, revenue_restatement
 from ledgerline.operators.step_health import exact_percentiles
-from ledgerline.operators.upsert import append_under_contract, read_under_contract
+from ledgerline.operators.upsert import append_under_contract, compact, read_under_contract
 from ledgerline.session import lake_root
 from ledgerline.sources.landing import read_landing
 
@@ -163,7 +163,7 @@ def test_a_keyed_table_outlives_a_change_of_its_contract(spark, scratch):
     assert append_under_contract(old, path) == []
     assert append_under_contract(new, path) == ["added file string", "dropped gone", "retyped qty from bigint to double"]
 
-    def current():
+    def current(path=path):
         return sorted(tuple(r) for r in read_under_contract(spark, path, new.schema, "k", "at").collect())
 
     want = [("1", 2.0, None, 10), ("2", 2.5, "f2", 20), ("3", 1.0, "f3", 20)]
@@ -172,3 +172,6 @@ def test_a_keyed_table_outlives_a_change_of_its_contract(spark, scratch):
     assert append_under_contract(old, path) == []
     append_under_contract(spark.createDataFrame([("1", 2.0, "f1", 10)], new.schema), path)
     assert current() == want
+    compact(spark, path, path + "-compact", "k", "at", new.schema)
+    append_under_contract(old, path + "-compact")
+    assert current(path + "-compact") == want
