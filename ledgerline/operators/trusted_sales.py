@@ -21,7 +21,7 @@ from ledgerline.functions.numeric import exact_sum_or_zero
 from ledgerline.operators import quality
 from ledgerline.operators.gold import CANCELLED, DELIVERED, RETURNED
 from ledgerline.operators.movement import MONTH
-from ledgerline.operators.upsert import latest_by_key
+from ledgerline.operators.upsert import latest_in_place
 from ledgerline.rules import TableRules
 
 # Month of orders whose date is missing.
@@ -47,26 +47,30 @@ class TrustedSales:
     def store(self, batch: DataFrame, staging: str) -> list[str]:
         """Add a batch of order versions, with ``ingested_at``; returns the months it touches, old and new."""
         month = F.coalesce(F.date_format("order_date", MONTH), F.lit(NO_MONTH))
-        new = latest_by_key(batch, "order_id", "ingested_at").withColumns({"moved": F.lit(False), "order_month": month})
+        new = latest_in_place(batch, "order_id", "ingested_at").withColumns({"moved": F.lit(False), "order_month": month})
         stored = self._versions(new.schema).select(STORED_KEY)
         other = stored.select("order_id", F.col("ingested_at").alias("other_at"), F.col("order_month").alias("other_month"))
-        newer = F.col("ingested_at") > F.col("other_at")
-        markers = (
-            new.join(other, "order_id")
-            .where(F.col("order_month") != F.col("other_month"))
+        newer, moved = F.col("ingested_at") > F.col("other_at"), F.col("order_month") != F.col("other_month")
+        # Of the new versions, only those that move an order or are stored already.
+        met = (
+            new.select(STORED_KEY)
+            .join(other, "order_id")
+            .where(moved | (F.col("ingested_at") == F.col("other_at")))
             .select(
                 "order_id",
                 F.greatest("ingested_at", "other_at").alias("ingested_at"),
-                F.lit(True).alias("moved"),
+                moved.alias("moved"),
                 F.when(newer, F.col("other_month")).otherwise(F.col("order_month")).alias("order_month"),
             )
             .distinct()
         )
-        new.unionByName(markers, allowMissingColumns=True).write.parquet(staging)
+        met.write.parquet(staging)
         staged = self.spark.read.parquet(staging)
+        known, markers = staged.where(~F.col("moved")).select(STORED_KEY), staged.where(F.col("moved"))
         # Months are few, whatever the size of the batch.
-        months = [row.order_month for row in staged.select("order_month").distinct().collect()]
-        staged.join(stored, STORED_KEY, "left_anti").write.mode("append").partitionBy("order_month").parquet(f"{self.root}/versions")
+        months = [row.order_month for row in new.select("order_month").union(markers.select("order_month")).distinct().collect()]
+        added = new.join(known, STORED_KEY, "left_anti").unionByName(markers.join(stored, STORED_KEY, "left_anti"), allowMissingColumns=True)
+        added.write.mode("append").partitionBy("order_month").parquet(f"{self.root}/versions")
         return months
 
     def refresh(self, months: list[str], contract: T.StructType, rules: TableRules, parents: dict[str, DataFrame]) -> None:
@@ -74,7 +78,7 @@ class TrustedSales:
         if not months:
             return
         stored = self.spark.read.parquet(f"{self.root}/versions").where(F.col("order_month").isin(months))
-        current = latest_by_key(stored, "order_id", "ingested_at", ["order_month"]).where(~F.col("moved")).select("order_month", *contract.names)
+        current = latest_in_place(stored, "order_id", "ingested_at", ["order_month"]).where(~F.col("moved")).select("order_month", *contract.names)
         flagged, checks = quality.flag_checks(current, contract, rules, parents)
         refreshed = self.spark.createDataFrame([(m,) for m in months], "order_month string").withColumn("refresh", F.lit(time.time_ns()))
         status = F.col("order_status")

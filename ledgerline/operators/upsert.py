@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerline.session import checkpoint_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -30,6 +32,28 @@ def latest_by_key(df: DataFrame, key: str, order_col: str, within: Sequence[str]
     return latest.select("__row.*")
 
 
+# Most repeated keys that are broadcast, each as a hash of eight bytes.
+MAX_REPEATED_KEYS = 2_000_000
+
+
+def latest_in_place(df: DataFrame, key: str, order_col: str, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`latest_by_key`, for frames in which few keys repeat.
+
+    Only hashes of the keys are shuffled to find the repeated ones, and then the rows of these. All other
+    rows stay where they are, so the result can be read several times, with only the columns needed. If
+    too many keys repeat, the latest rows are computed once and checkpointed.
+    """
+    checkpoint_dir(df.sparkSession)
+    hashed = df.where(F.col(key).isNotNull()).withColumn("__key", F.xxhash64(key, *within))
+    counts = hashed.groupBy("__key").agg(F.count(F.lit(1)).alias("__rows"), F.count(order_col).alias("__ordered"))
+    repeated = counts.where((F.col("__rows") > 1) | (F.col("__ordered") == 0)).select("__key").checkpoint()
+    if repeated.limit(MAX_REPEATED_KEYS + 1).count() > MAX_REPEATED_KEYS:
+        return latest_by_key(df, key, order_col, within).checkpoint()
+    once = hashed.join(F.broadcast(repeated), "__key", "left_anti").drop("__key")
+    more = hashed.join(F.broadcast(repeated), "__key", "left_semi").drop("__key")
+    return once.unionByName(latest_by_key(more, key, order_col, within))
+
+
 def append_batch(batch: DataFrame, table_path: str) -> None:
     """Add a batch of row versions to a keyed table; nothing that is there is rewritten.
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerline.contracts import column
 from ledgerline.operators import commerce, quality, ranking, silver
-from ledgerline.operators.upsert import append_batch, compact, latest_by_key, read_latest
+from ledgerline.operators.upsert import append_batch, compact, latest_by_key, latest_in_place, read_latest
 from ledgerline.rules import DateOrderRule, RangeRule, TableRules
 
 
@@ -156,6 +156,22 @@ def test_latest_by_key_and_merge_are_idempotent(spark, scratch):
     assert sorted(read_latest(spark, path_batches + "-compact", "order_id", "ingested_at").collect()) == latest
 
 
+def test_rows_of_keys_that_come_once_are_not_shuffled_for_the_latest(spark, monkeypatch):
+    day = F.timestamp_seconds(F.col("id") * 86400)
+    rows = spark.range(0, 400, 1, 8).select(F.format_string("o%03d", F.col("id") % 390).alias("order_id"), day.alias("ingested_at"), (F.col("id") % 3).alias("part"))
+    odd = spark.createDataFrame([(None, None, 0), ("late", None, 1)], "order_id string, ingested_at timestamp, part long")
+    df = rows.union(odd).withColumn("task", F.spark_partition_id()).localCheckpoint()
+    for within in ([], ["part"]):
+        want = sorted(latest_by_key(df, "order_id", "ingested_at", within).collect(), key=repr)
+        latest = latest_in_place(df, "order_id", "ingested_at", within)
+        assert sorted(latest.collect(), key=repr) == want
+        again = F.regexp_extract("order_id", r"\d+", 0).try_cast("int") < 10
+        assert latest.where(~again & (F.col("task") != F.spark_partition_id())).count() == 0
+        monkeypatch.setattr("ledgerline.operators.upsert.MAX_REPEATED_KEYS", 2)
+        assert sorted(latest_in_place(df, "order_id", "ingested_at", within).collect(), key=repr) == want
+        monkeypatch.undo()
+
+
 def test_a_batch_without_a_column_loses_no_rows(spark, scratch):
     path = os.path.join(scratch, "merge-" + uuid.uuid4().hex)
     append_batch(spark.createDataFrame([("o1", "x", 1), ("o2", "y", 1)], "k string, v string, at int"), path)
