@@ -110,12 +110,13 @@ def maintain_monthly_revenue(
     """Keep the monthly revenue table up to date with every landed file, then stop.
 
     Each micro-batch emits the complete, small per-month result, which replaces the
-    table; replaying a batch after a failure therefore writes the same table again.
+    table; replaying a batch after a failure therefore writes the same table again. The
+    rows are brought together by a shuffle, so the state is still updated by many tasks.
     """
     stream = conformed_orders(landed_orders(spark, source, landing_schema, max_files_per_trigger), contract)
 
     def replace_table(batch: DataFrame, batch_id: int) -> None:
-        finish_monthly(batch).coalesce(1).write.mode("overwrite").parquet(table_path)
+        finish_monthly(batch).repartition(1).write.mode("overwrite").parquet(table_path)
 
     query = (
         monthly_revenue_updates(stream)

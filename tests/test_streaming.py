@@ -85,3 +85,20 @@ def test_a_file_with_an_old_time_stamp_is_ingested(spark, scratch):
             os.utime(os.path.join(folder, name), (0, 0))
     streaming.ingest_orders(spark, source + "/batch_*", schema, CONTRACT, out, cp)
     assert spark.read.parquet(out).count() == 5
+
+
+def test_monthly_totals_are_updated_by_many_tasks(spark, scratch, monkeypatch):
+    base = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:8])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land(spark, base + "/landing", 0)
+    runs, finish = [], streaming.finish_monthly
+
+    def noted(batch):
+        runs.append(batch.sparkSession.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        return finish(batch)
+
+    monkeypatch.setattr(streaming, "finish_monthly", noted)
+    streaming.maintain_monthly_revenue(spark, base + "/landing/batch_*", schema, CONTRACT, base + "/monthly", base + "/checkpoint")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(k) for job in tracker.getJobIdsForGroup(runs[0]) for k in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == int(spark.conf.get("spark.sql.shuffle.partitions"))
