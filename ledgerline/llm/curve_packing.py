@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,7 +45,7 @@ class TokenIds(dict):
     frequent words aren't tokenised again and rare ones are forgotten.
     """
 
-    LIMIT = 300_000
+    LIMIT = 600_000
     GROUP = 64  # words tokenised as one string
     MARK = b"\x01"  # stands between the words of a group
 
@@ -59,14 +60,19 @@ class TokenIds(dict):
         (self.mark_id,) = self.tokenizer.encode(self.MARK.decode(), add_special_tokens=False).ids
 
     def of(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text. New words of all of them are tokenised together."""
+        """The ids of each text. Each distinct word is looked up once, and new ones are tokenised together."""
         lowered = [text.translate(LOWER_ASCII) for text in texts]
         whole = {k for k, text in enumerate(lowered) if any(token in text for token in self.added)}
-        rows = [() if k in whole else text.split() for k, text in enumerate(lowered if self.folds else texts)]
+        rows = [b"" if k in whole else text for k, text in enumerate(lowered if self.folds else texts)]
+        split = pc.ascii_split_whitespace(pa.array(rows, pa.large_binary()).view(pa.large_string()))
+        words = split.values.dictionary_encode()
+        listed = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        in_a_row = pc.binary_join(listed, pa.scalar(" ", pa.large_string()))[0]  # split faster than listed one by one
+        distinct = in_a_row.as_buffer().to_pybytes().split(b" ") if len(words) else []
         if len(self) > self.LIMIT:
             self.before = dict(self)
             self.clear()
-        new = set().union(*rows) - self.keys()
+        new = set(distinct) - self.keys()
         again = new & self.before.keys()
         self.update((word, self.before[word]) for word in again)
         new -= again
@@ -77,7 +83,11 @@ class TokenIds(dict):
                 ends[word] = stem, word[len(stem) :]
         self._learn(list((new - ends.keys()).union(*ends.values()) - self.keys()))
         self.update((word, self[stem] + self[end]) for word, (stem, end) in ends.items())
-        return [self._alone(texts[k]) if k in whole else b"".join(map(self.__getitem__, row)) for k, row in enumerate(rows)]
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(words.indices)
+        _, ends_at, joined = ids.buffers()  # the ids of all words lie there in a row
+        bounds = np.frombuffer(ends_at, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        joined = memoryview(joined or b"")
+        return [self._alone(texts[k]) if k in whole else bytes(joined[a:b]) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
 
     def _alone(self, text: bytes) -> bytes:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.kind).tobytes()

@@ -9,7 +9,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, models
 
-from ledgerline.llm import benchmark_passages, boosted_trees, greedy_pieces, language_centroids, quality_rules, toxicity_grades
+from ledgerline.llm import benchmark_passages, boosted_trees, curve_packing, greedy_pieces, language_centroids, quality_rules, toxicity_grades
 
 from .conftest import DOCS, prose
 
@@ -138,3 +138,22 @@ def test_benchmark_passages_match_a_plain_search(spark, odd_docs):
             assert [w for s in r.found.spans for w in words(r.text[s.start : s.end])] == [found[k] for k in sorted(hit)]
     assert benchmark_passages.with_passages(odd_docs, benchmark).count() == 8
     assert benchmark_passages.with_passages(odd_docs, benchmark.limit(0)).where("found.n_hit > 0").isEmpty()
+
+
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(curve_packing.TokenIds):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as model:
+        known = Counted(model.read(), np.dtype("uint16"))
+    # Made-up texts with odd white space.
+    texts = ["", "  ", "again " * 1000, " Again\tand\x0b\x0cagain,\r\n it's\u00a0\u00e9t\u00e9 "]
+    found = [np.frombuffer(ids, known.kind).tolist() for ids in known.of([text.encode() for text in texts])]
+    own = Tokenizer.from_file(file)
+    assert found == [own.encode(text, add_special_tokens=False).ids for text in texts]
+    assert known.lookups < 50
