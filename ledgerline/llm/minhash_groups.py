@@ -4,10 +4,11 @@ Each of 240 universal hash functions is applied to all shingles of a text, and o
 is kept. Six of these bytes are a band. Texts that agree in a whole band share a bucket; at a
 similarity of 0.8 a pair misses all 40 buckets about once in 200,000 times.
 
-Not all pairs of a bucket are compared. First each member is compared with its likeliest neighbour, a few
-times over, which connects most of a large group of copies at about one comparison a member. Then only
-members that this left outside their bucket's largest group are compared with all others there: pair
-by pair in short buckets, block by block in long ones. No link is lost that would join two groups.
+Not all pairs of a bucket are compared. First each member is compared with one that shares many and long
+buckets, so lies near the centre of its group. This connects most of a large group of copies at about one
+comparison a member. Then only members that this left outside their bucket's largest group are compared
+with all others there: pair by pair in short buckets, block by block in long ones. No link is lost that
+would join two groups.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from ledgerline.llm.text import LOWER_ASCII, run_hashes, word_codes
 from ledgerline.operators.ranking import sequence_by
 
 BANDS, ROWS = 40, 6
-TURNS = 3  # of comparing likely neighbours
+JUMPS = 2  # from centre to centre; each doubles the number of links that are followed
 SHORT = 16  # members of a bucket whose pairs are compared one by one
 BLOCK = 512  # members of longer buckets compared in one go
 MARGIN = 12  # percent by which the share of equal minima may fall below the similarity: over 4 standard deviations
@@ -83,7 +84,7 @@ def signatures(docs: DataFrame, size: int = 2) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``found``, all shingles, of the ``wanted`` sets, read again from the text of their first document."""
+    """The ``wanted`` sets with ``found``, all their shingles, read again from the text of their first document."""
 
     @F.arrow_udf("struct<content:binary,found:binary>")
     def read(texts: pa.Array) -> pa.Array:
@@ -92,25 +93,48 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     # An id can stand for several texts; the checksum tells which one is meant.
-    return texts.select(per_text(read).alias("s")).select("s.*").join(wanted, "content").dropDuplicates(["id"]).select("id", "found")
+    return texts.select(per_text(read).alias("s")).select("s.*").join(wanted, "content").dropDuplicates(["id"]).select("id", "n_shingles", "bands", "found")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``bucket`` and ``id`` of all sets that share a bucket, with ``seq``, their place when buckets stand in a row."""
+    """``bucket`` and ``id`` of all sets that share a bucket, and how many do (``size``).
+
+    ``seq`` is their place when buckets stand in a row.
+    """
     index = sets.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("bucket"))
-    shared = index.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("bucket")
-    members = index.join(written(shared), "bucket", "left_semi")
+    shared = index.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("size")).where("a < b").select("bucket", "size")
+    members = index.join(written(shared), "bucket")
     return written(sequence_by(members, [F.col("bucket"), F.col("id")]))
 
 
-def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of buckets that ``links`` don't connect yet.
+def _centres(members: DataFrame) -> DataFrame:
+    """Members (``a``) with the centre (``b``) that they meet in most buckets.
+
+    A bucket's centre is its member whose buckets are longest. Centres of centres have longer buckets
+    still, so following them never leads back.
+    """
+    weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    centres = members.join(weights, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("centre"))
+    times = members.join(centres, "bucket").where("id <> centre.id").groupBy("id", "centre").agg(F.count("*").alias("times"))
+    return times.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("times", "centre")).alias("most")).select("a", F.col("most.centre.id").alias("b"))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """``id`` and ``root``, the centre that a few ``links`` to centres lead to."""
+    roots = links.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    for _ in range(JUMPS):
+        further = roots.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        roots = written(roots.join(further, "root", "left").select("id", F.coalesce("next", "root").alias("root")))
+    return roots
+
+
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of buckets whose members don't all have the same of the ``roots``.
 
     Each has its ``root``, the root of ``most`` members of the bucket, how many have ``others``, and the
     bucket's ``start`` and ``end``.
     """
-    roots = connected(links).withColumnRenamed("node", "id")
-    rooted = written(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    rooted = written(members.drop("size").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
     counts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("seq").alias("start"), F.max("seq").alias("end"))
     buckets = counts.groupBy("bucket").agg(
         F.max_by("root", F.struct("n", "root")).alias("most"),
@@ -132,12 +156,6 @@ def _in_order(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _likeliest(members: DataFrame) -> DataFrame:
-    """Members paired with the one that stands next to them in most buckets, so most likely a similar one."""
-    times = _met(members, F.array(F.col("seq") - 1, F.col("seq") + 1)).groupBy("id", "other").agg(F.count("*").alias("times"))
-    return _in_order(times.groupBy("id").agg(F.max_by("other", F.struct("times", "other")).alias("other")))
-
-
 def _links_in_blocks(members: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Links between different groups in long buckets: all members against those outside the largest group.
 
@@ -178,7 +196,7 @@ def _links_in_blocks(members: DataFrame, whole: DataFrame, percent: int) -> Data
     own = [F.floor((F.col("seq") - F.col("start")) / BLOCK), F.pmod(F.xxhash64("id"), parts)]
     held = members.select("bucket", "id", "root", F.lit(False).alias("seeks"), own[0].alias("block"), every[1].alias("part"))
     seeking = members.where("root <> most").select("bucket", "id", "root", F.lit(True).alias("seeks"), every[0].alias("block"), own[1].alias("part"))
-    return held.unionByName(seeking).join(whole, "id").groupBy("bucket", "block", "part").applyInArrow(compare, "a long, b long")
+    return held.unionByName(seeking).join(whole.select("id", "found"), "id").groupBy("bucket", "block", "part").applyInArrow(compare, "a long, b long")
 
 
 def _equal_minima(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -198,10 +216,10 @@ def _of_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets have ``percent`` or more of their union in common."""
     equal = F.arrow_udf(_equal_minima, "long")("bands_a", "bands_b")
-    likely = _of_both(pairs, sets, "n_shingles", "bands").where(
+    likely = _of_both(pairs, whole, "n_shingles", "bands").where(
         (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
         & (100 * equal >= (percent - MARGIN) * BANDS * ROWS)
     )
@@ -210,17 +228,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int
     return written(compared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links ``a``-``b`` that connect all sets which chains of similar sets connect."""
+def _connected_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """``sets`` with the ``root`` that all sets have in common which chains of similar sets connect."""
     members = _bucket_members(sets)
-    whole = written(_whole_sets(docs, sets.join(members.select("id").distinct(), "id", "left_semi").select("id", "content", "first_id"), size))
-    links = _confirmed(_likeliest(members.withColumns({"root": F.col("id"), "most": F.lit(-1)})), sets, whole, percent)
-    for _ in range(TURNS - 1):
-        links = links.unionByName(_confirmed(_likeliest(_open_members(members, links)), sets, whole, percent))
-    left = _open_members(members, links)
+    whole = written(_whole_sets(docs, sets.join(members.select("id").distinct(), "id", "left_semi"), size))
+    links = _confirmed(_centres(members), whole, percent)
+    roots = _roots(links)
+    left = _open_members(members, roots)
     long = F.col("end") - F.col("start") >= SHORT
     few = _in_order(_met(left.where(~long), F.sequence("start", "end")))
-    return links.unionByName(_confirmed(few, sets, whole, percent)).unionByName(written(_links_in_blocks(left.where(long), whole, percent)))
+    links = links.unionByName(_confirmed(few, whole, percent)).unionByName(written(_links_in_blocks(left.where(long), whole, percent)))
+    # Most links lie below one root. Only those between roots are left to follow.
+    for side in "ab":
+        links = links.join(roots.withColumnsRenamed({"id": side, "root": "above"}), side, "left").withColumn(side, F.coalesce("above", side)).drop("above")
+    tops = connected(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    rooted = sets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return rooted.join(tops, "root", "left").withColumn("root", F.coalesce("top", "root")).drop("top")
 
 
 def groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -234,8 +257,7 @@ def groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     signed = written(signatures(docs, size).withColumn("row", F.monotonically_increasing_id()))
     same = signed.where("n_shingles > 0").groupBy("content")
     sets = written(same.agg(F.min("row").alias("id"), F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")))
-    roots = connected(_links(docs, sets, size, percent))
-    rooted = sets.select("id", "content", "first_id").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rooted = _connected_sets(docs, sets, size, percent)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("content", "component_id")
     found = signed.select("doc_id", "n_shingles", "content").join(written(named), "content", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -62,6 +62,33 @@ def test_similar_texts_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch,
     assert {r.doc_id: r.n_shingles for r in found} == {k: len(word_pairs(t)) for k, t in docs.items()}
 
 
+def test_one_comparison_a_member_connects_a_large_group(spark, monkeypatch):
+    """Each further turn of comparing and connecting members takes many small steps."""
+    draw, words = random.Random(5), prose(100, 1, 5000).split()
+    texts = [" ".join(words)]
+    for k in range(60):
+        copy = list(words)
+        for at in draw.sample(range(len(words)), 3):
+            copy[at] = f"x{k}-{at}"
+        texts.append(" ".join(copy))
+    confirmed, links = minhash_groups._confirmed, []
+
+    class Seen(Exception):
+        pass
+
+    def first(*given):
+        links.extend(confirmed(*given).collect())
+        raise Seen
+
+    monkeypatch.setattr(minhash_groups, "_confirmed", first)
+    with pytest.raises(Seen):
+        minhash_groups.groups(spark.createDataFrame(list(enumerate(texts)), DOCS), size=2, percent=80)
+    group = {links[0].a}
+    for _ in links:
+        group |= {end for link in links if group & {link.a, link.b} for end in (link.a, link.b)}
+    assert len(links) <= len(texts) and len(group) > 0.9 * len(texts)
+
+
 def test_groups_of_odd_rows(odd_docs, odd_rows):
     rows = minhash_groups.groups(odd_docs).collect()
     assert Counter(r.doc_id for r in rows) == Counter(i for i, _ in odd_rows)
